@@ -104,6 +104,19 @@ def write_version(
     return path
 
 
+def write_bundle(parts: dict[str, DataFrame], name: str, *, root: str | None = None, fmt: str = "parquet") -> str:
+    """Write several tables as one version of ``name`` (such as data and its vocabulary)."""
+    first = next(iter(parts.values()))
+    spark = first.sparkSession
+    base = root or f"{storage_root(spark)}/tables"
+    path = f"{base}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    for part, df in parts.items():
+        df.write.mode("errorifexists").format(fmt).save(f"{path}/{part}")
+    fs, jpath = _hadoop_fs(spark, f"{path}/{_COMMIT_MARK}")
+    fs.create(jpath, False).close()
+    return path
+
+
 def latest_version(spark: SparkSession, name: str, *, root: str | None = None) -> str | None:
     """Path of the newest committed version of table ``name``, or None."""
     base = root or f"{storage_root(spark)}/tables"
@@ -143,6 +156,7 @@ __all__ = [
     "read_pitches_jdbc",
     "storage_root",
     "write_version",
+    "write_bundle",
     "latest_version",
     "read_latest",
     "fresh_folder",
