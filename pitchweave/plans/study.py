@@ -148,3 +148,64 @@ def drop_early_extending_tokens(spark: SparkSession, data_dir: str, cfg: StudyCo
         .where(F.col("first_position").isNotNull())
         .select("pa_id", "first_position", F.element_at("tokens", F.col("first_position")).alias("token"))
     )
+
+
+def pitcher_sequence_diversity(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Per pitcher: sequences, distinct whole token lists (order matters) and the longest.
+
+    The distinct count is planned as a two-level aggregation (pitcher and sequence first),
+    so a pitcher with a large share of sequences is still reduced on many tasks.
+    """
+    seqs = common.sequences(spark, data_dir, cfg, min_pitches=0)
+    return seqs.groupBy("pitcher").agg(
+        F.count(F.lit(1)).alias("sequences"),
+        F.count_distinct("tokens").alias("distinct_sequences"),
+        F.max("pitches").alias("longest"),
+    )
+
+
+def approx_sequence_diversity(
+    spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, relative_sd: float = 0.02
+) -> DataFrame:
+    """Estimated distinct sequences per pitcher and season from fixed-size sketches.
+
+    HyperLogLog++ keeps a sketch of a few kilobytes per group whatever its size, so the
+    estimate needs no exact distinct set; it is capped by the exact row count.
+    """
+    seqs = common.sequences(spark, data_dir, cfg, min_pitches=0)
+    g = seqs.groupBy("pitcher", "game_year").agg(
+        F.count(F.lit(1)).alias("sequences"),
+        F.approx_count_distinct(F.array_join("tokens", " "), relative_sd).alias("_approx"),
+    )
+    return g.select("pitcher", "game_year", "sequences", F.least("sequences", "_approx").cast("long").alias("approx_distinct"))
+
+
+def approx_pa_length_quantiles(
+    spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, accuracy: int = 1000
+) -> DataFrame:
+    """Approximate median and 90th percentile of PA length per pitcher and season.
+
+    A PA's length is its highest pitch number and its pitcher the last pitch's. The
+    quantile sketch bounds the rank error by ``1 / accuracy`` of the group's PAs.
+    """
+    facts = cohort_ops.pa_facts(common.pitches(spark, data_dir), cfg.out_events)
+    g = facts.groupBy("pitcher", "game_year").agg(
+        F.count(F.lit(1)).alias("pas"),
+        F.percentile_approx("last_pitch", [0.5, 0.9], accuracy).alias("_q"),
+    )
+    return g.select(
+        "pitcher", "game_year", "pas", F.col("_q")[0].cast("int").alias("p50"), F.col("_q")[1].cast("int").alias("p90")
+    )
+
+
+def top_sequences_by_pitcher(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, k: int = 5) -> DataFrame:
+    """Each pitcher's ``k`` most frequent whole sequences, ties by the joined text.
+
+    The rank filter lets Spark keep only the top ``k`` per pitcher in each task before the
+    shuffle, so a pitcher with many distinct sequences never sorts them in one task.
+    """
+    seqs = common.sequences(spark, data_dir, cfg)
+    counts = seqs.groupBy("pitcher", F.array_join("tokens", " ").alias("sequence")).agg(F.count(F.lit(1)).alias("count"))
+    w = Window.partitionBy("pitcher").orderBy(F.desc("count"), F.asc("sequence"))
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("pitcher", "rank", "sequence", "count")

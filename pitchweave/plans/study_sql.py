@@ -160,3 +160,16 @@ top3 AS (
 )
 SELECT pa_id, batter, pitcher, pitches, tokens, outcome FROM s WHERE pitcher IN (SELECT pitcher FROM top3)
 """
+
+PITCHER_SEQUENCE_DIVERSITY_SQL = f"""
+WITH {cohort_ctes(min_pitches=0)}
+SELECT pitcher, count(*) AS sequences, count(DISTINCT tokens) AS distinct_sequences, max(pitches) AS longest
+FROM s GROUP BY pitcher
+"""
+
+TOP_SEQUENCES_BY_PITCHER_SQL = f"""
+WITH {cohort_ctes()},
+sc AS (SELECT pitcher, array_to_string(tokens, ' ') AS sequence, count(*) AS count FROM s GROUP BY ALL),
+rk AS (SELECT *, (row_number() OVER (PARTITION BY pitcher ORDER BY count DESC, sequence ASC))::INTEGER AS rank FROM sc)
+SELECT pitcher, rank, sequence, count FROM rk WHERE rank <= 5
+"""
