@@ -38,7 +38,11 @@ def revision_summary(revisions: DataFrame, fields: tuple[str, ...] = REVISED_FIE
 
 def apply_revisions(pitches: DataFrame, revisions: DataFrame, fields: tuple[str, ...] = REVISED_FIELDS) -> DataFrame:
     """The pitch table with revisions applied and a ``revisions`` count per pitch."""
-    summary = revision_summary(revisions, fields)
+    return apply_summary(pitches, revision_summary(revisions, fields), fields)
+
+
+def apply_summary(pitches: DataFrame, summary: DataFrame, fields: tuple[str, ...] = REVISED_FIELDS) -> DataFrame:
+    """Apply per-pitch revision summaries (count, deleted flag, governing revision per field)."""
     joined = pitches.join(summary, list(PITCH_KEY), "left")
     out = joined.where(~F.coalesce(F.col("_deleted"), F.lit(False)))
     for f in fields:
