@@ -89,13 +89,14 @@ def write_version(
     partition_by: tuple[str, ...] = (),
     root: str | None = None,
     fmt: str = "parquet",
+    options: dict | None = None,
 ) -> str:
     """Write ``df`` as a new version of table ``name`` and return the version's path."""
     spark = df.sparkSession
     base = root or f"{storage_root(spark)}/tables"
     version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     path = f"{base}/{name}/{version}"
-    writer = df.write.mode("errorifexists").format(fmt)
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
