@@ -30,11 +30,17 @@ def cohort(
     *,
     min_pitches: int | None = None,
     drop_numbers: Sequence[int] = (),
+    fail_on_conflict: bool = False,
 ) -> DataFrame:
-    """Pitches of extended PAs in the study cohort; fails on conflicting copies of a pitch."""
+    """Pitches of extended PAs in the study cohort.
+
+    Each pitch key counts once (its earliest arrival). With ``fail_on_conflict`` the job
+    fails instead when two copies of a pitch disagree, the gate for writing the central
+    sequences table.
+    """
     raw = raw_pitches(spark, data_dir)
     bound = distinct_bound(raw, ["pitcher", "game_year"])
-    clean = distinct_pitches(raw, fail_on_conflict=True)
+    clean = distinct_pitches(raw, fail_on_conflict=fail_on_conflict)
     return extended_cohort(clean, cfg, min_pitches=min_pitches, workload_bound=bound, drop_numbers=drop_numbers)
 
 
@@ -45,9 +51,12 @@ def unfiltered_sequences(
     *,
     min_pitches: int | None = None,
     drop_numbers: Sequence[int] = (),
+    fail_on_conflict: bool = False,
 ) -> DataFrame:
     """Sequences per (PA, batter) before blocked types are dropped."""
-    return build_sequences(cohort(spark, data_dir, cfg, min_pitches=min_pitches, drop_numbers=drop_numbers))
+    return build_sequences(
+        cohort(spark, data_dir, cfg, min_pitches=min_pitches, drop_numbers=drop_numbers, fail_on_conflict=fail_on_conflict)
+    )
 
 
 def sequences(
@@ -57,9 +66,12 @@ def sequences(
     *,
     min_pitches: int | None = None,
     drop_numbers: Sequence[int] = (),
+    fail_on_conflict: bool = False,
 ) -> DataFrame:
     """The study's central table: one labelled token sequence per extended PA and batter."""
-    seqs = unfiltered_sequences(spark, data_dir, cfg, min_pitches=min_pitches, drop_numbers=drop_numbers)
+    seqs = unfiltered_sequences(
+        spark, data_dir, cfg, min_pitches=min_pitches, drop_numbers=drop_numbers, fail_on_conflict=fail_on_conflict
+    )
     return drop_blocked_sequences(seqs, cfg.blocked_types)
 
 

@@ -76,5 +76,5 @@ def outcome_study_end_to_end(spark: SparkSession, data_dir: str, cfg: StudyConfi
 
 
 def _written_sequences(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> str:
-    seqs = common.sequences(spark, data_dir, cfg)
+    seqs = common.sequences(spark, data_dir, cfg, fail_on_conflict=True)
     return write_version(seqs.select(*SEQUENCE_COLUMNS, "game_year"), "sequences", partition_by=("game_year",))

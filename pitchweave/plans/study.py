@@ -30,7 +30,7 @@ def extended_pa_sequences(spark: SparkSession, data_dir: str, cfg: StudyConfig =
     is written partitioned by season under the shared storage root; the job fails if
     two copies of one pitch disagree.
     """
-    seqs = common.sequences(spark, data_dir, cfg)
+    seqs = common.sequences(spark, data_dir, cfg, fail_on_conflict=True)
     path = write_version(seqs.select(*SEQUENCE_COLUMNS, "game_year"), "sequences", partition_by=("game_year",))
     return spark.read.parquet(path).select(*SEQUENCE_COLUMNS)
 

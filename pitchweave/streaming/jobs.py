@@ -111,7 +111,7 @@ def _rebuild_sequences(batch: DataFrame, table_dir: str, batch_id: int, cfg: Stu
     pitches = batch.select("game_pk", "at_bat_number", F.explode("_p").alias("p")).select(
         "game_pk", "at_bat_number", *[F.col(f"p.{c}").alias(c) for c in SEQ_PITCH_FIELDS]
     )
-    clean = distinct_pitches(pitches, fail_on_conflict=True)
+    clean = distinct_pitches(pitches)
     df = cohort_ops.exclude_date_ranges(clean, cfg.excluded_dates)
     df = cohort_ops.keep_single_pitcher(df)
     df = cohort_ops.add_extension_and_outcome(df, cfg.out_events).where(F.col("extended_pa_length") > 0)

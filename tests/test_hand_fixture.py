@@ -9,7 +9,7 @@ from hand_fixture import PAS, pitch_rows, write_feed
 from pitchweave.config import StudyConfig
 from pitchweave.operators import encoding as enc
 from pitchweave.operators import reports as rep
-from pitchweave.plans import common, modeling, sampling
+from pitchweave.plans import common, modeling, sampling, study
 
 CFG = StudyConfig(min_pitches=30)
 
@@ -158,7 +158,9 @@ def test_conflicting_copies_fail_the_sequences_job(spark, tmp_path):
     bad[25] = bad[25].replace(second=59)
     folder = write_feed(spark, str(tmp_path), rows + [tuple(bad)])
     with pytest.raises(Exception, match="conflicting"):
-        common.sequences(spark, folder, CFG).collect()
+        study.extended_pa_sequences(spark, folder, CFG).collect()
+    # Analyses count the earliest copy once instead of failing.
+    assert _seqs(spark, folder)["1"]["tokens"] == ["FF_0", "SL_0", "FF_1", "CH_0"]
 
 
 def test_repeated_deliveries_count_once(spark, tmp_path):
