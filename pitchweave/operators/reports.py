@@ -105,14 +105,21 @@ def cumulative_confusion(by_length: DataFrame) -> DataFrame:
     return by_length.select("length", *[F.sum(c).over(w).cast("long").alias(c) for c in ("tn", "fp", "fn", "tp")])
 
 
+def count_and_rate(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
+    """Count of each non-null value of ``col`` within ``by`` and its share of the non-null rows.
+
+    The share's window runs over the aggregated (by, value) rows only.
+    """
+    counts = df.where(F.col(col).isNotNull()).groupBy(*by, col).agg(F.count(F.lit(1)).alias("count"))
+    return counts.withColumn("rate", F.col("count") / F.sum("count").over(Window.partitionBy(*by)))
+
+
 def position_rates(scored: DataFrame) -> DataFrame:
     """Token mix per cell and position; rate divides by the cell's PAs reaching that position."""
     pos = scored.select("cell", F.posexplode("tokens").alias("_pos", "token")).select(
         "cell", (F.col("_pos") + 1).cast("int").alias("position"), "token"
     )
-    counts = pos.groupBy("cell", "position", "token").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("cell", "position")
-    return counts.withColumn("rate", F.col("count") / F.sum("count").over(w))
+    return count_and_rate(pos, "token", ("cell", "position"))
 
 
 def ranked_rates(rates: DataFrame, vocab: Vocabulary, rank_position: int = 3) -> DataFrame:

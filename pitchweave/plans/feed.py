@@ -18,6 +18,7 @@ from pitchweave.functions.columns import extending_flag, in_any_range, is_out, s
 from pitchweave.operators import cohort as cohort_ops
 from pitchweave.operators.joins import join_small
 from pitchweave.operators.pitches import distinct_pitches, first_failed_rule, split_valid
+from pitchweave.operators.reports import count_and_rate
 from pitchweave.operators.revisions import apply_revisions, revision_conflicts as conflicts_of
 from pitchweave.plans import common
 from pitchweave.sources.tables import read_table, write_version
@@ -241,9 +242,7 @@ def excluded_date_audit(spark: SparkSession, data_dir: str, cfg: StudyConfig = D
 
 def pitch_type_shares(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Count and share of each pitch type; NULL types are left out, the empty type is kept."""
-    p = common.pitches(spark, data_dir).where(F.col("pitch_type").isNotNull())
-    counts = p.groupBy("pitch_type").agg(F.count(F.lit(1)).alias("count"))
-    return counts.withColumn("rate", F.col("count") / F.sum("count").over(Window.partitionBy()))
+    return count_and_rate(common.pitches(spark, data_dir), "pitch_type")
 
 
 def two_strike_foul_rate_by_pitch_type(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -350,3 +349,32 @@ def pitcher_repertoire(spark: SparkSession, data_dir: str, cfg: StudyConfig = DE
     counts = revised.groupBy("pitcher", "game_year", "pitch_type").agg(F.count(F.lit(1)).alias("count"))
     w = Window.partitionBy("pitcher", "game_year")
     return counts.withColumn("share", F.col("count") / F.sum("count").over(w))
+
+
+def foul_streak_lengths(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """PAs and their out rate by the longest run of consecutive two-strike fouls in the PA.
+
+    Each PA's flags are gathered in pitch order (a PA holds a few dozen pitches at most)
+    and folded into its longest run; the PA grouping reuses the PA partitioning, and the
+    per-length summary is a small aggregate.
+    """
+    p = common.pitches(spark, data_dir)
+    pa = p.groupBy(*PA_KEY).agg(
+        F.array_sort(F.collect_list(F.struct("pitch_number", extending_flag().alias("flag")))).alias("_flags"),
+        F.max(F.struct("pitch_number", "balls", "strikes", "events")).alias("_last"),
+    )
+    run = F.aggregate(
+        "_flags",
+        F.struct(F.lit(0).alias("cur"), F.lit(0).alias("best")),
+        lambda acc, x: F.struct(
+            F.when(x["flag"] == 1, acc["cur"] + 1).otherwise(0).alias("cur"),
+            F.greatest(acc["best"], F.when(x["flag"] == 1, acc["cur"] + 1).otherwise(0)).alias("best"),
+        ),
+    )["best"]
+    ext = (F.col("_last.pitch_number") - (F.col("_last.balls") + F.col("_last.strikes") + 1)) > 0
+    per_pa = pa.select(
+        run.cast("int").alias("longest_streak"), ext.alias("_ext"), is_out(F.col("_last.events"), cfg.out_events).alias("_out")
+    )
+    return per_pa.groupBy("longest_streak").agg(
+        F.count(F.lit(1)).alias("pas"), F.count_if("_ext").alias("extended"), F.avg("_out").alias("out_rate")
+    )

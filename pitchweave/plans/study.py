@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchweave.config import DEFAULT, StudyConfig
 from pitchweave.operators import cohort as cohort_ops
+from pitchweave.operators.reports import count_and_rate
 from pitchweave.operators.sequences import (
     SEQUENCE_COLUMNS,
     blocked_types_in,
@@ -43,9 +44,7 @@ def token_mix_by_outcome(spark: SparkSession, data_dir: str, cfg: StudyConfig =
     runs over the aggregated (outcome, position, token) rows only.
     """
     pos = explode_positions(common.merged(spark, data_dir, cfg))
-    counts = pos.groupBy("outcome", "position", "token").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("outcome", "position")
-    return counts.withColumn("rate", F.col("count") / F.sum("count").over(w))
+    return count_and_rate(pos, "token", ("outcome", "position")).select("outcome", "position", "token", "count", "rate")
 
 
 def position_tokens(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:

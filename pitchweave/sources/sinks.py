@@ -63,3 +63,13 @@ def one_hot_columns(active: str, vocab: Vocabulary) -> list[Column]:
 def predictions_for_csv(scored: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Label, prediction and every one-hot column of each scored sample (written in parallel)."""
     return scored.select("label", "prediction", *one_hot_columns("active", vocab))
+
+
+def write_report_csv(report: DataFrame, path: str) -> None:
+    """Write the sectioned report to ``path`` as one quoted CSV file; fails if ``path`` exists."""
+    report_for_csv(report).write.mode("errorifexists").options(**REPORT_CSV_OPTIONS).csv(path)
+
+
+def write_predictions_csv(scored: DataFrame, vocab: Vocabulary, path: str) -> None:
+    """Write label, prediction and one-hot columns to a CSV folder at ``path``; fails if it exists."""
+    predictions_for_csv(scored, vocab).write.mode("errorifexists").option("header", "true").csv(path)

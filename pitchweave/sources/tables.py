@@ -54,6 +54,17 @@ def read_pitches_jdbc(
     )
 
 
+def read_pitches(spark: SparkSession, source: str, **options) -> DataFrame:
+    """The pitch table from a data folder of Parquet tables or, for a ``jdbc:`` URL, a database.
+
+    For a database pass ``table``, ``lower_bound``, ``upper_bound`` and ``num_partitions``
+    (and optionally ``partition_column`` and ``properties``).
+    """
+    if source.startswith("jdbc:"):
+        return read_pitches_jdbc(spark, source, **options)
+    return read_table(spark, source, "pitch_log")
+
+
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
@@ -155,6 +166,7 @@ def local_path(path: str) -> str:
 __all__ = [
     "read_table",
     "read_pitches_jdbc",
+    "read_pitches",
     "storage_root",
     "write_version",
     "write_bundle",

@@ -10,6 +10,7 @@ from pitchweave.config import StudyConfig
 from pitchweave.operators import encoding as enc
 from pitchweave.operators import reports as rep
 from pitchweave.plans import common, modeling, sampling, study
+from pitchweave.plans import feed as feed_jobs
 
 CFG = StudyConfig(min_pitches=30)
 
@@ -168,3 +169,22 @@ def test_repeated_deliveries_count_once(spark, tmp_path):
     again = [tuple(list(r[:25]) + [r[25].replace(hour=23)]) for r in rows[:10]]
     folder = write_feed(spark, str(tmp_path), rows + again + rows[:3])
     assert common.sequences(spark, folder, CFG).count() == 6
+
+
+def test_foul_streaks_match_a_brute_force_count(spark, feed):
+    got = {r["longest_streak"]: (r["pas"], r["extended"]) for r in feed_jobs.foul_streak_lengths(spark, feed).collect()}
+    by_pa: dict = {}
+    for r in sorted(pitch_rows(), key=lambda r: (r[0], r[8], r[9])):
+        by_pa.setdefault((r[0], r[8]), []).append(r)
+    want: dict = {}
+    for rows in by_pa.values():
+        best = cur = 0
+        for r in rows:
+            cur = cur + 1 if (r[22] == "foul" and r[14] == 2) else 0
+            best = max(best, cur)
+        last = rows[-1]
+        extended = last[9] - (last[13] + last[14] + 1) > 0
+        pas, ext = want.get(best, (0, 0))
+        want[best] = (pas + 1, ext + int(extended))
+    assert got == want
+    assert 2 in got  # PA 2 fouls off two pitches in a row with two strikes
