@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed jobs of ``pitchweave.plans.feed``."""
+"""Expected-result SQL (DuckDB dialect) for the feed jobs of ``pitchweave.plans.feed``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the encoding and report jobs of ``pitchweave.plans.modeling``."""
+"""Expected-result SQL (DuckDB dialect) for the encoding and report jobs of ``pitchweave.plans.modeling``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sequence jobs of ``pitchweave.plans.study``.
+"""Expected-result SQL (DuckDB dialect) for the sequence jobs of ``pitchweave.plans.study``.
 
 Each constant states what one job returns over views named after the input tables
 (``pitch_log``, ``games``, ...). Tests run them with DuckDB and compare with the

@@ -1,4 +1,4 @@
-"""Helpers that run a reference SQL text in DuckDB and compare it with a Spark result."""
+"""Helpers that run an expected-result SQL text in DuckDB and compare it with a Spark result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every job with reference SQL matches it on the sf0.01 tables."""
+"""Every job with expected-result SQL matches it on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -32,5 +32,5 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("job, sql", list(_cases()))
-def test_job_matches_reference_sql(spark, sf001, con, job, sql):
+def test_job_matches_expected_sql(spark, sf001, con, job, sql):
     assert_same(job(spark, sf001), con, sql)
