@@ -378,3 +378,27 @@ def foul_streak_lengths(spark: SparkSession, data_dir: str, cfg: StudyConfig = D
     return per_pa.groupBy("longest_streak").agg(
         F.count(F.lit(1)).alias("pas"), F.count_if("_ext").alias("extended"), F.avg("_out").alias("out_rate")
     )
+
+
+def first_two_strike_foul_profile(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """PAs with a two-strike foul, by the balls and pitch type of the first such foul.
+
+    For each group: PAs, PAs the fouls extended (extension > 0) and the out rate, to show
+    which counts and pitches start a foul battle and how it tends to end.
+    """
+    p = common.pitches(spark, data_dir)
+    flagged = extending_flag() == 1
+    pa = p.groupBy(*PA_KEY).agg(
+        F.min(F.when(flagged, F.struct("pitch_number", "balls", "pitch_type"))).alias("_first"),
+        F.max(F.struct("pitch_number", "balls", "strikes", "events")).alias("_last"),
+    )
+    ext = (F.col("_last.pitch_number") - (F.col("_last.balls") + F.col("_last.strikes") + 1)) > 0
+    fouled = pa.where(F.col("_first").isNotNull()).select(
+        F.col("_first.balls").alias("balls"),
+        F.col("_first.pitch_type").alias("pitch_type"),
+        ext.alias("_ext"),
+        is_out(F.col("_last.events"), cfg.out_events).alias("_out"),
+    )
+    return fouled.groupBy("balls", "pitch_type").agg(
+        F.count(F.lit(1)).alias("pas"), F.count_if("_ext").alias("extended"), F.avg("_out").alias("out_rate")
+    )

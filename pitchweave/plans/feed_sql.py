@@ -259,3 +259,19 @@ SELECT pitcher, game_year, count(*) AS pas, count(*) FILTER (WHERE ext) AS exten
   (count(*) FILTER (WHERE ext)) / count(*) AS extended_share, avg(outc) FILTER (WHERE ext) AS extended_out_rate
 FROM pa GROUP BY ALL
 """
+
+FIRST_TWO_STRIKE_FOUL_PROFILE_SQL = f"""
+WITH {DISTINCT_PITCHES_CTE},
+pa AS (
+  SELECT game_pk, at_bat_number,
+    arg_min(balls, pitch_number) FILTER (WHERE description = 'foul' AND strikes = 2) AS fb,
+    arg_min(coalesce(pitch_type, '\\u0000'), pitch_number) FILTER (WHERE description = 'foul' AND strikes = 2) AS ft,
+    count(*) FILTER (WHERE description = 'foul' AND strikes = 2) AS nf,
+    max_by(pitch_number - (balls + strikes + 1), pitch_number) > 0 AS ext,
+    CASE WHEN max_by(coalesce(events, ''), pitch_number) IN ({_OUTS}) THEN 1 ELSE 0 END AS outc
+  FROM p GROUP BY ALL
+)
+SELECT fb AS balls, nullif(ft, '\\u0000') AS pitch_type, count(*) AS pas, count(*) FILTER (WHERE ext) AS extended,
+  avg(outc) AS out_rate
+FROM pa WHERE nf > 0 GROUP BY ALL
+"""
