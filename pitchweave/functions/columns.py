@@ -54,11 +54,6 @@ def token_type(tok: Column) -> Column:
     return F.regexp_extract(tok, r"^(.*)_[^_]*$", 1)
 
 
-def token_flag(tok: Column) -> Column:
-    """The flag part of a token (0 or 1)."""
-    return F.regexp_extract(tok, r"_([^_]*)$", 1).cast("int")
-
-
 def is_out(events: str | Column, out_events: Sequence[str]) -> Column:
     """1 when the event is exactly one of ``out_events``; anything else, NULL included, is 0."""
     e = col_or(events)

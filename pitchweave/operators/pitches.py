@@ -83,13 +83,3 @@ def distinct_pitches(raw: DataFrame, *, fail_on_conflict: bool = False, partitio
         keep = F.when(~F.col("_same"), F.raise_error(F.lit("conflicting rows share a pitch key"))).otherwise(keep)
     return df.where(keep).drop("_copy", "_same")
 
-
-def conflicting_keys(raw: DataFrame) -> DataFrame:
-    """Pitch keys whose copies differ in a column other than ``ingested_at``."""
-    payload = [c for c in raw.columns if c != "ingested_at"]
-    return (
-        raw.groupBy(*PITCH_KEY)
-        .agg(F.count_distinct(F.struct(*payload)).alias("_variants"))
-        .where(F.col("_variants") > 1)
-        .select(*PITCH_KEY)
-    )

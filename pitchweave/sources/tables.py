@@ -158,11 +158,6 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{storage_root(spark)}/scratch/{purpose}-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can open a local path."""
-    return path[5:] if path.startswith("file:") else path
-
-
 __all__ = [
     "read_table",
     "read_pitches_jdbc",
@@ -173,5 +168,4 @@ __all__ = [
     "latest_version",
     "read_latest",
     "fresh_folder",
-    "local_path",
 ]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchweave.config import DEFAULT, PITCH_KEY, StudyConfig
+from pitchweave.functions.columns import is_out, pa_id
 from pitchweave.operators import cohort as cohort_ops
 from pitchweave.operators.pitches import distinct_pitches, first_failed_rule
 from pitchweave.operators.revisions import REVISED_FIELDS, apply_summary
@@ -101,7 +102,7 @@ def extended_pa_counts(spark: SparkSession, table_dir: str, cfg: StudyConfig = D
     schema = "game_pk bigint, at_bat_number int, pitch_number int, balls int, strikes int, events string, pitcher bigint, game_date date"
     facts = read_current(spark, table_dir, ("game_pk", "at_bat_number"), schema)
     ext = (F.col("pitch_number") - (F.col("balls") + F.col("strikes") + 1)) > 0
-    out = cohort_ops.is_out(F.col("events"), cfg.out_events) == 1
+    out = is_out(F.col("events"), cfg.out_events) == 1
     return facts.groupBy("pitcher", "game_date").agg(
         F.count(F.lit(1)).alias("pas"), F.count_if(ext).alias("extended"), F.count_if(ext & out).alias("extended_outs")
     )
@@ -115,7 +116,7 @@ def _rebuild_sequences(batch: DataFrame, table_dir: str, batch_id: int, cfg: Stu
     df = cohort_ops.exclude_date_ranges(clean, cfg.excluded_dates)
     df = cohort_ops.keep_single_pitcher(df)
     df = cohort_ops.add_extension_and_outcome(df, cfg.out_events).where(F.col("extended_pa_length") > 0)
-    df = cohort_ops.add_extending_flag(df).withColumn("pa_id", cohort_ops.pa_id())
+    df = cohort_ops.add_extending_flag(df).withColumn("pa_id", pa_id())
     seqs = drop_blocked_sequences(build_sequences(df), cfg.blocked_types).select(
         "game_pk", "at_bat_number", "pa_id", "batter", "pitcher", "pitches", "tokens", "outcome", F.lit(False).alias("deleted")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from pitchweave.operators import encoding as enc
 from pitchweave.operators import reports as rep
 from pitchweave.plans import common, modeling, sampling, study
 from pitchweave.plans import feed as feed_jobs
+from pitchweave.sources.sinks import sectioned_report, write_report_csv
 
 CFG = StudyConfig(min_pitches=30)
 
@@ -188,3 +191,17 @@ def test_foul_streaks_match_a_brute_force_count(spark, feed):
         want[best] = (pas + 1, ext + int(extended))
     assert got == want
     assert 2 in got  # PA 2 fouls off two pitches in a row with two strikes
+
+
+def test_report_csv_has_four_titled_quoted_sections(spark, feed, tmp_path):
+    scored, vocab = modeling.scored_fixed(spark, feed, CFG)
+    report = sectioned_report(rep.ranked_rates(rep.position_rates(scored), vocab), vocab.longest)
+    out = str(tmp_path / "report")
+    write_report_csv(report, out)
+    (name,) = [f for f in os.listdir(out) if f.endswith(".csv")]
+    lines = open(os.path.join(out, name), encoding="utf-8").read().splitlines()
+    header = lines[0].split(",")
+    assert header[:3] == ['"type"', '"count_1"', '"rate_1"'] and len(header) == 1 + 2 * vocab.longest
+    titles = [ln.split(",")[0] for ln in lines if ln.split(",")[0] == ln.split(",")[1]]
+    assert titles == ['"True Positives"', '"True Negatives"', '"False Positives"', '"False Negatives"']
+    assert len(lines) == 1 + 4 * (vocab.size + 1)
