@@ -42,8 +42,13 @@ def apply_revisions(pitches: DataFrame, revisions: DataFrame, fields: tuple[str,
 
 
 def apply_summary(pitches: DataFrame, summary: DataFrame, fields: tuple[str, ...] = REVISED_FIELDS) -> DataFrame:
-    """Apply per-pitch revision summaries (count, deleted flag, governing revision per field)."""
-    joined = pitches.join(summary, list(PITCH_KEY), "left")
+    """Apply per-pitch revision summaries (count, deleted flag, governing revision per field).
+
+    A table that was already revised is revised again from the same log to the same
+    result: its old ``revisions`` column is replaced, not added to.
+    """
+    base = pitches.drop("revisions") if "revisions" in pitches.columns else pitches
+    joined = base.join(summary, list(PITCH_KEY), "left")
     out = joined.where(~F.coalesce(F.col("_deleted"), F.lit(False)))
     for f in fields:
         rev = F.col(f"_rev_{f}")

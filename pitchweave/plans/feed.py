@@ -67,10 +67,10 @@ def quarantine_pitch_rows(spark: SparkSession, data_dir: str, cfg: StudyConfig =
 
 
 def apply_pitch_revisions(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Merge the correction log into the clean pitch table and write the revised table."""
+    """Merge the correction log into the clean pitch table, written as its next version."""
     clean = clean_pitches(common.raw_pitches(spark, data_dir))
     revised = apply_revisions(clean, read_table(spark, data_dir, "pitch_revisions"))
-    path = write_version(revised, "pitches_revised", partition_by=("game_year",))
+    path = write_version(revised, "pitches", partition_by=("game_year",))
     return spark.read.parquet(path).select(
         *PITCH_KEY, "pitch_type", "description", "events", "revisions"
     )
