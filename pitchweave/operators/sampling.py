@@ -53,26 +53,31 @@ def round_half_even(x: Decimal) -> int:
 def oversample(df: DataFrame, seed: int, *, key: str = "pa_id", label: str = "outcome", salt: str = "over") -> DataFrame:
     """Every majority row once plus ``n_major`` uniform draws with replacement from the minority.
 
-    Columns: ``draw_id`` (1..n_major for majority rows, then one per draw), the key and
-    the label. The minority side is broadcast when its exact size is within the
-    broadcast limit, so a small minority drawn many times never makes a hot join key.
+    Columns: ``draw_id`` (1..n_major for majority rows, then one per draw) and every input
+    column, so features travel with their draws and need no later join by key. The
+    minority side is broadcast when its exact size is within the limit (a quarter of it
+    when rows carry more than key and label), so a small minority drawn many times never
+    makes a hot join key; a larger minority is drawn about n_major / n_minor times per
+    row, spread over many keys.
     """
     sizes = class_sizes(df, label)
     major = majority_class(sizes)
     n_major, n_minor = sizes[major], sizes[1 - major]
     spark = df.sparkSession
+    cols = df.columns
     majority = hash_numbered(
         df.where(F.col(label) == major).withColumn("_h", seeded_hash(seed, f"{salt}-major", key)), [], "_h", key, out="draw_id"
-    ).select("draw_id", key, label)
+    ).select("draw_id", *cols)
     minority = hash_numbered(
         df.where(F.col(label) == 1 - major).withColumn("_h", seeded_hash(seed, f"{salt}-minor", key)), [], "_h", key, out="_row"
-    ).select("_row", key, label)
+    ).select("_row", *cols)
     draws = spark.range(1, n_major + 1).select(
         (F.col("id") + F.lit(n_major)).alias("draw_id"),
         (F.pmod(seeded_hash(seed, f"{salt}-draw", F.col("id")), F.lit(n_minor)) + 1).alias("_row"),
     )
-    side = F.broadcast(minority) if n_minor <= BROADCAST_ROW_LIMIT else minority
-    drawn = draws.join(side, "_row").select("draw_id", key, label)
+    limit = BROADCAST_ROW_LIMIT if len(cols) <= 2 else BROADCAST_ROW_LIMIT // 4
+    side = F.broadcast(minority) if n_minor <= limit else minority
+    drawn = draws.join(side, "_row").select("draw_id", *cols)
     return majority.unionByName(drawn)
 
 
@@ -84,8 +89,8 @@ def undersample(df: DataFrame, seed: int, *, key: str = "pa_id", label: str = "o
     majority = hash_numbered(
         df.where(F.col(label) == major).withColumn("_h", seeded_hash(seed, salt, key)), [], "_h", key, out="_row"
     )
-    kept = majority.where(F.col("_row") <= n_minor).select(key, label)
-    return df.where(F.col(label) == 1 - major).select(key, label).unionByName(kept)
+    kept = majority.where(F.col("_row") <= n_minor).select(*df.columns)
+    return df.where(F.col(label) == 1 - major).unionByName(kept)
 
 
 def shuffle_ids(df: DataFrame, seed: int, *, key: str, salt: str = "shuffle", out: str = "sample_id") -> DataFrame:

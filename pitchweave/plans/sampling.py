@@ -25,7 +25,7 @@ def class_balance(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT
 
 def oversample_minority(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Majority rows once plus as many seeded draws with replacement from the minority."""
-    return smp.oversample(_encoded(spark, data_dir, cfg), cfg.seed)
+    return smp.oversample(_encoded(spark, data_dir, cfg), cfg.seed).select("draw_id", "pa_id", "outcome")
 
 
 def undersample_majority(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -33,22 +33,26 @@ def undersample_majority(spark: SparkSession, data_dir: str, cfg: StudyConfig =
     return smp.undersample(_encoded(spark, data_dir, cfg), cfg.seed)
 
 
-def shuffled_samples(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    over = smp.oversample(_encoded(spark, data_dir, cfg), cfg.seed)
-    return smp.shuffle_ids(over, cfg.seed, key="draw_id").select("sample_id", "pa_id", "outcome")
+def shuffled_samples(encoded: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Balanced samples of ``encoded`` numbered 1..N in seeded random order, all columns kept."""
+    over = smp.oversample(encoded, cfg.seed)
+    return smp.shuffle_ids(over, cfg.seed, key="draw_id").drop("draw_id")
 
 
 def shuffle_sample_ids(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """The balanced samples in seeded random order, numbered 1..N."""
-    return shuffled_samples(spark, data_dir, cfg)
+    return shuffled_samples(_encoded(spark, data_dir, cfg), cfg).select("sample_id", "pa_id", "outcome")
+
+
+def split_encoded(encoded: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Oversample, shuffle and split ``encoded`` as the study does, all columns kept."""
+    shuffled = shuffled_samples(encoded, cfg).checkpoint()
+    return smp.split_rows(shuffled, cfg.seed, cfg.train_fraction, key="sample_id")
 
 
 def split_samples(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Oversample, shuffle and split as the study does: copies of a PA may fall on both sides."""
-    shuffled = shuffled_samples(spark, data_dir, cfg).checkpoint()
-    return smp.split_rows(shuffled, cfg.seed, cfg.train_fraction, key="sample_id").select(
-        "sample_id", "pa_id", "outcome", "split"
-    )
+    return split_encoded(_encoded(spark, data_dir, cfg), cfg).select("sample_id", "pa_id", "outcome", "split")
 
 
 def train_test_split(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -60,18 +64,26 @@ def train_test_split(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFA
     return spark.read.parquet(f"{path}/train").unionByName(spark.read.parquet(f"{path}/test"))
 
 
-def split_then_balance_frame(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Split PAs first, then oversample only the training side: no PA is on both sides."""
-    encoded = _encoded(spark, data_dir, cfg).checkpoint()
+def split_then_balance_encoded(encoded: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Split PAs first, then oversample only the training side: no PA is on both sides.
+
+    All columns of ``encoded`` are kept, plus ``sample_id`` and ``split``.
+    """
+    encoded = encoded.checkpoint()
+    cols = encoded.columns
     by_pa = smp.split_rows(encoded, cfg.seed, cfg.train_fraction, key="pa_id", salt="split-pa")
-    train = by_pa.where(F.col("split") == "train").select("pa_id", "outcome")
-    test = by_pa.where(F.col("split") == "test").select("pa_id", "outcome")
+    train = by_pa.where(F.col("split") == "train").select(*cols)
+    test = by_pa.where(F.col("split") == "test").select(*cols)
     balanced = smp.oversample(train, cfg.seed, salt="over-train").select(
-        F.concat(F.lit("train:"), F.col("draw_id").cast("string")).alias("_key"), "pa_id", "outcome", F.lit("train").alias("split")
+        F.concat(F.lit("train:"), F.col("draw_id").cast("string")).alias("_key"), *cols, F.lit("train").alias("split")
     )
-    held = test.select(F.concat(F.lit("test:"), F.col("pa_id")).alias("_key"), "pa_id", "outcome", F.lit("test").alias("split"))
+    held = test.select(F.concat(F.lit("test:"), F.col("pa_id")).alias("_key"), *cols, F.lit("test").alias("split"))
     both = balanced.unionByName(held)
-    return smp.shuffle_ids(both, cfg.seed, key="_key", salt="shuffle-split").select("sample_id", "pa_id", "outcome", "split")
+    return smp.shuffle_ids(both, cfg.seed, key="_key", salt="shuffle-split").drop("_key")
+
+
+def split_then_balance_frame(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    return split_then_balance_encoded(_encoded(spark, data_dir, cfg), cfg).select("sample_id", "pa_id", "outcome", "split")
 
 
 def split_then_balance(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
