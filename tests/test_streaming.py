@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -16,7 +17,8 @@ from pitchweave.operators.cohort import pa_facts
 from pitchweave.operators.pitches import distinct_pitches
 from pitchweave.plans import common
 from pitchweave.plans.feed import clean_pitches
-from pitchweave.sources.schemas import PITCH_LOG
+from pitchweave.operators.revisions import apply_revisions
+from pitchweave.sources.schemas import PITCH_LOG, PITCH_REVISIONS
 from pitchweave.streaming import jobs
 from pitchweave.streaming.upserts import read_current, write_batch
 
@@ -86,3 +88,28 @@ def test_pa_counts_stream_matches_batch(spark, tmp_path, feed_rows):
     )
     assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))
     assert set(PITCH_KEY) <= set(PITCH_LOG.fieldNames())
+
+
+def test_revision_stream_matches_batch_merge_across_restarts(spark, tmp_path):
+    pitches = clean_pitches(spark.createDataFrame(pitch_rows(), PITCH_LOG))
+    t0 = dt.datetime(2022, 5, 1)
+    # Correction rows made up for the test; revision 3 arrives twice.
+    log = [
+        (1, 1, 1, 1, "update", "pitch_type", "SL", t0),
+        (2, 1, 1, 2, "delete", "pitch_type", None, t0),
+        (3, 1, 2, 1, "update", "events", "single", t0),
+        (4, 1, 1, 1, "update", "pitch_type", "CH", t0 + dt.timedelta(hours=2)),
+        (3, 1, 2, 1, "update", "events", "single", t0),
+        (5, 1, 99, 1, "update", "description", "foul", t0),
+    ]
+    src = str(tmp_path / "src")
+    os.makedirs(src)
+    for i, chunk in enumerate((log[:3], log[3:])):
+        staging = tempfile.mkdtemp(prefix="stage-")
+        spark.createDataFrame(chunk, PITCH_REVISIONS).coalesce(1).write.mode("append").parquet(staging)
+        (data,) = [f for f in os.listdir(staging) if f.endswith(".parquet")]
+        shutil.move(os.path.join(staging, data), os.path.join(src, f"rev-{i}.parquet"))
+        jobs.ingest_revisions(spark, src, str(tmp_path / "table"), str(tmp_path / "ck"), max_files=1).awaitTermination()
+    got = jobs.revised_pitches(spark, pitches, str(tmp_path / "table"))
+    want = apply_revisions(pitches, spark.createDataFrame(log, PITCH_REVISIONS))
+    assert rows_of_spark(got.select(*want.columns)) == rows_of_spark(want)
