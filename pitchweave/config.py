@@ -53,6 +53,22 @@ PITCH_KEY: tuple[str, ...] = ("game_pk", "at_bat_number", "pitch_number")
 PA_KEY: tuple[str, ...] = ("game_pk", "at_bat_number")
 # The study's plate-appearance key: the copied game header plus the at-bat number.
 STUDY_PA_KEY: tuple[str, ...] = ("game_date", "away_team", "home_team", "game_pk", "at_bat_number")
+# Feed columns the analyses read besides the pitch key; deduplication carries only these.
+ANALYSIS_COLUMNS: tuple[str, ...] = (
+    "game_date",
+    "game_year",
+    "away_team",
+    "home_team",
+    "pitcher",
+    "batter",
+    "balls",
+    "strikes",
+    "pitch_type",
+    "description",
+    "events",
+    "p_throws",
+    "stand",
+)
 
 
 @dataclass(frozen=True)

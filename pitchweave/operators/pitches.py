@@ -1,14 +1,19 @@
 """Cleaning the raw pitch feed: validation, repeated deliveries and conflicting copies.
 
 The feed repeats rows (exact copies and re-deliveries that differ only in
-``ingested_at``). Every analysis counts a pitch key once. The single shuffle these
-operators need is on the plate-appearance key ``(game_pk, at_bat_number)``; the pitch
-key window runs inside that partitioning, so the per-PA windows that follow reuse it
-without another exchange.
+``ingested_at``). Every analysis counts a pitch key once. Copies are first collapsed
+by a hash aggregate on the pitch key and the carried columns, whose partial step runs
+in every map task before the shuffle: a pitch delivered a huge number of times is
+reduced where it is read and never lands whole in one task. What is left per key is
+one row per distinct version, normally one. Those rows are hash-partitioned by the
+plate-appearance key ``(game_pk, at_bat_number)``, where a small window keeps the
+earliest version; the per-PA windows that follow reuse that partitioning.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,30 +61,37 @@ def by_plate_appearance(df: DataFrame) -> DataFrame:
     """Hash-partition by ``(game_pk, at_bat_number)``.
 
     Every later window or grouping whose keys include these two columns reuses this
-    partitioning, so the study shuffles each pitch once. A PA holds at most a few dozen
-    rows, so no partition key is hot even when one pitcher throws a large share.
+    partitioning, so each deduplicated pitch is shuffled once more at most. A PA holds
+    a few dozen pitches once copies are collapsed, so no partition key is hot even
+    when one pitcher throws a large share.
     """
     return df.repartition(*PA_KEY)
 
 
-def distinct_pitches(raw: DataFrame, *, fail_on_conflict: bool = False, partitioned: bool = False) -> DataFrame:
-    """One row per pitch key, every raw column kept plus ``first_ingested_at``.
+def distinct_pitches(
+    raw: DataFrame, *, columns: Sequence[str] | None = None, fail_on_conflict: bool = False
+) -> DataFrame:
+    """One row per pitch key: the key, ``ingested_at``, ``columns`` and ``first_ingested_at``.
+
+    ``columns`` (default: every raw column) are the columns carried; naming only those
+    a job reads keeps the scan and the shuffle narrow. The row kept is the earliest
+    arrival (a NULL ``ingested_at`` arrives last), and ``first_ingested_at`` is its time.
 
-    The row kept is the earliest arrival; ``first_ingested_at`` is the earliest
-    ``ingested_at`` of the key. Copies that differ in anything but ``ingested_at``
-    are conflicts: with ``fail_on_conflict`` the job fails when it meets one, without
-    a separate pass over the data.
+    Copies that differ in anything but ``ingested_at`` are conflicts. With
+    ``fail_on_conflict`` every raw column is compared, and the job fails when a key
+    has two distinct versions; otherwise the earliest version wins.
     """
-    df = raw if partitioned else by_plate_appearance(raw)
-    payload = [c for c in df.columns if c != "ingested_at"]
-    w = Window.partitionBy(*PITCH_KEY).orderBy(F.col("ingested_at").asc_nulls_last())
-    df = df.withColumn("_copy", F.row_number().over(w)).withColumn(
-        "first_ingested_at", F.min("ingested_at").over(Window.partitionBy(*PITCH_KEY))
-    )
-    keep = F.col("_copy") == 1
+    payload = [c for c in raw.columns if c not in PITCH_KEY and c != "ingested_at"]
+    keep = payload if columns is None else [c for c in columns if c in payload]
+    compared = payload if fail_on_conflict else keep
+    versions = by_plate_appearance(raw.groupBy(*PITCH_KEY, *compared).agg(F.min("ingested_at").alias("ingested_at")))
+    key = Window.partitionBy(*PITCH_KEY)
+    ranked = versions.withColumn("_version", F.row_number().over(key.orderBy(F.col("ingested_at").asc_nulls_last())))
+    keep_row = F.col("_version") == 1
     if fail_on_conflict:
-        row = F.struct(*payload)
-        df = df.withColumn("_same", row.eqNullSafe(F.first(row).over(w)))
-        keep = F.when(~F.col("_same"), F.raise_error(F.lit("conflicting rows share a pitch key"))).otherwise(keep)
-    return df.where(keep).drop("_copy", "_same")
-
+        ranked = ranked.withColumn("_versions", F.count(F.lit(1)).over(key))
+        keep_row = F.when(F.col("_versions") > 1, F.raise_error(F.lit("conflicting rows share a pitch key"))).otherwise(
+            keep_row
+        )
+    out = [c for c in raw.columns if c in PITCH_KEY or c == "ingested_at" or c in keep]
+    return ranked.where(keep_row).select(*out, F.col("ingested_at").alias("first_ingested_at"))

@@ -13,7 +13,7 @@ the join moves one small row per revised pitch; untouched pitches pass a left jo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchweave.config import PITCH_KEY
@@ -62,17 +62,13 @@ def revision_conflicts(revisions: DataFrame) -> DataFrame:
     """(pitch, field) groups where two or more revisions share the latest time.
 
     ``tied`` counts them and ``values`` counts their distinct (action, new_value) pairs,
-    NULL counting as a value.
+    NULL counting as a value. Two aggregates, both combined map-side: first per
+    (pitch, field, time), then the latest time per (pitch, field), so a pitch revised
+    a huge number of times never sends its revisions to one task.
     """
-    w = Window.partitionBy(*PITCH_KEY, "field")
-    at_latest = revisions.withColumn("_latest", F.max("revised_at").over(w)).where(
-        F.col("revised_at") == F.col("_latest")
-    )
-    return (
-        at_latest.groupBy(*PITCH_KEY, "field")
-        .agg(
-            F.count(F.lit(1)).alias("tied"),
-            F.count_distinct(F.struct("action", "new_value")).alias("values"),
-        )
-        .where(F.col("tied") >= 2)
+    per_time = revisions.groupBy(*PITCH_KEY, "field", "revised_at").agg(
+        F.count(F.lit(1)).alias("tied"),
+        F.count_distinct(F.struct("action", "new_value")).alias("values"),
     )
+    latest = per_time.groupBy(*PITCH_KEY, "field").agg(F.max(F.struct("revised_at", "tied", "values")).alias("_l"))
+    return latest.select(*PITCH_KEY, "field", "_l.tied", "_l.values").where(F.col("tied") >= 2)

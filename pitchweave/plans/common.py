@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchweave.config import DEFAULT, StudyConfig
+from pitchweave.config import ANALYSIS_COLUMNS, DEFAULT, StudyConfig
 from pitchweave.operators.cohort import extended_cohort
 from pitchweave.operators.joins import distinct_bound
 from pitchweave.operators.pitches import distinct_pitches
@@ -18,9 +18,15 @@ def raw_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pitch_log")
 
 
-def pitches(spark: SparkSession, data_dir: str, *, fail_on_conflict: bool = False) -> DataFrame:
-    """The feed with each pitch key once, partitioned by plate appearance."""
-    return distinct_pitches(raw_pitches(spark, data_dir), fail_on_conflict=fail_on_conflict)
+def pitches(
+    spark: SparkSession, data_dir: str, *, columns: Sequence[str] | None = ANALYSIS_COLUMNS, fail_on_conflict: bool = False
+) -> DataFrame:
+    """The feed with each pitch key once, partitioned by plate appearance.
+
+    Carries the pitch key, arrival times and ``columns`` (the analysis columns unless
+    another list, or None for every column, is given).
+    """
+    return distinct_pitches(raw_pitches(spark, data_dir), columns=columns, fail_on_conflict=fail_on_conflict)
 
 
 def cohort(
@@ -40,7 +46,7 @@ def cohort(
     """
     raw = raw_pitches(spark, data_dir)
     bound = distinct_bound(raw, ["pitcher", "game_year"])
-    clean = distinct_pitches(raw, fail_on_conflict=fail_on_conflict)
+    clean = distinct_pitches(raw, columns=ANALYSIS_COLUMNS, fail_on_conflict=fail_on_conflict)
     return extended_cohort(clean, cfg, min_pitches=min_pitches, workload_bound=bound, drop_numbers=drop_numbers)
 
 

@@ -45,7 +45,7 @@ CLEAN_PITCH_COLUMNS = (
 def clean_pitches(raw: DataFrame) -> DataFrame:
     """Valid rows of the raw feed, one per pitch key, with ``first_ingested_at``."""
     valid, _ = split_valid(raw)
-    return distinct_pitches(valid).select(*CLEAN_PITCH_COLUMNS)
+    return distinct_pitches(valid, columns=CLEAN_PITCH_COLUMNS).select(*CLEAN_PITCH_COLUMNS)
 
 
 def load_pitch_log(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARK = "_COMMITTED_ATTEMPT"
@@ -70,13 +70,18 @@ def committed_paths(spark: SparkSession, table_dir: str) -> list[str]:
 def read_current(
     spark: SparkSession, table_dir: str, key: Sequence[str], schema: str, deleted_col: str | None = None
 ) -> DataFrame:
-    """Rows of the latest committed batch for every key, without deleted keys."""
+    """Rows of the latest committed batch for every key, without deleted keys.
+
+    An aggregate, combined map-side, picks each key's newest row, so a key rewritten
+    by many batches never sends all its versions to one task.
+    """
     paths = committed_paths(spark, table_dir)
     if not paths:
         return spark.createDataFrame([], schema)
     rows = spark.read.parquet(*paths)
-    w = Window.partitionBy(*key)
-    latest = rows.withColumn("_last", F.max("_batch").over(w)).where(F.col("_batch") == F.col("_last"))
+    values = [c for c in rows.columns if c not in key and c != "_batch"]
+    newest = rows.groupBy(*key).agg(F.max(F.struct("_batch", *values)).alias("_n"))
+    latest = newest.select(*[F.col(c) if c in key else F.col(f"_n.{c}").alias(c) for c in rows.columns if c != "_batch"])
     if deleted_col:
         latest = latest.where(~F.col(deleted_col))
-    return latest.drop("_batch", "_last")
+    return latest

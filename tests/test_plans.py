@@ -1,4 +1,4 @@
-"""Physical plans: no Python outside the model jobs, pruned scans, one shuffle for sequences."""
+"""Physical plans: no Python outside the model jobs, pruned scans, PA-keyed shuffles, map-side copy collapse."""
 
 from __future__ import annotations
 
@@ -57,8 +57,18 @@ def test_sequences_need_no_shuffle_beyond_the_pa_partitioning(spark, sf001):
     plan = _plan(common.merged(spark, sf001))
     exchanges = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
     assert exchanges
-    # The feed is hash-partitioned by the PA key; the only other exchange is the small
+    # Pitch versions are hashed on keys led by the PA key, then the feed is
+    # hash-partitioned by the PA key; the only other exchange is the small
     # pitcher-season count feeding the broadcast.
     keys = [tuple(k.strip().split("#")[0] for k in e.split(",")[:-1]) for e in exchanges]
     assert all(k[:2] == ("game_pk", "at_bat_number") or set(k) <= {"pitcher", "game_year"} for k in keys), keys
     assert "BroadcastHashJoin" in plan
+
+
+def test_copies_collapse_before_the_first_shuffle(spark, sf001):
+    """The copy collapse is a partial aggregate under the first exchange, not a window."""
+    plan = _plan(common.pitches(spark, sf001)).split("\n\n")[0]
+    lines = [ln for ln in plan.splitlines() if ln.strip()]
+    first_exchange = max(i for i, ln in enumerate(lines) if "Exchange" in ln)
+    below = "\n".join(lines[first_exchange:])
+    assert "HashAggregate" in below and "Window" not in below
