@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchweave.config import DEFAULT, PA_KEY, PITCH_KEY, STUDY_PA_KEY, StudyConfig
+from pitchweave.config import ANALYSIS_COLUMNS, DEFAULT, PA_KEY, PITCH_KEY, STUDY_PA_KEY, StudyConfig
 from pitchweave.functions.columns import extending_flag, in_any_range, is_out, safe_ratio
 from pitchweave.operators import cohort as cohort_ops
 from pitchweave.operators.joins import join_small
@@ -402,3 +402,52 @@ def first_two_strike_foul_profile(spark: SparkSession, data_dir: str, cfg: Study
     return fouled.groupBy("balls", "pitch_type").agg(
         F.count(F.lit(1)).alias("pas"), F.count_if("_ext").alias("extended"), F.avg("_out").alias("out_rate")
     )
+
+
+# Statcast zone codes 1 to 9 are the strike zone's grid; 11 to 14 lie outside it.
+STRIKE_ZONE_CODES = tuple(range(1, 10))
+
+
+def pitch_location_extension(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Where two-strike fouls are thrown, and how the PAs they occur in end.
+
+    One row per ``zone`` of the fouled pitch (NULL when the feed has none): the fouls,
+    the PAs with such a foul there, how many of those PAs the fouls extended, their
+    out rate overall and among the extended ones, and the mean plate location of the
+    fouls. The last pitch's facts reach every pitch through a window over the PA
+    partitioning, and the (PA, zone) step groups inside it; only the per-zone summary,
+    a few rows per zone, is shuffled.
+    """
+    p = common.pitches(spark, data_dir, columns=(*ANALYSIS_COLUMNS, "zone", "plate_x", "plate_z"))
+    last = F.max(F.struct("pitch_number", "balls", "strikes", "events")).over(Window.partitionBy(*PA_KEY))
+    fouls = p.withColumn("_last", last).where(extending_flag() == 1)
+    ext = (F.col("_last.pitch_number") - (F.col("_last.balls") + F.col("_last.strikes") + 1)) > 0
+    per_pa = fouls.groupBy(*PA_KEY, "zone").agg(
+        F.count(F.lit(1)).alias("_fouls"),
+        F.max(ext).alias("_ext"),
+        F.max(is_out(F.col("_last.events"), cfg.out_events)).alias("_out"),
+        F.sum("plate_x").alias("_sx"),
+        F.count("plate_x").alias("_nx"),
+        F.sum("plate_z").alias("_sz"),
+        F.count("plate_z").alias("_nz"),
+    )
+    by_zone = per_pa.groupBy("zone").agg(
+        F.sum("_fouls").alias("fouls"),
+        F.count(F.lit(1)).alias("pas"),
+        F.count_if("_ext").alias("extended_pas"),
+        F.avg("_out").alias("out_rate"),
+        F.avg(F.when(F.col("_ext"), F.col("_out"))).alias("extended_out_rate"),
+        safe_ratio(F.sum("_sx"), F.sum("_nx")).alias("mean_plate_x"),
+        safe_ratio(F.sum("_sz"), F.sum("_nz")).alias("mean_plate_z"),
+    )
+    return by_zone.select(
+        "zone",
+        F.coalesce(F.col("zone").isin(list(STRIKE_ZONE_CODES)), F.lit(False)).alias("in_strike_zone"),
+        F.col("fouls").cast("long").alias("fouls"),
+        "pas",
+        "extended_pas",
+        "out_rate",
+        "extended_out_rate",
+        "mean_plate_x",
+        "mean_plate_z",
+    )

@@ -275,3 +275,26 @@ SELECT fb AS balls, nullif(ft, '\\u0000') AS pitch_type, count(*) AS pas, count(
   avg(outc) AS out_rate
 FROM pa WHERE nf > 0 GROUP BY ALL
 """
+
+PITCH_LOCATION_EXTENSION_SQL = f"""
+WITH {DISTINCT_PITCHES_CTE},
+l AS (
+  SELECT *,
+    max_by(pitch_number - (balls + strikes + 1), pitch_number) OVER (PARTITION BY game_pk, at_bat_number) > 0 AS ext,
+    CASE WHEN max_by(coalesce(events, ''), pitch_number) OVER (PARTITION BY game_pk, at_bat_number) IN ({_OUTS})
+      THEN 1 ELSE 0 END AS outc
+  FROM p
+),
+f AS (SELECT * FROM l WHERE description = 'foul' AND strikes = 2),
+pz AS (
+  SELECT game_pk, at_bat_number, zone, count(*) AS nf, bool_or(ext) AS ext, max(outc) AS outc,
+    sum(plate_x) AS sx, count(plate_x) AS nx, sum(plate_z) AS sz, count(plate_z) AS nz
+  FROM f GROUP BY game_pk, at_bat_number, zone
+)
+SELECT zone, coalesce(zone BETWEEN 1 AND 9, false) AS in_strike_zone, sum(nf)::BIGINT AS fouls, count(*) AS pas,
+  count(*) FILTER (WHERE ext) AS extended_pas, avg(outc) AS out_rate,
+  avg(outc) FILTER (WHERE ext) AS extended_out_rate,
+  CASE WHEN sum(nx) > 0 THEN sum(sx) / sum(nx) END AS mean_plate_x,
+  CASE WHEN sum(nz) > 0 THEN sum(sz) / sum(nz) END AS mean_plate_z
+FROM pz GROUP BY zone
+"""
