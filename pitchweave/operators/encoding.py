@@ -53,13 +53,18 @@ class Vocabulary:
 
 
 def fit_vocabulary(merged: DataFrame) -> Vocabulary:
-    """Fit the vocabulary and T on merged sequences (an aggregate; only its result moves)."""
+    """Fit the vocabulary and T on merged sequences (aggregates; only their results move).
+
+    The distinct tokens are counted before any of them reach the driver, so a feed with
+    an unbounded set of pitch types fails on the bound instead of collecting them all.
+    """
     toks = merged.select(F.explode("tokens").alias("token")).distinct()
-    summary = toks.agg(F.collect_list("token").alias("observed"))
-    longest = merged.agg(F.max(F.size("tokens")).alias("t")).first()["t"] or 0
-    observed = summary.first()["observed"] or []
-    if len(observed) > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {len(observed)} tokens exceeds {MAX_VOCABULARY}")
+    stats = merged.agg(F.max(F.size("tokens")).alias("t")).first()
+    longest = stats["t"] or 0
+    n_tokens = toks.count()
+    if n_tokens > MAX_VOCABULARY:
+        raise ValueError(f"vocabulary of {n_tokens} tokens exceeds {MAX_VOCABULARY}")
+    observed = [r["token"] for r in toks.collect()]
     types = {t.rsplit("_", 1)[0] for t in observed}
     tokens = sorted({f"{t}_{flag}" for t in types for flag in (0, 1)}, key=lambda s: s.encode("utf-8"))
     return Vocabulary(tuple(tokens), int(longest), frozenset(observed))
