@@ -69,6 +69,8 @@ ANALYSIS_COLUMNS: tuple[str, ...] = (
     "p_throws",
     "stand",
 )
+# The subset the study's cohort and sequences read.
+COHORT_COLUMNS: tuple[str, ...] = tuple(c for c in ANALYSIS_COLUMNS if c not in ("p_throws", "stand"))
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchweave.config import ANALYSIS_COLUMNS, DEFAULT, StudyConfig
+from pitchweave.config import ANALYSIS_COLUMNS, COHORT_COLUMNS, DEFAULT, StudyConfig
 from pitchweave.operators.cohort import extended_cohort
 from pitchweave.operators.joins import distinct_bound
 from pitchweave.operators.pitches import distinct_pitches
@@ -46,7 +46,7 @@ def cohort(
     """
     raw = raw_pitches(spark, data_dir)
     bound = distinct_bound(raw, ["pitcher", "game_year"])
-    clean = distinct_pitches(raw, columns=ANALYSIS_COLUMNS, fail_on_conflict=fail_on_conflict)
+    clean = distinct_pitches(raw, columns=COHORT_COLUMNS, fail_on_conflict=fail_on_conflict)
     return extended_cohort(clean, cfg, min_pitches=min_pitches, workload_bound=bound, drop_numbers=drop_numbers)
 
 
