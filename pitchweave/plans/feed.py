@@ -451,3 +451,34 @@ def pitch_location_extension(spark: SparkSession, data_dir: str, cfg: StudyConfi
         "mean_plate_x",
         "mean_plate_z",
     )
+
+
+def foul_battle_pitch_speed(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Whether pitch speed falls as a two-strike foul battle goes on, per pitcher and season.
+
+    A foul battle is a PA with at least one two-strike foul; its battle pitches are the
+    pitches thrown with two strikes, numbered 1, 2, ... in pitch order
+    (``battle_pitch``). Per pitcher, season and battle pitch: the battles that reached
+    it (``pas``), how many of those pitches were fouled, the mean ``release_speed`` and
+    the mean change from the battle's first pitch (NULL speeds left out). Numbering and
+    the first speed are windows within one PA over the PA partitioning; the summary is
+    an aggregate combined map-side, so a pitcher with a large share of the feed is
+    never gathered whole.
+    """
+    p = common.pitches(spark, data_dir, columns=(*ANALYSIS_COLUMNS, "release_speed"))
+    two = p.where(F.col("strikes") == 2)
+    pa = Window.partitionBy(*PA_KEY)
+    ordered = pa.orderBy("pitch_number")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    battle = (
+        two.withColumn("battle_pitch", F.row_number().over(ordered).cast("int"))
+        .withColumn("_first_speed", F.first("release_speed").over(whole))
+        .withColumn("_fouls", F.sum(extending_flag()).over(pa))
+        .where(F.col("_fouls") > 0)
+    )
+    return battle.groupBy("pitcher", "game_year", "battle_pitch").agg(
+        F.count(F.lit(1)).alias("pas"),
+        F.sum(extending_flag()).cast("long").alias("fouls"),
+        F.avg("release_speed").alias("mean_release_speed"),
+        F.avg(F.col("release_speed") - F.col("_first_speed")).alias("mean_speed_change"),
+    )

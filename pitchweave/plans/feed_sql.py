@@ -298,3 +298,19 @@ SELECT zone, coalesce(zone BETWEEN 1 AND 9, false) AS in_strike_zone, sum(nf)::B
   CASE WHEN sum(nz) > 0 THEN sum(sz) / sum(nz) END AS mean_plate_z
 FROM pz GROUP BY zone
 """
+
+FOUL_BATTLE_PITCH_SPEED_SQL = f"""
+WITH {DISTINCT_PITCHES_CTE},
+t AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY game_pk, at_bat_number ORDER BY pitch_number) AS battle_pitch,
+    first_value(release_speed) OVER (PARTITION BY game_pk, at_bat_number ORDER BY pitch_number
+      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_speed,
+    count(*) FILTER (WHERE description = 'foul') OVER (PARTITION BY game_pk, at_bat_number) AS nf
+  FROM p WHERE strikes = 2
+)
+SELECT pitcher, game_year, battle_pitch::INTEGER AS battle_pitch, count(*) AS pas,
+  count(*) FILTER (WHERE description = 'foul') AS fouls,
+  avg(release_speed) AS mean_release_speed, avg(release_speed - first_speed) AS mean_speed_change
+FROM t WHERE nf > 0 GROUP BY ALL
+"""
