@@ -482,3 +482,31 @@ def foul_battle_pitch_speed(spark: SparkSession, data_dir: str, cfg: StudyConfig
         F.avg("release_speed").alias("mean_release_speed"),
         F.avg(F.col("release_speed") - F.col("_first_speed")).alias("mean_speed_change"),
     )
+
+
+# Statcast event codes grouped for the batter's side of a PA's ending.
+HIT_EVENTS: tuple[str, ...] = ("single", "double", "triple", "home_run")
+WALK_EVENTS: tuple[str, ...] = ("walk", "intent_walk")
+STRIKEOUT_EVENTS: tuple[str, ...] = ("strikeout", "strikeout_double_play")
+
+
+def batter_foul_battle_outcomes(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """How each batter's PAs end after each number of two-strike fouls.
+
+    One row per batter and ``two_strike_fouls`` (the PA's fouls with two strikes, 0
+    included, never capped): PAs, hits, walks, strikeouts, other outs (the study's out
+    events that are not strikeouts) and the out rate, so a team can see which batters
+    win long foul battles. Read from the last pitch of each PA; the batter summary is an
+    aggregate combined map-side.
+    """
+    facts = cohort_ops.pa_facts(common.pitches(spark, data_dir), cfg.out_events)
+    ev = F.col("last_event")
+    other_outs = [e for e in cfg.out_events if e not in STRIKEOUT_EVENTS]
+    return facts.groupBy("batter", F.col("flagged_fouls").cast("int").alias("two_strike_fouls")).agg(
+        F.count(F.lit(1)).alias("pas"),
+        F.count_if(ev.isin(list(HIT_EVENTS))).alias("hits"),
+        F.count_if(ev.isin(list(WALK_EVENTS))).alias("walks"),
+        F.count_if(ev.isin(list(STRIKEOUT_EVENTS))).alias("strikeouts"),
+        F.count_if(ev.isin(other_outs)).alias("other_outs"),
+        F.avg("outcome").alias("out_rate"),
+    )

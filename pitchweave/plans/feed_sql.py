@@ -314,3 +314,15 @@ SELECT pitcher, game_year, battle_pitch::INTEGER AS battle_pitch, count(*) AS pa
   avg(release_speed) AS mean_release_speed, avg(release_speed - first_speed) AS mean_speed_change
 FROM t WHERE nf > 0 GROUP BY ALL
 """
+
+BATTER_FOUL_BATTLE_OUTCOMES_SQL = f"""
+WITH {PA_FACTS_CTE}
+SELECT batter, flagged_fouls::INTEGER AS two_strike_fouls, count(*) AS pas,
+  count(*) FILTER (WHERE last_event IN ('single', 'double', 'triple', 'home_run')) AS hits,
+  count(*) FILTER (WHERE last_event IN ('walk', 'intent_walk')) AS walks,
+  count(*) FILTER (WHERE last_event IN ('strikeout', 'strikeout_double_play')) AS strikeouts,
+  count(*) FILTER (WHERE last_event IN ({_OUTS}) AND last_event NOT IN ('strikeout', 'strikeout_double_play'))
+    AS other_outs,
+  avg(outcome) AS out_rate
+FROM paf GROUP BY ALL
+"""
