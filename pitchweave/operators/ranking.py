@@ -9,6 +9,7 @@ table has one row per (group, bucket), so it is small and is broadcast.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,6 +44,22 @@ def numbered(
     )
 
 
+# Rows one task should number at most; buckets are made finer until a bucket holds about this many.
+TARGET_BUCKET_ROWS = 1_000_000
+MIN_BUCKET_BITS = 10
+MAX_BUCKET_BITS = 18
+
+
+def bucket_bits(rows: int | None) -> int:
+    """Hash bits giving buckets of about ``TARGET_BUCKET_ROWS`` rows for ``rows`` rows.
+
+    Between 10 and 18 bits, so the bucket table stays small enough to broadcast.
+    """
+    if not rows or rows <= TARGET_BUCKET_ROWS << MIN_BUCKET_BITS:
+        return MIN_BUCKET_BITS
+    return min(MAX_BUCKET_BITS, math.ceil(math.log2(rows / TARGET_BUCKET_ROWS)))
+
+
 def hash_numbered(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -50,14 +67,17 @@ def hash_numbered(
     tie_col: str,
     *,
     out: str = "row_id",
-    bits: int = 10,
+    rows: int | None = None,
 ) -> DataFrame:
     """Number rows in ascending (``hash_col``, ``tie_col``) order within each group.
 
-    ``hash_col`` is a uniform 60-bit hash, so its top ``bits`` bits split every group
-    into about 2**bits buckets of equal size, whatever the group's size. The bucket
-    table is bounded by the number of groups times 2**bits.
+    ``hash_col`` is a uniform 60-bit hash, so its top bits split every group into
+    buckets of equal size, whatever the group's size. ``rows``, a known row count,
+    picks the number of bits (``bucket_bits``); the numbers do not depend on it, since
+    a bucket is a range of the hash order. The bucket table is bounded by the number of
+    groups times 2**bits.
     """
+    bits = bucket_bits(rows)
     with_bucket = df.withColumn("_bucket", F.shiftright(F.col(hash_col), 60 - bits))
     return numbered(
         with_bucket,

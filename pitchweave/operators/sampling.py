@@ -66,10 +66,20 @@ def oversample(df: DataFrame, seed: int, *, key: str = "pa_id", label: str = "ou
     spark = df.sparkSession
     cols = df.columns
     majority = hash_numbered(
-        df.where(F.col(label) == major).withColumn("_h", seeded_hash(seed, f"{salt}-major", key)), [], "_h", key, out="draw_id"
+        df.where(F.col(label) == major).withColumn("_h", seeded_hash(seed, f"{salt}-major", key)),
+        [],
+        "_h",
+        key,
+        out="draw_id",
+        rows=n_major,
     ).select("draw_id", *cols)
     minority = hash_numbered(
-        df.where(F.col(label) == 1 - major).withColumn("_h", seeded_hash(seed, f"{salt}-minor", key)), [], "_h", key, out="_row"
+        df.where(F.col(label) == 1 - major).withColumn("_h", seeded_hash(seed, f"{salt}-minor", key)),
+        [],
+        "_h",
+        key,
+        out="_row",
+        rows=n_minor,
     ).select("_row", *cols)
     draws = spark.range(1, n_major + 1).select(
         (F.col("id") + F.lit(n_major)).alias("draw_id"),
@@ -87,15 +97,25 @@ def undersample(df: DataFrame, seed: int, *, key: str = "pa_id", label: str = "o
     major = majority_class(sizes)
     n_minor = sizes[1 - major]
     majority = hash_numbered(
-        df.where(F.col(label) == major).withColumn("_h", seeded_hash(seed, salt, key)), [], "_h", key, out="_row"
+        df.where(F.col(label) == major).withColumn("_h", seeded_hash(seed, salt, key)),
+        [],
+        "_h",
+        key,
+        out="_row",
+        rows=sizes[major],
     )
     kept = majority.where(F.col("_row") <= n_minor).select(*df.columns)
     return df.where(F.col(label) == 1 - major).unionByName(kept)
 
 
-def shuffle_ids(df: DataFrame, seed: int, *, key: str, salt: str = "shuffle", out: str = "sample_id") -> DataFrame:
-    """Give each row a distinct id 1..N in a seeded uniformly random order."""
-    return hash_numbered(df.withColumn("_h", seeded_hash(seed, salt, key)), [], "_h", key, out=out).drop("_h")
+def shuffle_ids(
+    df: DataFrame, seed: int, *, key: str, salt: str = "shuffle", out: str = "sample_id", rows: int | None = None
+) -> DataFrame:
+    """Give each row a distinct id 1..N in a seeded uniformly random order.
+
+    ``rows``, when the caller knows the row count, sizes the numbering buckets.
+    """
+    return hash_numbered(df.withColumn("_h", seeded_hash(seed, salt, key)), [], "_h", key, out=out, rows=rows).drop("_h")
 
 
 def split_rows(
@@ -104,7 +124,7 @@ def split_rows(
     """Mark exactly round(fraction * N) rows (halves to even) ``train``, chosen uniformly; the rest ``test``."""
     n = df.count()
     n_train = round_half_even(Decimal(n) * Decimal(str(fraction)))
-    numbered = hash_numbered(df.withColumn("_h", seeded_hash(seed, salt, key)), [], "_h", key, out="_row")
+    numbered = hash_numbered(df.withColumn("_h", seeded_hash(seed, salt, key)), [], "_h", key, out="_row", rows=n)
     return numbered.withColumn(out, F.when(F.col("_row") <= n_train, F.lit("train")).otherwise(F.lit("test"))).drop(
         "_row", "_h"
     )

@@ -36,7 +36,8 @@ def undersample_majority(spark: SparkSession, data_dir: str, cfg: StudyConfig =
 def shuffled_samples(encoded: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Balanced samples of ``encoded`` numbered 1..N in seeded random order, all columns kept."""
     over = smp.oversample(encoded, cfg.seed)
-    return smp.shuffle_ids(over, cfg.seed, key="draw_id").drop("draw_id")
+    rows = 2 * max(smp.class_sizes(encoded).values())
+    return smp.shuffle_ids(over, cfg.seed, key="draw_id", rows=rows).drop("draw_id")
 
 
 def shuffle_sample_ids(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -79,7 +80,9 @@ def split_then_balance_encoded(encoded: DataFrame, cfg: StudyConfig = DEFAULT) -
     )
     held = test.select(F.concat(F.lit("test:"), F.col("pa_id")).alias("_key"), *cols, F.lit("test").alias("split"))
     both = balanced.unionByName(held)
-    return smp.shuffle_ids(both, cfg.seed, key="_key", salt="shuffle-split").drop("_key")
+    # Oversampling the training side at most doubles it, so twice the input bounds the rows.
+    rows = 2 * encoded.count()
+    return smp.shuffle_ids(both, cfg.seed, key="_key", salt="shuffle-split", rows=rows).drop("_key")
 
 
 def split_then_balance_frame(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:

@@ -62,3 +62,22 @@ def test_empty_class_fails(spark):
     only_ones = spark.createDataFrame([("a", 1), ("b", 1)], "pa_id string, outcome int")
     with pytest.raises(ValueError):
         smp.class_balance(only_ones)
+
+
+def test_bucket_bits_grow_with_rows_and_stay_bounded():
+    from pitchweave.operators.ranking import MAX_BUCKET_BITS, MIN_BUCKET_BITS, bucket_bits
+
+    assert bucket_bits(None) == MIN_BUCKET_BITS
+    assert bucket_bits(1_000) == MIN_BUCKET_BITS
+    assert MIN_BUCKET_BITS < bucket_bits(10**10) <= MAX_BUCKET_BITS
+    assert bucket_bits(10**15) == MAX_BUCKET_BITS
+
+
+def test_numbering_does_not_depend_on_bucket_count(spark):
+    from pitchweave.functions.columns import seeded_hash
+    from pitchweave.operators.ranking import hash_numbered
+
+    df = spark.range(5000).selectExpr("cast(id as string) AS k").withColumn("_h", seeded_hash(7, "t", "k"))
+    coarse = {r.k: r.row_id for r in hash_numbered(df, [], "_h", "k").collect()}
+    fine = {r.k: r.row_id for r in hash_numbered(df, [], "_h", "k", rows=10**12).collect()}
+    assert coarse == fine and sorted(coarse.values()) == list(range(1, 5001))
