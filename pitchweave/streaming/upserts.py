@@ -5,6 +5,10 @@ marker naming the attempt. A batch replayed after a restart finds its marker and
 nothing, so no row is applied twice; an attempt that died before its marker is never
 read. Readers take, per key, the row of the highest committed batch and drop rows
 flagged as deleted. Nothing is ever removed, so a crash cannot lose committed data.
+
+``compact`` keeps reads from growing with the log: it writes the current rows as a
+committed base snapshot stamped with the last batch it covers, and readers then take
+the newest base plus only the batches after it.
 """
 
 from __future__ import annotations
@@ -47,14 +51,15 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     out.close()
 
 
-def committed_paths(spark: SparkSession, table_dir: str) -> list[str]:
+def _committed(spark: SparkSession, table_dir: str, prefix: str) -> list[tuple[int, str]]:
+    """(id, attempt path) of every committed ``<prefix><id>`` folder, in id order."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
-    paths = []
+    found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("batch=")):
+        if not (status.isDirectory() and name.startswith(prefix)):
             continue
         mfs, mark = _fs(spark, f"{table_dir}/{name}/{MARK}")
         if not mfs.exists(mark):
@@ -63,8 +68,42 @@ def committed_paths(spark: SparkSession, table_dir: str) -> list[str]:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(spark.sparkContext._jvm.java.io.InputStreamReader(stream))
         attempt = reader.readLine()
         reader.close()
-        paths.append(f"{table_dir}/{name}/{attempt}")
-    return sorted(paths)
+        found.append((int(name[len(prefix) :]), f"{table_dir}/{name}/{attempt}"))
+    return sorted(found)
+
+
+def committed_paths(spark: SparkSession, table_dir: str) -> list[str]:
+    """The newest committed base, if any, and every committed batch after it."""
+    bases = _committed(spark, table_dir, "base=")
+    upto = bases[-1][0] if bases else -1
+    batches = [path for bid, path in _committed(spark, table_dir, "batch=") if bid > upto]
+    return ([bases[-1][1]] if bases else []) + batches
+
+
+def compact(
+    spark: SparkSession, table_dir: str, key: Sequence[str], schema: str, deleted_col: str | None = None
+) -> int | None:
+    """Write the current rows as a base covering every committed batch; returns its batch id.
+
+    Deleted keys are left out of the base. A base for the same last batch is written once,
+    so running compaction again, or after a crash before its marker, is safe; batches
+    committed later are read on top of it.
+    """
+    batches = _committed(spark, table_dir, "batch=")
+    if not batches:
+        return None
+    last = batches[-1][0]
+    if any(bid == last for bid, _ in _committed(spark, table_dir, "base=")):
+        return last
+    current = read_current(spark, table_dir, key, schema, deleted_col)
+    attempt = f"attempt-{uuid.uuid4().hex}"
+    base = f"{table_dir}/base={last:012d}"
+    current.withColumn("_batch", F.lit(last).cast("long")).write.mode("errorifexists").parquet(f"{base}/{attempt}")
+    fs, p = _fs(spark, f"{base}/{MARK}")
+    out = fs.create(p, False)
+    out.write(bytearray(attempt.encode("utf-8")))
+    out.close()
+    return last
 
 
 def read_current(

@@ -20,7 +20,7 @@ from pitchweave.plans.feed import clean_pitches
 from pitchweave.operators.revisions import apply_revisions
 from pitchweave.sources.schemas import PITCH_LOG, PITCH_REVISIONS
 from pitchweave.streaming import jobs
-from pitchweave.streaming.upserts import read_current, write_batch
+from pitchweave.streaming.upserts import committed_paths, compact, read_current, write_batch
 
 
 def _write_parts(spark, folder, rows, parts, prefix="part"):
@@ -63,6 +63,25 @@ def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
     assert [(r.k, r.v) for r in got] == [(1, "a"), (2, "b")]
 
 
+def test_compaction_keeps_the_current_rows_and_shortens_reads(spark, tmp_path):
+    table, schema = str(tmp_path), "k int, v string, gone boolean"
+
+    def current():
+        return sorted((r.k, r.v) for r in read_current(spark, table, ["k"], schema, deleted_col="gone").collect())
+
+    write_batch(spark.createDataFrame([(1, "a", False), (2, "b", False), (3, "c", False)], schema), table, 0)
+    write_batch(spark.createDataFrame([(2, "b2", False), (3, None, True)], schema), table, 1)
+    before = current()
+    assert compact(spark, table, ["k"], schema, deleted_col="gone") == 1
+    assert compact(spark, table, ["k"], schema, deleted_col="gone") == 1
+    assert len(committed_paths(spark, table)) == 1
+    assert current() == before == [(1, "a"), (2, "b2")]
+    # Later batches apply on top of the base: an update, a revived key and a delete.
+    write_batch(spark.createDataFrame([(1, "a2", False), (3, "c2", False), (2, None, True)], schema), table, 2)
+    assert len(committed_paths(spark, table)) == 2
+    assert current() == [(1, "a2"), (3, "c2")]
+
+
 def test_sequences_stream_matches_batch_job(spark, tmp_path, feed_rows):
     src = str(tmp_path / "src")
     _write_parts(spark, src, feed_rows, 4)
