@@ -129,3 +129,33 @@ def transitions(merged: DataFrame) -> DataFrame:
     counts = pairs.groupBy("outcome", "token", "next_token").agg(F.count(F.lit(1)).alias("count"))
     w = Window.partitionBy("outcome", "token")
     return counts.withColumn("share", F.col("count") / F.sum("count").over(w))
+
+
+def ngram_outcomes(merged: DataFrame, n: int = 3) -> DataFrame:
+    """Every run of ``n`` consecutive tokens and how the PAs holding it end.
+
+    ``pattern`` joins the tokens with spaces; ``pas`` counts PAs holding it at least
+    once, ``occurrences`` every place it occurs, ``outs`` and ``out_rate`` the PAs among
+    them that end in an out. Sequences shorter than ``n`` hold no pattern. The per-PA
+    step groups inside the PA partitioning; the per-pattern step is an aggregate
+    combined map-side, so a very common pattern is never gathered row by row.
+    """
+    starts = F.when(F.size("tokens") >= n, F.sequence(F.lit(1), F.size("tokens") - n + 1)).otherwise(
+        F.array().cast("array<int>")
+    )
+    grams = merged.select(
+        "game_pk",
+        "at_bat_number",
+        "pa_id",
+        "outcome",
+        F.explode(F.transform(starts, lambda i: F.array_join(F.slice("tokens", i, n), " "))).alias("pattern"),
+    )
+    per_pa = grams.groupBy("game_pk", "at_bat_number", "pa_id", "pattern").agg(
+        F.count(F.lit(1)).alias("_k"), F.max("outcome").alias("_out")
+    )
+    return per_pa.groupBy("pattern").agg(
+        F.count(F.lit(1)).alias("pas"),
+        F.sum("_k").cast("long").alias("occurrences"),
+        F.sum("_out").cast("long").alias("outs"),
+        F.avg("_out").alias("out_rate"),
+    )

@@ -18,6 +18,7 @@ from pitchweave.operators.sequences import (
     early_extending,
     explode_positions,
     has_blocked,
+    ngram_outcomes,
     transitions,
 )
 from pitchweave.plans import common
@@ -138,6 +139,11 @@ def token_transitions(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEF
     return transitions(common.merged(spark, data_dir, cfg))
 
 
+def pitch_trigram_outcomes(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Three-pitch patterns of extended PAs: PAs holding each, occurrences and out rate."""
+    return ngram_outcomes(common.merged(spark, data_dir, cfg), 3)
+
+
 def drop_early_extending_tokens(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Merged sequences removed because an extending token sits at position 1 or 2."""
     m = common.merged(spark, data_dir, cfg)

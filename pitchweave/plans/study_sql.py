@@ -173,3 +173,16 @@ sc AS (SELECT pitcher, array_to_string(tokens, ' ') AS sequence, count(*) AS cou
 rk AS (SELECT *, (row_number() OVER (PARTITION BY pitcher ORDER BY count DESC, sequence ASC))::INTEGER AS rank FROM sc)
 SELECT pitcher, rank, sequence, count FROM rk WHERE rank <= 5
 """
+
+PITCH_TRIGRAM_OUTCOMES_SQL = f"""
+WITH {cohort_ctes()},
+g AS (
+  SELECT a.pa_id, a.outcome, a.token || ' ' || b.token || ' ' || c.token AS pattern
+  FROM pos a
+  JOIN pos b ON a.pa_id = b.pa_id AND b.position = a.position + 1
+  JOIN pos c ON a.pa_id = c.pa_id AND c.position = a.position + 2
+),
+per AS (SELECT pa_id, pattern, max(outcome) AS outcome, count(*) AS k FROM g GROUP BY pa_id, pattern)
+SELECT pattern, count(*) AS pas, sum(k)::BIGINT AS occurrences, sum(outcome)::BIGINT AS outs, avg(outcome) AS out_rate
+FROM per GROUP BY pattern
+"""
