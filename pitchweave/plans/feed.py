@@ -177,21 +177,32 @@ def game_coverage(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT
 
 
 def game_header_mismatch(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Games whose pitches copy a date or team that disagrees with the schedule."""
+    """Games whose pitches copy a date or team that disagrees with the schedule.
+
+    Pitches are first counted per game and copied header, an aggregate combined
+    map-side, so even a game holding a large share of the feed reaches the join as a
+    few rows; the schedule is broadcast behind its exact row count.
+    """
     games = read_table(spark, data_dir, "games").select(
         "game_pk",
         F.col("game_date").alias("_g_date"),
         F.col("away_team").alias("_g_away"),
         F.col("home_team").alias("_g_home"),
     )
-    p = common.pitches(spark, data_dir).select("game_pk", "game_date", "away_team", "home_team")
-    j = p.join(games, "game_pk")
+    headers = (
+        common.pitches(spark, data_dir)
+        .groupBy("game_pk", "game_date", "away_team", "home_team")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    j = join_small(headers, games, "game_pk", bound_rows=games.count())
     differs = ~(
         F.col("game_date").eqNullSafe(F.col("_g_date"))
         & F.col("away_team").eqNullSafe(F.col("_g_away"))
         & F.col("home_team").eqNullSafe(F.col("_g_home"))
     )
-    g = j.groupBy("game_pk").agg(F.count(F.lit(1)).alias("pitches"), F.count_if(differs).alias("mismatched"))
+    g = j.groupBy("game_pk").agg(
+        F.sum("_n").cast("long").alias("pitches"), F.sum(F.when(differs, F.col("_n")).otherwise(0)).cast("long").alias("mismatched")
+    )
     return g.where(F.col("mismatched") > 0)
 
 
