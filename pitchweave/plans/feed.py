@@ -207,20 +207,28 @@ def game_header_mismatch(spark: SparkSession, data_dir: str, cfg: StudyConfig =
 
 
 def pitches_by_game_type(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Pitches, excluded pitches and extended PAs per season and scheduled game type."""
+    """Pitches, excluded pitches and extended PAs per season and scheduled game type.
+
+    Both sides are counted per game first (aggregates combined map-side), so the
+    schedule join sees one row per game and season, never one per pitch.
+    """
     p = common.pitches(spark, data_dir)
     facts = cohort_ops.pa_facts(p, cfg.out_events)
     games = read_table(spark, data_dir, "games").select("game_pk", "game_type")
     bound = games.count()
-    pitch_side = join_small(p.select("game_pk", "game_year", "game_date"), games, "game_pk", "left", bound_rows=bound)
+    per_game = p.groupBy("game_pk", "game_year").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.coalesce(in_any_range("game_date", cfg.excluded_dates), F.lit(False))).alias("_x"),
+    )
+    pitch_side = join_small(per_game, games, "game_pk", "left", bound_rows=bound)
     pitch_counts = pitch_side.groupBy("game_year", "game_type").agg(
-        F.count(F.lit(1)).alias("pitches"),
-        F.count_if(F.coalesce(in_any_range("game_date", cfg.excluded_dates), F.lit(False))).alias("excluded"),
+        F.sum("_n").cast("long").alias("pitches"), F.sum("_x").cast("long").alias("excluded")
     )
-    pa_side = join_small(
-        facts.where(F.col("extended_pa_length") > 0).select("game_pk", "game_year"), games, "game_pk", "left", bound_rows=bound
+    ext_per_game = (
+        facts.where(F.col("extended_pa_length") > 0).groupBy("game_pk", "game_year").agg(F.count(F.lit(1)).alias("_e"))
     )
-    pa_counts = pa_side.groupBy("game_year", "game_type").agg(F.count(F.lit(1)).alias("extended_pas"))
+    pa_side = join_small(ext_per_game, games, "game_pk", "left", bound_rows=bound)
+    pa_counts = pa_side.groupBy("game_year", "game_type").agg(F.sum("_e").cast("long").alias("extended_pas"))
     return pitch_counts.join(pa_counts, ["game_year", "game_type"], "left").select(
         "game_year",
         "game_type",
