@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchweave.config import PITCH_KEY
+from pitchweave.operators.joins import BROADCAST_ROW_LIMIT, join_small
 
 REVISED_FIELDS = ("pitch_type", "description", "events")
 
@@ -37,18 +38,35 @@ def revision_summary(revisions: DataFrame, fields: tuple[str, ...] = REVISED_FIE
 
 
 def apply_revisions(pitches: DataFrame, revisions: DataFrame, fields: tuple[str, ...] = REVISED_FIELDS) -> DataFrame:
-    """The pitch table with revisions applied and a ``revisions`` count per pitch."""
-    return apply_summary(pitches, revision_summary(revisions, fields), fields)
+    """The pitch table with revisions applied and a ``revisions`` count per pitch.
+
+    The log's row count bounds the summary's rows, so the summary is broadcast when that
+    bound is small and the pitch table is not shuffled again by pitch key.
+    """
+    return apply_summary(pitches, revision_summary(revisions, fields), fields, summary_bound=revisions.count())
 
 
-def apply_summary(pitches: DataFrame, summary: DataFrame, fields: tuple[str, ...] = REVISED_FIELDS) -> DataFrame:
+def apply_summary(
+    pitches: DataFrame,
+    summary: DataFrame,
+    fields: tuple[str, ...] = REVISED_FIELDS,
+    *,
+    summary_bound: int | None = None,
+) -> DataFrame:
     """Apply per-pitch revision summaries (count, deleted flag, governing revision per field).
 
     A table that was already revised is revised again from the same log to the same
-    result: its old ``revisions`` column is replaced, not added to.
+    result: its old ``revisions`` column is replaced, not added to. ``summary_bound``, a
+    proven bound on the summary's rows, lets a small summary be broadcast; a summary row
+    holds several revisions, so the row limit is a quarter of the usual one.
     """
     base = pitches.drop("revisions") if "revisions" in pitches.columns else pitches
-    joined = base.join(summary, list(PITCH_KEY), "left")
+    if summary_bound is None:
+        joined = base.join(summary, list(PITCH_KEY), "left")
+    else:
+        joined = join_small(
+            base, summary, list(PITCH_KEY), "left", bound_rows=summary_bound, limit=BROADCAST_ROW_LIMIT // 4
+        )
     out = joined.where(~F.coalesce(F.col("_deleted"), F.lit(False)))
     for f in fields:
         rev = F.col(f"_rev_{f}")
