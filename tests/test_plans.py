@@ -72,3 +72,16 @@ def test_copies_collapse_before_the_first_shuffle(spark, sf001):
     first_exchange = max(i for i, ln in enumerate(lines) if "Exchange" in ln)
     below = "\n".join(lines[first_exchange:])
     assert "HashAggregate" in below and "Window" not in below
+
+
+@pytest.mark.parametrize("job", [feed.game_header_mismatch, feed.pitches_by_game_type], ids=lambda f: f.__name__)
+def test_schedule_joins_see_per_game_counts_not_pitches(spark, sf001, job):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        job(spark, sf001).explain()
+    lines = out.getvalue().splitlines()
+    joins = [i for i, ln in enumerate(lines) if "Join" in ln and "Exchange" not in ln]
+    assert joins
+    for i in joins:
+        below = [ln for ln in lines[i + 1 :] if "HashAggregate" in ln or "Window" in ln]
+        assert below and "HashAggregate" in below[0], lines[i]
