@@ -3,11 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pitchweave.llm import jaccard
+from pitchweave.llm import jaccard, quality_rules, secrets, sharding
 from pitchweave.sources.tables import read_table
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents at least 90% alike in three-word n-grams."""
     return jaccard.similar_groups(read_table(spark, data_dir, "documents"), n=3, percent=90)
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in each document: counts of the rules' findings, their digest, and all spans."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, secrets.KINDS[:3]),
+        F.sha2(secrets.spans_text(secrets.KINDS[:3]), 256).alias("base_sha256"),
+        secrets.spans_text().alias("spans"),
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal size, equal texts together."""
+    placed = sharding.balanced_shards(read_table(spark, data_dir, "documents"), 24)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality counts and whether it passes the rules and its language's perplexity band."""
+    judged = quality_rules.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", *quality_rules.STATISTICS, "base_failed", "kept", "perplexity")

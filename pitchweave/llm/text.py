@@ -118,14 +118,16 @@ def windows(words: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about ``BATCH_BYTES`` of text, or one longer text."""
+def small_batches(
+    batches: Iterator[pa.RecordBatch], column: str = "text", most: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each holds up to ``most`` bytes of text, or one longer text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, bounds = utf8(batch.column(column))
         i = 0
         while i < batch.num_rows:
-            j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + BATCH_BYTES, "right")) - 1)
+            j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + most, "right")) - 1)
             yield batch.slice(i, j - i)
             i = j
