@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchweave.llm import jaccard, quality_rules, secrets, sharding
+from pitchweave.llm import jaccard, quality_rules, repeats, secrets, sharding
 from pitchweave.sources.tables import read_table
 
 
@@ -38,3 +38,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts and whether it passes the rules and its language's perplexity band."""
     judged = quality_rules.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return judged.select("doc_id", *quality_rules.STATISTICS, "base_failed", "kept", "perplexity")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word passages that earlier documents hold."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
