@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchweave.llm import jaccard, quality_rules, repeats, secrets, sharding
+from pitchweave.llm import jaccard, packing, quality_rules, repeats, secrets, sharding
 from pitchweave.sources.tables import read_table
 
 
@@ -44,3 +44,8 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word passages that earlier documents hold."""
     cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of token sequences of 2048 tokens, in as few sequences as possible."""
+    return packing.pack(read_table(spark, data_dir, "documents"), capacity=2048)
