@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchweave.llm import jaccard, packing, quality_rules, repeats, secrets, sharding
+from pitchweave.llm import jaccard, mixing, packing, quality_rules, repeats, secrets, sharding
 from pitchweave.sources.tables import read_table
 
 
@@ -49,3 +49,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of token sequences of 2048 tokens, in as few sequences as possible."""
     return packing.pack(read_table(spark, data_dir, "documents"), capacity=2048)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents mixed by temperature: which are used how often, and in which block."""
+    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "source", *mixing.ADDED)
