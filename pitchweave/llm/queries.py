@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchweave.llm import jaccard, mixing, packing, quality_rules, repeats, secrets, sharding
+from pitchweave.llm import jaccard, mixing, neighbours, packing, quality_rules, repeats, secrets, sharding
 from pitchweave.sources.tables import read_table
 
 
@@ -55,3 +55,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents mixed by temperature: which are used how often, and in which block."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "source", *mixing.ADDED)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one.
+
+    At a slack of 3, all true neighbours were found in tests; 6 already misses some.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").withColumnRenamed("embedding", "vector")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20, slack=3.0)
