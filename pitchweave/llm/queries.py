@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchweave.llm import jaccard, mixing, neighbours, packing, quality_rules, repeats, secrets, sharding
+from pitchweave.llm import jaccard, language_model, mixing, neighbours, packing, quality_rules, repeats, secrets, sharding
 from pitchweave.sources.tables import read_table
 
 
@@ -64,3 +64,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     vectors = read_table(spark, data_dir, "embeddings").withColumnRenamed("embedding", "vector")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20, slack=3.0)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log-probability by a model trained on about six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(read_table(spark, data_dir, "documents"), held_out)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pitchweave.sources.tables import fresh_folder
 
@@ -13,3 +13,13 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def write_bytes(spark: SparkSession, data: bytes, purpose: str) -> str:
+    """Write a file of its own under ``spark.checkpoint.dir`` and return its path."""
+    path = fresh_folder(spark, purpose)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, False)
+    out.write(bytearray(data))
+    out.close()
+    return path
