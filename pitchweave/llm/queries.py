@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchweave.llm import jaccard, language_model, mixing, neighbours, packing, quality_rules, repeats, secrets, sharding
+from pitchweave.llm import (
+    cotraining,
+    jaccard,
+    language_model,
+    mixing,
+    neighbours,
+    packing,
+    quality_rules,
+    repeats,
+    secrets,
+    sharding,
+)
 from pitchweave.sources.tables import read_table
 
 
@@ -70,3 +81,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log-probability by a model trained on about six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_texts(read_table(spark, data_dir, "documents"), held_out)
+
+
+def classified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality scores, and whether it is good enough to keep."""
+    return cotraining.classify(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
