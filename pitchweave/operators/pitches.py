@@ -57,6 +57,11 @@ def split_valid(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(F.col("rule").isNull()).drop("rule"), tagged.where(F.col("rule").isNotNull())
 
 
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row's values; NULL, empty text and shifted values all differ."""
+    return F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+
+
 def by_plate_appearance(df: DataFrame) -> DataFrame:
     """Hash-partition by ``(game_pk, at_bat_number)``.
 
@@ -78,12 +83,15 @@ def distinct_pitches(
     arrival (a NULL ``ingested_at`` arrives last), and ``first_ingested_at`` is its time.
 
     Copies that differ in anything but ``ingested_at`` are conflicts. With
-    ``fail_on_conflict`` every raw column is compared, and the job fails when a key
-    has two distinct versions; otherwise the earliest version wins.
+    ``fail_on_conflict`` every raw column is compared, those not carried by a digest,
+    and the job fails when a key has two distinct versions; otherwise the earliest
+    version wins.
     """
     payload = [c for c in raw.columns if c not in PITCH_KEY and c != "ingested_at"]
     keep = payload if columns is None else [c for c in columns if c in payload]
-    compared = payload if fail_on_conflict else keep
+    compared: list = list(keep)
+    if fail_on_conflict and len(keep) < len(payload):
+        compared.append(row_digest([c for c in payload if c not in keep]).alias("_others"))
     versions = by_plate_appearance(raw.groupBy(*PITCH_KEY, *compared).agg(F.min("ingested_at").alias("ingested_at")))
     key = Window.partitionBy(*PITCH_KEY)
     ranked = versions.withColumn("_version", F.row_number().over(key.orderBy(F.col("ingested_at").asc_nulls_last())))

@@ -17,11 +17,11 @@ from pitchweave.config import ANALYSIS_COLUMNS, DEFAULT, PA_KEY, PITCH_KEY, STUD
 from pitchweave.functions.columns import extending_flag, in_any_range, is_out, safe_ratio
 from pitchweave.operators import cohort as cohort_ops
 from pitchweave.operators.joins import join_small
-from pitchweave.operators.pitches import distinct_pitches, first_failed_rule, split_valid
+from pitchweave.operators.pitches import distinct_pitches, first_failed_rule, row_digest, split_valid
 from pitchweave.operators.reports import count_and_rate
 from pitchweave.operators.revisions import apply_revisions, revision_conflicts as conflicts_of
 from pitchweave.plans import common
-from pitchweave.sources.tables import read_table, write_version
+from pitchweave.sources.tables import latest_version, read_table, table_of, write_version
 
 CLEAN_PITCH_COLUMNS = (
     "game_pk",
@@ -54,10 +54,22 @@ def load_pitch_log(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAUL
     raw = common.raw_pitches(spark, data_dir)
     _, rejected = split_valid(raw)
     write_version(rejected.select(*PITCH_KEY, "ingested_at", "rule"), "pitch_quarantine")
-    path = write_version(clean_pitches(raw), "pitches", partition_by=("game_year",))
+    path = write_version(clean_pitches(raw), table_of("pitches", data_dir), partition_by=("game_year",))
     return spark.read.parquet(path).select(*CLEAN_PITCH_COLUMNS)
 
 
+def loaded_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean pitch table that ``load_pitch_log`` wrote for this feed; written first if there is none."""
+    path = latest_version(spark, table_of("pitches", data_dir))
+    return spark.read.parquet(path).select(*CLEAN_PITCH_COLUMNS) if path else load_pitch_log(spark, data_dir)
+
+
+def write_revised(revised: DataFrame, data_dir: str) -> DataFrame:
+    """Commit ``revised`` as the next version of the revised pitch table; a reload of the feed leaves it alone."""
+    path = write_version(revised, table_of("revised_pitches", data_dir), partition_by=("game_year",))
+    return revised.sparkSession.read.parquet(path).select(*PITCH_KEY, "pitch_type", "description", "events", "revisions")
+
+
 def quarantine_pitch_rows(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Raw rows that fail validation, each with the first rule it fails; written to a quarantine table."""
     raw = common.raw_pitches(spark, data_dir)
@@ -67,13 +79,12 @@ def quarantine_pitch_rows(spark: SparkSession, data_dir: str, cfg: StudyConfig =
 
 
 def apply_pitch_revisions(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Merge the correction log into the clean pitch table, written as its next version."""
-    clean = clean_pitches(common.raw_pitches(spark, data_dir))
-    revised = apply_revisions(clean, read_table(spark, data_dir, "pitch_revisions"))
-    path = write_version(revised, "pitches", partition_by=("game_year",))
-    return spark.read.parquet(path).select(
-        *PITCH_KEY, "pitch_type", "description", "events", "revisions"
-    )
+    """Merge the correction log into the clean pitch table and write the revised pitch table.
+
+    The clean table stays as it was loaded, so applying the same log again changes nothing.
+    """
+    revised = apply_revisions(loaded_pitches(spark, data_dir), read_table(spark, data_dir, "pitch_revisions"))
+    return write_revised(revised, data_dir)
 
 
 def revision_conflicts(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -119,27 +130,28 @@ def load_players(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT)
 def duplicate_pitch_audit(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Pitch keys delivered more than once: copies, distinct arrivals and whether copies disagree."""
     raw = common.raw_pitches(spark, data_dir)
-    payload = [c for c in raw.columns if c != "ingested_at"]
+    digest = row_digest([c for c in raw.columns if c not in (*PITCH_KEY, "ingested_at")])
     return (
-        raw.groupBy(*PITCH_KEY)
+        raw.select(*PITCH_KEY, "ingested_at", digest.alias("_digest"))
+        .groupBy(*PITCH_KEY)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("ingested_at").alias("distinct_arrivals"),
-            F.count_distinct(F.struct(*payload)).alias("_variants"),
+            (F.min("_digest") != F.max("_digest")).alias("conflicting"),
         )
         .where(F.col("copies") > 1)
-        .select(*PITCH_KEY, "copies", "distinct_arrivals", (F.col("_variants") > 1).alias("conflicting"))
+        .select(*PITCH_KEY, "copies", "distinct_arrivals", "conflicting")
     )
 
 
 def pa_gap_audit(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """PAs whose pitch numbers are not the unbroken run 1..n, with how many are missing."""
-    p = common.pitches(spark, data_dir)
+    p = common.pitches(spark, data_dir, columns=())
     g = p.groupBy(*PA_KEY).agg(
-        F.count_distinct("pitch_number").alias("n_pitches"),
+        F.count("pitch_number").alias("n_pitches"),
         F.max("pitch_number").alias("max_pitch"),
         F.min("pitch_number").alias("_min"),
-        F.count_distinct(F.when(F.col("pitch_number") >= 1, F.col("pitch_number"))).alias("_in_range"),
+        F.count_if(F.col("pitch_number") >= 1).alias("_in_range"),
     )
     return g.where((F.col("max_pitch") != F.col("n_pitches")) | (F.col("_min") != 1)).select(
         *PA_KEY,
@@ -151,13 +163,13 @@ def pa_gap_audit(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT)
 
 def late_arrival_audit(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Pitches per season by whole days between the game and their first arrival."""
-    p = common.pitches(spark, data_dir)
+    p = common.pitches(spark, data_dir, columns=("game_date", "game_year"))
     days = F.datediff(F.to_date("first_ingested_at"), F.col("game_date")).cast("int")
     return p.groupBy("game_year", days.alias("days_late")).agg(F.count(F.lit(1)).alias("pitches"))
 
 
 def _game_side(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = common.pitches(spark, data_dir)
+    p = common.pitches(spark, data_dir, columns=())
     return p.groupBy("game_pk").agg(
         F.count(F.lit(1)).alias("pitches"), F.count_distinct("at_bat_number").alias("pas")
     )
@@ -190,7 +202,7 @@ def game_header_mismatch(spark: SparkSession, data_dir: str, cfg: StudyConfig =
         F.col("home_team").alias("_g_home"),
     )
     headers = (
-        common.pitches(spark, data_dir)
+        common.pitches(spark, data_dir, columns=("game_date", "away_team", "home_team"))
         .groupBy("game_pk", "game_date", "away_team", "home_team")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
@@ -215,32 +227,24 @@ def pitches_by_game_type(spark: SparkSession, data_dir: str, cfg: StudyConfig =
     p = common.pitches(spark, data_dir)
     facts = cohort_ops.pa_facts(p, cfg.out_events)
     games = read_table(spark, data_dir, "games").select("game_pk", "game_type")
-    bound = games.count()
-    per_game = p.groupBy("game_pk", "game_year").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.coalesce(in_any_range("game_date", cfg.excluded_dates), F.lit(False))).alias("_x"),
-    )
-    pitch_side = join_small(per_game, games, "game_pk", "left", bound_rows=bound)
-    pitch_counts = pitch_side.groupBy("game_year", "game_type").agg(
-        F.sum("_n").cast("long").alias("pitches"), F.sum("_x").cast("long").alias("excluded")
-    )
-    ext_per_game = (
-        facts.where(F.col("extended_pa_length") > 0).groupBy("game_pk", "game_year").agg(F.count(F.lit(1)).alias("_e"))
+    in_range = F.coalesce(in_any_range("game_date", cfg.excluded_dates), F.lit(False))
+    pitches = p.groupBy("game_pk", "game_year").agg(
+        F.count(F.lit(1)).alias("pitches"), F.count_if(in_range).alias("excluded"), F.lit(0).cast("long").alias("extended_pas")
     )
-    pa_side = join_small(ext_per_game, games, "game_pk", "left", bound_rows=bound)
-    pa_counts = pa_side.groupBy("game_year", "game_type").agg(F.sum("_e").cast("long").alias("extended_pas"))
-    return pitch_counts.join(pa_counts, ["game_year", "game_type"], "left").select(
-        "game_year",
-        "game_type",
-        "pitches",
-        "excluded",
-        F.coalesce("extended_pas", F.lit(0)).cast("long").alias("extended_pas"),
+    extended = facts.groupBy("game_pk", "game_year").agg(
+        F.lit(0).cast("long").alias("pitches"),
+        F.lit(0).cast("long").alias("excluded"),
+        F.count_if(F.col("extended_pa_length") > 0).alias("extended_pas"),
     )
+    # One sum over both counts: unscheduled games share the NULL game type, which no join would match.
+    per_game = join_small(pitches.unionByName(extended), games, "game_pk", "left", bound_rows=games.count())
+    counts = [F.sum(c).cast("long").alias(c) for c in ("pitches", "excluded", "extended_pas")]
+    return per_game.groupBy("game_year", "game_type").agg(*counts).where(F.col("pitches") > 0)
 
 
 def excluded_date_audit(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Pitches and games inside each excluded date range, zero when none: one row per range."""
-    p = common.pitches(spark, data_dir).select("game_pk", "game_date")
+    p = common.pitches(spark, data_dir, columns=("game_date",)).select("game_pk", "game_date")
     ranges = spark.createDataFrame(
         [(a, b) for a, b in cfg.date_ranges()], "range_start date, range_end date"
     )
@@ -261,12 +265,12 @@ def excluded_date_audit(spark: SparkSession, data_dir: str, cfg: StudyConfig = D
 
 def pitch_type_shares(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Count and share of each pitch type; NULL types are left out, the empty type is kept."""
-    return count_and_rate(common.pitches(spark, data_dir), "pitch_type")
+    return count_and_rate(common.pitches(spark, data_dir, columns=("pitch_type",)), "pitch_type")
 
 
 def two_strike_foul_rate_by_pitch_type(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """For two-strike pitches of each type: how many, how many fouled off, and the rate."""
-    p = common.pitches(spark, data_dir).where(F.col("strikes") == 2)
+    p = common.pitches(spark, data_dir, columns=("strikes", "pitch_type", "description")).where(F.col("strikes") == 2)
     g = p.groupBy("pitch_type").agg(
         F.count(F.lit(1)).alias("pitches"), F.count_if(F.col("description") == "foul").alias("fouls")
     )

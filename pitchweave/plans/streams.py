@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchweave.config import DEFAULT, PITCH_KEY, StudyConfig
-from pitchweave.plans.feed import clean_pitches
-from pitchweave.plans.common import raw_pitches
-from pitchweave.sources.tables import fresh_folder
+from pitchweave.plans.feed import loaded_pitches, write_revised
+from pitchweave.sources.tables import fresh_folder, stream_source
 from pitchweave.streaming import jobs
 
 
@@ -23,7 +22,8 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 def stream_pitch_log(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Ingest the feed as a stream, one pitch key once, and return the clean table it built."""
     table, checkpoint = _folders(spark, "stream-pitches")
-    jobs.ingest_pitches(spark, data_dir, table, checkpoint, file_glob="pitch_log.parquet").awaitTermination()
+    folder, files = stream_source(spark, data_dir, "pitch_log")
+    jobs.ingest_pitches(spark, folder, table, checkpoint, file_glob=files).awaitTermination()
     return jobs.current_pitches(spark, table).select(
         *PITCH_KEY, "pitcher", "batter", "balls", "strikes", "pitch_type", "description", "events", "first_ingested_at"
     )
@@ -32,20 +32,22 @@ def stream_pitch_log(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFA
 def stream_extended_pa_counts(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Stream PA facts as pitches arrive and report extended PAs and outs per pitcher and date."""
     table, checkpoint = _folders(spark, "stream-pa-facts")
-    jobs.ingest_pa_facts(spark, data_dir, table, checkpoint, file_glob="pitch_log.parquet").awaitTermination()
+    folder, files = stream_source(spark, data_dir, "pitch_log")
+    jobs.ingest_pa_facts(spark, folder, table, checkpoint, file_glob=files).awaitTermination()
     return jobs.extended_pa_counts(spark, table, cfg)
 
 
 def stream_pa_sequences(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Keep the sequences table current from the arriving feed and return its final state."""
     table, checkpoint = _folders(spark, "stream-sequences")
-    jobs.ingest_pa_sequences(spark, data_dir, table, checkpoint, cfg=cfg, file_glob="pitch_log.parquet").awaitTermination()
+    folder, files = stream_source(spark, data_dir, "pitch_log")
+    jobs.ingest_pa_sequences(spark, folder, table, checkpoint, cfg=cfg, file_glob=files).awaitTermination()
     return jobs.current_sequences(spark, table)
 
 
 def stream_pitch_revisions(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Apply the correction log as a stream to the clean pitch table and return the result."""
+    """Apply the correction log as a stream to the clean pitch table and commit the revised table."""
     table, checkpoint = _folders(spark, "stream-revisions")
-    jobs.ingest_revisions(spark, data_dir, table, checkpoint, file_glob="pitch_revisions.parquet").awaitTermination()
-    revised = jobs.revised_pitches(spark, clean_pitches(raw_pitches(spark, data_dir)), table)
-    return revised.select(*PITCH_KEY, "pitch_type", "description", "events", "revisions")
+    folder, files = stream_source(spark, data_dir, "pitch_revisions")
+    jobs.ingest_revisions(spark, folder, table, checkpoint, file_glob=files).awaitTermination()
+    return write_revised(jobs.revised_pitches(spark, loaded_pitches(spark, data_dir), table), data_dir)

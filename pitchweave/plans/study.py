@@ -55,7 +55,8 @@ def position_tokens(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAU
 
 def single_pitcher_pas(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Every PA after the date exclusion, flagged kept when one pitcher threw it all."""
-    df = cohort_ops.exclude_date_ranges(common.pitches(spark, data_dir), cfg.excluded_dates)
+    columns = ("game_date", "away_team", "home_team", "pitcher")
+    df = cohort_ops.exclude_date_ranges(common.pitches(spark, data_dir, columns=columns), cfg.excluded_dates)
     g = df.groupBy("game_pk", "game_date", "away_team", "home_team", "at_bat_number").agg(
         F.count(F.lit(1)).alias("pitches"),
         F.count_distinct("pitcher").alias("pitchers"),
@@ -65,13 +66,14 @@ def single_pitcher_pas(spark: SparkSession, data_dir: str, cfg: StudyConfig = DE
 
 def read_pitches_excluding_dates(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """The study's source read: pitches outside the excluded spring date ranges."""
-    df = cohort_ops.exclude_date_ranges(common.pitches(spark, data_dir), cfg.excluded_dates)
+    df = cohort_ops.exclude_date_ranges(common.pitches(spark, data_dir, columns=("game_date", "pitcher")), cfg.excluded_dates)
     return df.select("game_pk", "at_bat_number", "pitch_number", "game_date", "pitcher")
 
 
 def pitcher_season_workload(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Pitches per pitcher and season in the cohort and whether the minimum is reached."""
-    df = cohort_ops.exclude_date_ranges(common.pitches(spark, data_dir), cfg.excluded_dates)
+    columns = ("game_date", "game_year", "away_team", "home_team", "pitcher")
+    df = cohort_ops.exclude_date_ranges(common.pitches(spark, data_dir, columns=columns), cfg.excluded_dates)
     df = cohort_ops.keep_single_pitcher(df)
     return cohort_ops.pitcher_workload(df).withColumn("qualified", F.col("pitch_count") >= F.lit(cfg.min_pitches))
 
@@ -124,7 +126,7 @@ def filter_pitchers(
     if pitcher_ids is not None:
         return seqs.where(F.col("pitcher").isin(list(pitcher_ids)))
     per_pitcher = (
-        common.pitches(spark, data_dir)
+        common.pitches(spark, data_dir, columns=("pitcher",))
         .groupBy("pitcher")
         .agg(F.count(F.lit(1)).alias("_n"))
         .orderBy(F.desc("_n"), F.asc("pitcher"))
@@ -170,17 +172,18 @@ def pitcher_sequence_diversity(spark: SparkSession, data_dir: str, cfg: StudyCon
 
 
 def approx_sequence_diversity(
-    spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, relative_sd: float = 0.02
+    spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, sketch_bits: int = 14
 ) -> DataFrame:
     """Estimated distinct sequences per pitcher and season from fixed-size sketches.
 
-    HyperLogLog++ keeps a sketch of a few kilobytes per group whatever its size, so the
-    estimate needs no exact distinct set; it is capped by the exact row count.
+    A HyperLogLog sketch of ``2**sketch_bits`` registers holds small groups exactly and
+    estimates large ones to well under 5%, whatever their size; the estimate is capped by
+    the exact row count.
     """
     seqs = common.sequences(spark, data_dir, cfg, min_pitches=0)
     g = seqs.groupBy("pitcher", "game_year").agg(
         F.count(F.lit(1)).alias("sequences"),
-        F.approx_count_distinct(F.array_join("tokens", " "), relative_sd).alias("_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.array_join("tokens", " "), sketch_bits)).alias("_approx"),
     )
     return g.select("pitcher", "game_year", "sequences", F.least("sequences", "_approx").cast("long").alias("approx_distinct"))
 

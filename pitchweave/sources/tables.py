@@ -8,6 +8,7 @@ a folder, and a job that dies half-way leaves the previous version intact.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -146,11 +147,16 @@ def latest_version(spark: SparkSession, name: str, *, root: str | None = None) -
     return None
 
 
-def read_latest(spark: SparkSession, name: str, *, root: str | None = None, fmt: str = "parquet") -> DataFrame:
-    path = latest_version(spark, name, root=root)
-    if path is None:
-        raise FileNotFoundError(f"table {name} has no committed version")
-    return spark.read.format(fmt).load(path)
+def table_of(name: str, data_dir: str) -> str:
+    """The name of the table ``name`` that is made from the input folder ``data_dir``."""
+    return f"{name}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern that a stream reads for one input table, stored as a file or as a folder of parts."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    fs, jpath = _hadoop_fs(spark, path)
+    return (path, "*.parquet") if fs.getFileStatus(jpath).isDirectory() else (data_dir, f"{name}.parquet")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -166,6 +172,7 @@ __all__ = [
     "write_version",
     "write_bundle",
     "latest_version",
-    "read_latest",
+    "table_of",
+    "stream_source",
     "fresh_folder",
 ]

@@ -108,7 +108,13 @@ def extended_pa_counts(spark: SparkSession, table_dir: str, cfg: StudyConfig = D
     )
 
 
+_SEQUENCE = "struct<pa_id:string,batter:bigint,pitcher:bigint,pitches:bigint,tokens:array<string>,outcome:int>"
+PA_SEQUENCES = f"game_pk bigint, at_bat_number int, sequences array<{_SEQUENCE}>"
+
+
 def _rebuild_sequences(batch: DataFrame, table_dir: str, batch_id: int, cfg: StudyConfig) -> None:
+    """Write one row per touched PA with the array of its sequences, one per batter; empty when none qualifies."""
+    batch = batch.persist()  # its state is worked out once, though it is read twice
     pitches = batch.select("game_pk", "at_bat_number", F.explode("_p").alias("p")).select(
         "game_pk", "at_bat_number", *[F.col(f"p.{c}").alias(c) for c in SEQ_PITCH_FIELDS]
     )
@@ -117,22 +123,13 @@ def _rebuild_sequences(batch: DataFrame, table_dir: str, batch_id: int, cfg: Stu
     df = cohort_ops.keep_single_pitcher(df)
     df = cohort_ops.add_extension_and_outcome(df, cfg.out_events).where(F.col("extended_pa_length") > 0)
     df = cohort_ops.add_extending_flag(df).withColumn("pa_id", pa_id())
-    seqs = drop_blocked_sequences(build_sequences(df), cfg.blocked_types).select(
-        "game_pk", "at_bat_number", "pa_id", "batter", "pitcher", "pitches", "tokens", "outcome", F.lit(False).alias("deleted")
-    )
-    touched = batch.select("game_pk", "at_bat_number")
-    gone = touched.join(seqs.select("game_pk", "at_bat_number"), ["game_pk", "at_bat_number"], "left_anti").select(
-        "game_pk",
-        "at_bat_number",
-        F.lit(None).cast("string").alias("pa_id"),
-        F.lit(None).cast("bigint").alias("batter"),
-        F.lit(None).cast("bigint").alias("pitcher"),
-        F.lit(None).cast("bigint").alias("pitches"),
-        F.lit(None).cast("array<string>").alias("tokens"),
-        F.lit(None).cast("int").alias("outcome"),
-        F.lit(True).alias("deleted"),
-    )
-    write_batch(seqs.unionByName(gone), table_dir, batch_id)
+    sequence = F.struct("pa_id", "batter", "pitcher", "pitches", "tokens", "outcome")
+    seqs = drop_blocked_sequences(build_sequences(df), cfg.blocked_types)
+    seqs = seqs.groupBy("game_pk", "at_bat_number").agg(F.collect_list(sequence).alias("sequences"))
+    rows = batch.select("game_pk", "at_bat_number").join(seqs, ["game_pk", "at_bat_number"], "left")
+    none = F.array().cast(f"array<{_SEQUENCE}>")
+    write_batch(rows.withColumn("sequences", F.coalesce("sequences", none)), table_dir, batch_id)
+    batch.unpersist()
 
 
 def ingest_pa_sequences(
@@ -142,7 +139,7 @@ def ingest_pa_sequences(
     """Keep the sequences table current: each micro-batch rebuilds the PAs it touched.
 
     State holds each PA's distinct pitch rows (a few dozen at most); a PA that no longer
-    qualifies is written as deleted. There is no workload rule, which needs whole seasons.
+    qualifies is written without sequences. There is no workload rule, which needs whole seasons.
     """
     raw = read_stream(spark, folder, file_glob, PITCH_LOG, max_files)
     agg = raw.groupBy("game_pk", "at_bat_number").agg(F.collect_set(F.struct(*SEQ_PITCH_FIELDS)).alias("_p"))
@@ -150,12 +147,8 @@ def ingest_pa_sequences(
 
 
 def current_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
-    schema = (
-        "game_pk bigint, at_bat_number int, pa_id string, batter bigint, pitcher bigint, pitches bigint, "
-        "tokens array<string>, outcome int, deleted boolean"
-    )
-    rows = read_current(spark, table_dir, ("game_pk", "at_bat_number"), schema, deleted_col="deleted")
-    return rows.select("pa_id", "batter", "pitcher", "pitches", "tokens", "outcome")
+    """The sequences of all PAs, one row per PA and batter."""
+    return read_current(spark, table_dir, ("game_pk", "at_bat_number"), PA_SEQUENCES).selectExpr("inline(sequences)")
 
 
 def _latest(cond=None):
