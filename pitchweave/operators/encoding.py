@@ -7,8 +7,8 @@ stores only its active indices (one per position): a sparse form that never
 materialises the T * F wide columns, which would exceed whole-stage codegen's field
 limit and waste memory. Dense layouts are produced per row on demand.
 
-The vocabulary is model state, like a fitted ``CountVectorizer``: it is bounded by the
-pitch-type codes, checked, and brought to the driver once.
+The vocabulary is a table of its own. Encoding takes it as model state, like a fitted
+``CountVectorizer``, since the model's weights belong to its tokens.
 """
 
 from __future__ import annotations
@@ -16,14 +16,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchweave.functions.columns import token_type
 
-# Largest vocabulary accepted; the pitch-type code space is far smaller.
-MAX_VOCABULARY = 10_000
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -43,31 +40,39 @@ class Vocabulary:
         return Vocabulary(tuple(d["tokens"]), int(d["longest"]), frozenset(d.get("observed", ())))
 
     def frame(self, spark: SparkSession) -> DataFrame:
-        """One row per token: token, token_index, pitch_type, flag, observed, f, t."""
-        rows = [
-            (tok, i, tok.rsplit("_", 1)[0], int(tok.rsplit("_", 1)[1]), tok in self.observed, self.size, self.longest)
-            for i, tok in enumerate(self.tokens)
-        ]
-        schema = "token string, token_index int, pitch_type string, flag int, observed boolean, f int, t int"
-        return spark.createDataFrame(rows, schema)
+        """One row per token: token and token_index."""
+        return spark.createDataFrame([(t, i) for i, t in enumerate(self.tokens)], "token string, token_index int")
 
 
-def fit_vocabulary(merged: DataFrame) -> Vocabulary:
-    """Fit the vocabulary and T on merged sequences (aggregates; only their results move).
+def vocabulary(merged: DataFrame) -> DataFrame:
+    """One row per token: token, token_index, pitch_type, flag, observed, f (their number) and t (the longest sequence).
 
-    The distinct tokens are counted before any of them reach the driver, so a feed with
-    an unbounded set of pitch types fails on the bound instead of collecting them all.
+    Every observed pitch type is listed with both flags, sorted by code point.
     """
-    toks = merged.select(F.explode("tokens").alias("token")).distinct()
-    stats = merged.agg(F.max(F.size("tokens")).alias("t")).first()
-    longest = stats["t"] or 0
-    n_tokens = toks.count()
-    if n_tokens > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {n_tokens} tokens exceeds {MAX_VOCABULARY}")
-    observed = [r["token"] for r in toks.collect()]
-    types = {t.rsplit("_", 1)[0] for t in observed}
-    tokens = sorted({f"{t}_{flag}" for t in types for flag in (0, 1)}, key=lambda s: s.encode("utf-8"))
-    return Vocabulary(tuple(tokens), int(longest), frozenset(observed))
+    seen = merged.select(F.explode("tokens").alias("token")).distinct().withColumn("observed", F.lit(True))
+    types = seen.select(token_type(F.col("token")).alias("pitch_type")).distinct()
+    tokens = types.withColumn("flag", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn(
+        "token", F.concat_ws("_", "pitch_type", F.col("flag").cast("string"))
+    )
+    # Windows over the distinct tokens only; one aggregate row gives the longest sequence.
+    every = Window.partitionBy()
+    longest = merged.agg(F.coalesce(F.max(F.size("tokens")), F.lit(0)).alias("t"))
+    return tokens.join(seen, "token", "left").crossJoin(F.broadcast(longest)).select(
+        "token",
+        (F.row_number().over(every.orderBy("token")) - 1).alias("token_index"),
+        "pitch_type",
+        "flag",
+        F.coalesce("observed", F.lit(False)).alias("observed"),
+        F.count(F.lit(1)).over(every).cast("int").alias("f"),
+        "t",
+    )
+
+
+def fit_vocabulary(merged: DataFrame) -> Vocabulary:
+    """The vocabulary as model state: the driver keeps it beside the weights that belong to its tokens."""
+    rows = vocabulary(merged).collect()
+    tokens = tuple(r["token"] for r in sorted(rows, key=lambda r: r["token_index"]))
+    return Vocabulary(tokens, rows[0]["t"] if rows else 0, frozenset(r["token"] for r in rows if r["observed"]))
 
 
 def _vocab_array(vocab: Vocabulary) -> Column:
@@ -104,27 +109,19 @@ def drop_forbidden_features(encoded: DataFrame, positions: Sequence[int] = (1, 2
     return encoded.where(~cond)
 
 
-def feature_grid(spark: SparkSession, vocab: Vocabulary, positions_df: DataFrame | None = None) -> DataFrame:
-    """Every position 1..T with every vocabulary token, in natural order.
+def feature_grid(tokens: DataFrame, positions_df: DataFrame) -> DataFrame:
+    """Every position from 1 to the longest with every token of ``vocabulary``, in natural order.
 
-    ``observed`` marks pairs that occur in ``positions_df`` (rows of position and token);
-    that side is first reduced to its distinct pairs, at most T * F rows.
+    ``observed`` marks pairs that occur in ``positions_df`` (rows of position and token).
     """
-    v = vocab.frame(spark).select("token", "token_index")
-    grid = v.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(max(vocab.longest, 1))))).where(
-        F.col("position") <= F.lit(vocab.longest)
-    )
-    grid = grid.select(
-        F.concat(F.col("position").cast("string"), F.lit("_"), F.col("token")).alias("feature"),
-        ((F.col("position") - 1) * F.lit(vocab.size) + F.col("token_index")).cast("int").alias("feature_index"),
-        F.col("position").cast("int").alias("position"),
+    grid = tokens.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("t"))))
+    seen = positions_df.select("position", "token").distinct().withColumn("seen", F.lit(True))
+    return grid.join(seen, ["position", "token"], "left").select(
+        F.concat_ws("_", F.col("position").cast("string"), "token").alias("feature"),
+        ((F.col("position") - 1) * F.col("f") + F.col("token_index")).cast("int").alias("feature_index"),
+        "position",
         "token",
-    )
-    if positions_df is None:
-        return grid.withColumn("observed", F.lit(False))
-    seen = positions_df.select("position", "token").distinct().withColumn("observed", F.lit(True))
-    return grid.join(F.broadcast(seen), ["position", "token"], "left").select(
-        "feature", "feature_index", "position", "token", F.coalesce("observed", F.lit(False)).alias("observed")
+        F.coalesce("seen", F.lit(False)).alias("observed"),
     )
 
 

@@ -36,15 +36,13 @@ def encoded_frame(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT
 
 def sequence_vocabulary(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """The encoding vocabulary: every observed pitch type with both flags, F and T."""
-    vocab = enc.fit_vocabulary(merged_checkpoint(spark, data_dir, cfg))
-    return vocab.frame(spark)
+    return enc.vocabulary(merged_checkpoint(spark, data_dir, cfg))
 
 
 def feature_grid(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """All T * F position-token features in natural order, marking those never observed."""
     merged = merged_checkpoint(spark, data_dir, cfg)
-    vocab = enc.fit_vocabulary(merged)
-    return enc.feature_grid(spark, vocab, explode_positions(merged))
+    return enc.feature_grid(enc.vocabulary(merged), explode_positions(merged))
 
 
 def encode_sequences(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:

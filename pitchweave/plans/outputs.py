@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from pitchweave.config import DEFAULT, StudyConfig
 from pitchweave.models import training
+from pitchweave.operators import encoding as enc
 from pitchweave.operators import reports as rep
 from pitchweave.operators.sequences import SEQUENCE_COLUMNS
 from pitchweave.plans import common, modeling, models
-from pitchweave.plans.modeling import encoded_frame
 from pitchweave.sources.sinks import REPORT_CSV_OPTIONS, predictions_for_csv, report_for_csv, sectioned_report
-from pitchweave.sources.tables import write_version
+from pitchweave.sources.tables import table_of, write_version
 
 
 def sectioned_report_csv(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -24,7 +24,7 @@ def sectioned_report_csv(spark: SparkSession, data_dir: str, cfg: StudyConfig =
 
 
 def _rnn_scored(spark: SparkSession, data_dir: str, cfg: StudyConfig):
-    samples, vocab, result = models._fit_recurrent(spark, data_dir, cfg, "token_major", split_then_balance=False)
+    samples, vocab, result = models.fit_recurrent(spark, data_dir, cfg)
     test = samples.where(F.col("split") == "test")
     scored = training.score(test, result.vec, result.shape, cfg.threshold, keep=("sample_id", "pa_id", "label", "active"))
     return scored, vocab, result
@@ -45,10 +45,10 @@ def outcome_study_end_to_end(spark: SparkSession, data_dir: str, cfg: StudyConfi
     """
     seq_rows = spark.read.parquet(_written_sequences(spark, data_dir, cfg)).count()
     scored, vocab, result = _rnn_scored(spark, data_dir, cfg)
-    model_path = models.save_model(spark, result, vocab, "rnn_model")
-    encoded, _ = encoded_frame(spark, data_dir, cfg)
+    model_path = models.save_model(spark, result, vocab, table_of("rnn_model", data_dir))
     scored = (
-        scored.join(encoded.select("pa_id", "tokens", "length"), "pa_id")
+        scored.withColumn("tokens", enc.decode("active", vocab))
+        .withColumn("length", F.size("active"))
         .withColumn("cell", rep.cell_of())
         .checkpoint()
     )

@@ -56,7 +56,7 @@ def test_vocabulary_grid_and_encoding(spark, feed):
     vocab = enc.fit_vocabulary(merged)
     assert vocab.longest == 6 and vocab.size == 6
     assert list(vocab.tokens) == ["CH_0", "CH_1", "FF_0", "FF_1", "SL_0", "SL_1"]
-    grid = enc.feature_grid(spark, vocab, modeling.explode_positions(merged))
+    grid = enc.feature_grid(enc.vocabulary(merged), modeling.explode_positions(merged))
     assert grid.count() == 36 and grid.where(~F.col("observed")).count() == 21
     encoded, _ = modeling.encoded_frame(spark, feed, CFG)
     ids = {r["pa_id"].split("_")[-1] for r in encoded.collect()}
@@ -138,7 +138,7 @@ def test_long_pa_orders_positions_numerically(spark, tmp_path):
     folder = write_feed(spark, str(tmp_path), pitch_rows(PAS + [long_pa]))
     merged = modeling.merged_checkpoint(spark, folder, CFG)
     vocab = enc.fit_vocabulary(merged)
-    grid = enc.feature_grid(spark, vocab).orderBy("feature_index").select("feature").collect()
+    grid = enc.feature_grid(enc.vocabulary(merged), modeling.explode_positions(merged)).orderBy("feature_index").select("feature").collect()
     names = [r[0] for r in grid]
     assert names.index("2_CH_0") < names.index("10_CH_0")
     collapsed = enc.collapse_flags(F.col("tokens"))

@@ -7,7 +7,7 @@ import math
 import pytest
 
 from pitchweave.plans import models
-from pitchweave.sources.tables import latest_version
+from pitchweave.sources.tables import latest_version, table_of
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +53,7 @@ def test_training_history_shows_learning(spark, sf001):
 
 def test_saved_model_scores_identically_when_loaded_again(spark, sf001):
     first = sorted(models.predict_outcomes(spark, sf001).collect())
-    path = latest_version(spark, "rnn_model")
+    path = latest_version(spark, table_of("rnn_model", sf001))
     again = sorted(models.predict_outcomes(spark, sf001, model_path=path).collect())
     assert first == again
     assert len({r["pa_id"] for r in first}) == len(first)
