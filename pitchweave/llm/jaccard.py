@@ -36,11 +36,18 @@ from pitchweave.operators.joins import join_small
 # Counters of the frequency table, and how many of them travel in one row.
 FREQUENCY_BITS = 20
 PART_BITS = 14
-# Hash ranges of the suffix filter, and hubs that the members of a posting list meet first.
+# Hash ranges of the suffix filter, bits of its first pass, and hubs that the members of a
+# posting list meet first.
 RANGES = 64
+BITS = 256
 HUBS = 3
 
 
+def _row_key() -> Column:
+    """Tells rows apart that differ in id or text, null or not."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
 def gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
     """Sorted distinct n-gram hashes of each text; a shorter text is one gram, one without words has none."""
     words = batch_words(texts)
@@ -100,18 +107,20 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 size = len(grams)
                 prefix = grams[order[: size - -(-size * percent // 100) + 1]].view(np.int64)
                 ranges = np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=RANGES)
-                rows.append((size, digest(grams), prefix, np.minimum(ranges, 32767).astype(np.int16)))
-            size, sums, prefix, ranges = zip(*rows, strict=True)
+                odd = np.bincount((grams & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
+                odd = np.packbits(odd.astype(np.uint8)).view(np.int64)
+                rows.append((size, digest(grams), prefix, np.minimum(ranges, 32767).astype(np.int16), odd))
+            size, sums, prefix, ranges, odd = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(sums, pa.binary()),
-                    pa.array(prefix, pa.list_(pa.int64())), pa.array(ranges, pa.list_(pa.int16())),
+                    batch.column("row_key"), batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(sums, pa.binary()),
+                    pa.array(prefix, pa.list_(pa.int64())), pa.array(ranges, pa.list_(pa.int16())), pa.array(odd, pa.list_(pa.int64())),
                 ],
-                names=["doc_id", "n_shingles", "digest", "prefix", "ranges"],
+                names=["row_key", "doc_id", "n_shingles", "digest", "prefix", "ranges", "odd"],
             )
 
-    schema = "doc_id long, n_shingles long, digest binary, prefix array<long>, ranges array<short>"
-    return docs.select("doc_id", "text").mapInArrow(sign, schema)
+    schema = "row_key long, doc_id long, n_shingles long, digest binary, prefix array<long>, ranges array<short>, odd array<long>"
+    return docs.select(_row_key(), "doc_id", "text").mapInArrow(sign, schema)
 
 
 def digest(grams: np.ndarray) -> bytes:
@@ -124,9 +133,9 @@ def _similar(overlap: Column, size_a: Column, size_b: Column, percent: int) -> C
     return (100 + percent) * overlap >= percent * (size_a + size_b)
 
 
-def _may_match(a: str, b: str, percent: int) -> Column:
+def _may_match(a: Column, b: Column, percent: int) -> Column:
     """Length and positional filter for two entries of a posting list."""
-    size_a, size_b, at_a, at_b = (F.col(x) for x in (f"{a}.size", f"{b}.size", f"{a}.at", f"{b}.at"))
+    size_a, size_b, at_a, at_b = a["size"], b["size"], a["at"], b["at"]
     most = F.least(at_a, at_b) + 1 + F.least(size_a - at_a, size_b - at_b) - 1
     return _similar(F.least(size_a, size_b), size_a, size_b, percent) & _similar(most, size_a, size_b, percent)
 
@@ -134,17 +143,15 @@ def _may_match(a: str, b: str, percent: int) -> Column:
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of classes whose whole sets are similar enough."""
     side = lambda x, *cols: classes.select(F.col("class").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in cols))
-    apart = F.aggregate(
-        F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x.cast("int") - y.cast("int"))),
-        F.lit(0), lambda total, x: total + x,
-    )
+    # Suffix filter: sets that differ by d over hash ranges share (sizes - d) / 2 n-grams at most.
+    gaps = F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x.cast("int") - y.cast("int")))
     sizes = F.col("size_a") + F.col("size_b")
+    most = F.floor((sizes - F.aggregate(gaps, F.lit(0), lambda total, x: total + x)) / 2)
     kept = (
         pairs.distinct()
         .join(side("a", "ranges", "size"), "a")
         .join(side("b", "ranges", "size"), "b")
-        # Sets that differ by this much over hash ranges overlap in (sizes - apart) / 2 n-grams at most.
-        .where(_similar(F.floor((sizes - apart) / 2), F.col("size_a"), F.col("size_b"), percent))
+        .where(_similar(most, F.col("size_a"), F.col("size_b"), percent))
         .select("a", "b")
     )
     kept = saved(kept, "candidates")
@@ -171,38 +178,26 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int, per
     return both.where(_similar(overlap, F.size("grams_a"), F.size("grams_b"), percent)).select("a", "b")
 
 
-def similar_groups(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
-
-    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own included.
-    Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text
-    of fewer than ``n`` words is one n-gram; a null text or one without words has none and
-    is linked with nothing. Repeated rows stay repeated. A null ``doc_id`` takes part, but
-    names a group only if all its members have none. Other columns are not used.
-    """
+def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Per row of ``docs`` its key, set size, group id and the key of the row that stands for the group."""
     signed = saved(_signatures(docs, n, percent), "signatures")
     classes = (
         signed.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"), F.first("ranges").alias("ranges"))
+        .agg(F.min("doc_id").alias("doc_id"), F.min(_id_order("row_key")).getField("row_key").alias("first_key"), F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"), F.first("ranges").alias("ranges"), F.first("odd").alias("odd"))
         .withColumn("class", F.monotonically_increasing_id())
     )
     classes = saved(classes, "classes")
     entry = F.struct("class", "size", "at")
-    postings = classes.select("class", "size", F.posexplode("prefix").alias("at", "gram"))
+    postings = classes.select("class", "size", F.posexplode("prefix").alias("at", "gram")).repartition("gram")
     same = Window.partitionBy("gram")
     hubs = [F.min(F.struct(F.xxhash64("class", F.lit(k)), entry.alias("entry"))).over(same)["entry"] for k in range(HUBS)]
-    postings = (
-        postings.select("gram", entry.alias("entry"), F.array(*hubs).alias("hubs"), F.count("*").over(same).alias("n"))
-        .where("n > 1")
-        .drop("n")
-    )
-    postings = saved(postings, "postings")
-    near = (
-        postings.select(F.col("entry").alias("x"), F.explode("hubs").alias("y"))
-        .where(_may_match("x", "y", percent) & F.expr("x.class <> y.class"))
-        .select(F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b"))
-    )
+    postings = postings.select("gram", entry.alias("entry"), F.array(*hubs).alias("hubs"), F.count("*").over(same).alias("n"))
+    other = lambda hub: (hub["class"] != F.col("entry.class")) & _may_match(hub, F.col("entry"), percent)
+    hubs = F.transform(F.filter("hubs", other), lambda hub: hub["class"])
+    postings = saved(postings.where("n > 1").select("gram", "entry", hubs.alias("hubs")), "postings")
+    near = postings.select("entry.class", F.explode("hubs").alias("hub"))
+    near = near.select(F.greatest("class", "hub").alias("a"), F.least("class", "hub").alias("b"))
     links = _verified(near, classes, docs, n, percent)
     groups = saved(components(links), "groups")
 
@@ -210,21 +205,60 @@ def similar_groups(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFra
     entries = postings.select("gram", "entry.*").join(groups.withColumnRenamed("node", "class"), "class", "left")
     entries = entries.withColumn("root", F.coalesce("root", "class"))
     mixed = entries.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    entries = saved(entries.join(mixed.select("gram"), "gram", "left_semi"), "postings")
+    entries = entries.join(mixed.select("gram"), "gram", "left_semi").join(classes.select("class", "odd"), "class")
+    entries = saved(entries, "postings")
     x, y = entries.alias("x"), entries.alias("y")
     # The smaller set of a pair needs a shorter prefix only.
     short = F.expr(f"x.at <= x.size - ceil(2 * {percent} * x.size / {100 + percent})")
     ordered = F.expr("x.gram = y.gram AND x.root <> y.root AND (x.size, x.class) < (y.size, y.class)")
-    rest = x.join(y, ordered & short & _may_match("x", "y", percent)).select(
+    # Each n-gram that only one of two sets has flips one bit of the other's odd counts.
+    apart = sum((F.bit_count(F.col("x.odd")[k].bitwiseXOR(F.col("y.odd")[k])) for k in range(BITS // 64)), F.lit(0))
+    sizes = F.col("x.size") + F.col("y.size")
+    near = _may_match(F.struct("x.size", "x.at"), F.struct("y.size", "y.at"), percent) & _similar(F.floor((sizes - apart) / 2), F.col("x.size"), F.col("y.size"), percent)
+    rest = x.join(y, ordered & short & near).select(
         F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b")
     )
     more = _verified(rest, classes, docs, n, percent)
     groups = components(more.union(groups.select("node", "root")))
 
-    named = classes.select("class", "digest", "doc_id").join(groups.withColumnRenamed("node", "class"), "class", "left")
+    named = classes.select("class", "digest", "doc_id", "first_key").join(groups.withColumnRenamed("node", "class"), "class", "left")
     named = named.withColumn("root", F.coalesce("root", "class"))
-    least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(least, "root").select("digest", "component_id")
-    return signed.select("doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    least = named.groupBy("root").agg(
+        F.min("doc_id").alias("component_id"), F.min(_id_order("first_key")).getField("first_key").alias("keeper")
+    )
+    named = named.join(least, "root").select("digest", "component_id", "keeper")
+    return signed.select("row_key", "doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
+        "row_key", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("keeper", "row_key").alias("keeper")
     )
+
+
+def _id_order(key: str) -> Column:
+    """Rows by id, those without one last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", key)
+
+
+def similar_groups(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
+
+    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own included.
+    Words are runs of characters other than ASCII white space, with A-Z lower-cased. A text
+    of fewer than ``n`` words is one n-gram; a null text or one without words has none and
+    is linked with nothing. Repeated rows stay repeated. A null ``doc_id`` takes part, but
+    names a group only if all its members have none. Other columns are not used.
+    """
+    return _grouped(docs, n, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def one_of_each(docs: DataFrame, *, n: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group that ``similar_groups`` finds: the one with the smallest ``doc_id``.
+
+    Texts without words belong to no group and stay, except for repeats of one row. Columns
+    and values stay as they are.
+    """
+    grouped = saved(_grouped(docs, n, percent).groupBy("row_key", "keeper").count(), "groups")
+    gone = grouped.where("row_key <> keeper").select("row_key")
+    again = grouped.where("row_key = keeper AND count > 1").select("row_key")
+    keyed = docs.select(F.struct("*").alias("doc"), _row_key())
+    single = join_small(keyed, gone.union(again), "row_key", "left_anti", bound_rows=grouped.where("row_key <> keeper OR count > 1").count())
+    repeated = join_small(keyed, again, "row_key", "left_semi", bound_rows=again.count()).dropDuplicates(["row_key"])
+    return single.union(repeated).select("doc.*")
