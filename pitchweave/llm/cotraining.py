@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchweave.llm.calibration import calibrated, probabilities
 from pitchweave.llm.text import mix, small_batches, utf8
 
 # Documents with a label, and without one, that are trained on at most.
@@ -85,21 +86,6 @@ class Logistic:
         return ((x - self.middle) / self.spread) @ self.weights[:-1] + self.weights[-1]
 
 
-def calibrated(logits: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights (one per column, and an offset) that turn logits into log-odds, by Newton's method."""
-    x = np.column_stack([logits, np.ones(len(y))])
-    w = np.zeros(x.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w -= np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + 0.05 * np.eye(len(w)), x.T @ (p - y) + 0.05 * w)
-    return w
-
-
-def odds(logits: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """Probability from logits and the weights that ``calibrated`` found."""
-    return 1 / (1 + np.exp(-np.clip(logits @ w[:-1] + w[-1], -30, 30)))
-
-
 @dataclass
 class CoTrained:
     views: list[Logistic]
@@ -110,7 +96,7 @@ class CoTrained:
     @classmethod
     def fit(cls, views: list[np.ndarray], y: np.ndarray, unlabelled: list[np.ndarray]) -> CoTrained:
         """``views`` has the features of labelled rows for each classifier, ``unlabelled`` those of the others."""
-        held = np.arange(len(y)) % 4 == 0
+        held = np.random.default_rng(11).random(len(y)) < 0.25
         learned = [(v[~held], y[~held]) for v in views]
         free = np.ones(len(unlabelled[0]), bool)
         for turn in range(ROUNDS + 1):
@@ -120,21 +106,21 @@ class CoTrained:
             if turn == ROUNDS or not free.any():
                 break
             for k, other in ((0, 1), (1, 0)):
-                p = odds(models[k].logits(unlabelled[k])[:, None], single[k])
+                p = probabilities(models[k].logits(unlabelled[k])[:, None], single[k])
                 sure = np.flatnonzero(free & (np.maximum(p, 1 - p) >= CERTAIN))
                 sure = sure[np.argsort(-np.abs(p[sure] - 0.5), kind="stable")][:PASSED_ON]
                 free[sure] = False
                 x, labels = learned[other]
                 learned[other] = np.concatenate([x, unlabelled[other][sure]]), np.append(labels, p[sure] > 0.5).astype(np.float32)
         joint = calibrated(logits, y[held])
-        good = np.sort(odds(logits, joint)[y[held] > 0])
+        good = np.sort(probabilities(logits, joint)[y[held] > 0])
         threshold = min(0.5, float(good[int((1 - KEPT_GOOD) * len(good))])) if len(good) else 0.0
         return cls(models, single, joint, threshold)
 
     def scores(self, views: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Probability of good quality by the text, by the page data, and by both."""
         logits = np.column_stack([m.logits(v) for m, v in zip(self.views, views, strict=True)])
-        return odds(logits[:, [0]], self.single[0]), odds(logits[:, [1]], self.single[1]), odds(logits, self.joint)
+        return probabilities(logits[:, [0]], self.single[0]), probabilities(logits[:, [1]], self.single[1]), probabilities(logits, self.joint)
 
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]

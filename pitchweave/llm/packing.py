@@ -6,7 +6,8 @@ histogram, however many documents there are: a linear program over configuration
 lengths share a sequence) is approximated by multiplicative weights. Each step prices the
 lengths that are still short of cover and finds the most valuable configuration by
 dynamic programming. The solution is rounded down, and what it leaves is packed largest
-first. Spark then numbers the pieces of each length and looks up each one's place.
+first. If packing everything largest first needs fewer sequences, as it may with few
+pieces, that plan is taken. Spark then numbers the pieces of each length and looks up each one's place.
 """
 
 from __future__ import annotations
@@ -41,8 +42,9 @@ def best_configuration(values: np.ndarray, capacity: int) -> np.ndarray:
         took[room] = gains.argmax() + 1
         best[room] = gains[took[room] - 1]
     out, room = [], capacity
-    while room > 0 and values[took[room]] > 0:
-        out.append(took[room])
+    while room > 0:
+        if values[took[room]] > 0:  # otherwise this much room stays empty
+            out.append(took[room])
         room -= took[room]
     return np.bincount(out, minlength=capacity + 1) if out else np.zeros(capacity + 1, int)
 
@@ -53,10 +55,10 @@ def configurations(counts: np.ndarray, capacity: int, steps: int = STEPS) -> lis
     asked = wanted > 0
     cover = np.zeros(capacity + 1)
     used: dict[bytes, float] = {}
+    sizes = np.arange(capacity + 1) / capacity
     for _ in range(steps if asked.any() else 0):
         # Lengths covered less than others gain weight; a piece's price is its length's weight over its count.
         weight = np.where(asked, np.exp(-8 * (cover - cover[asked].min())), 0)
-        sizes = np.arange(capacity + 1) / capacity
         shape = best_configuration(np.where(asked, sizes * (1 + weight), 0), capacity)
         shape = np.minimum(shape, counts)
         held = shape > 0
@@ -73,7 +75,8 @@ def configurations(counts: np.ndarray, capacity: int, steps: int = STEPS) -> lis
         if times:
             out.append((shape, times))
             left = left - times * shape
-    return out + _largest_first(left, capacity)
+    plans = out + _largest_first(left, capacity), _largest_first(counts, capacity)
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
 def _largest_first(left: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from pitchweave.llm.calibration import calibrated, probabilities
+
 BEFORE, HEAD, TAIL, AFTER = 24, 24, 12, 8
 LENGTH = BEFORE + HEAD + TAIL + AFTER
 WIDTH, DEPTH, FILTERS = 5, 8, 32
@@ -46,14 +48,13 @@ def window(text: str, start: int, end: int) -> bytes:
 
 @dataclass
 class SecretNet:
-    """Weights, calibration (slope and offset of the logit) and threshold."""
+    """Weights, calibration of the logits and threshold."""
 
     table: np.ndarray
     filters: np.ndarray
     bias: np.ndarray
     out: np.ndarray
-    slope: float = 1.0
-    offset: float = 0.0
+    calibration: np.ndarray
     threshold: float = 0.5
 
     def _forward(self, x: np.ndarray) -> tuple:
@@ -71,7 +72,7 @@ class SecretNet:
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         """Calibrated probability that each candidate is a secret."""
-        return 1 / (1 + np.exp(-(self.slope * self.logits(x) + self.offset)))
+        return probabilities(self.logits(x)[:, None], self.calibration)
 
     def gradients(self, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
         cols, best, top = self._forward(x)
@@ -85,49 +86,34 @@ class SecretNet:
         return [table, filters, back.sum(0), np.append(top.T @ error, error.sum())]
 
 
-def train(x: np.ndarray, y: np.ndarray, *, recall: float, epochs: int = 8, seed: int = 7) -> SecretNet:
+def train(x: np.ndarray, y: np.ndarray, *, recall: float, steps: int = 800, seed: int = 7) -> SecretNet:
     """Fit on four fifths of the labelled windows; calibrate and set the threshold on the rest."""
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(x))
     x, y = x[order].copy(), y[order].astype(float)
     held = np.arange(len(x)) % 5 == 0
-    # Half of the examples lose the text before them, so that the string itself must tell.
-    x[rng.random(len(x)) < 0.5, :BEFORE] = 0
+    # Half of those trained on lose the text before them, so that the string itself must tell.
+    x[~held & (rng.random(len(x)) < 0.5), :BEFORE] = 0
     net = SecretNet(
         rng.normal(0, 0.5, (2 * CODES, DEPTH)),
         rng.normal(0, (WIDTH * DEPTH) ** -0.5, (WIDTH * DEPTH, FILTERS)),
         np.zeros(FILTERS),
         np.append(rng.normal(0, FILTERS**-0.5, FILTERS), 0),
+        np.array([1.0, 0.0]),
     )
     weights = [net.table, net.filters, net.bias, net.out]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    step, fit = 0, np.flatnonzero(~held)
-    for _ in range(epochs):
-        rng.shuffle(fit)
-        for i in range(0, len(fit), 128):
-            step += 1
-            rows = fit[i : i + 128]
-            for w, g, m, v in zip(weights, net.gradients(x[rows], y[rows]), first, second, strict=True):
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                w -= 0.005 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
-    logits, truth = net.logits(x[held]), y[held]
-    net.slope, net.offset = _calibrate(logits, truth)
-    found = np.sort(net.scores(x[held])[truth > 0])
+    fit = np.flatnonzero(~held)
+    for step in range(1, steps + 1):
+        rows = rng.choice(fit, 128)
+        for w, g, m, v in zip(weights, net.gradients(x[rows], y[rows]), first, second, strict=True):
+            m += 0.1 * (g - m)
+            v += 0.001 * (g * g - v)
+            w -= 0.005 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+    net.calibration = calibrated(net.logits(x[held])[:, None], y[held])
+    found = np.sort(net.scores(x[held])[y[held] > 0])
     if len(found):
-        net.threshold = float(found[int((1 - recall) * len(found))])
+        # Two standard errors below the allowed misses, so that new secrets meet the recall, too.
+        misses = (1 - recall) * len(found)
+        net.threshold = float(found[int(max(0, misses - 2 * np.sqrt(misses * recall)))])
     return net
-
-
-def _calibrate(logits: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic fit (Newton steps), with the usual smoothed targets."""
-    hits = truth.sum()
-    if hits in (0, len(truth)):
-        return 1.0, 0.0
-    target = np.where(truth > 0, (hits + 1) / (hits + 2), 1 / (len(truth) - hits + 2))
-    design, w = np.stack([logits, np.ones_like(logits)], 1), np.array([0.1, 0.0])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        bend = design.T @ (design * (p * (1 - p))[:, None]) + 1e-3 * np.eye(2)
-        w = w - np.linalg.solve(bend, design.T @ (p - target) + 1e-3 * w)
-    return float(w[0]), float(w[1])

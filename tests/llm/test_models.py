@@ -1,0 +1,107 @@
+"""Jobs that learn from the corpus: quality rules, the language model and the co-trained classifier."""
+
+from __future__ import annotations
+
+import math
+import random
+import re
+import zlib
+from collections import Counter
+
+import numpy as np
+import pytest
+from corpus import frame, words
+from pyspark.sql import functions as F
+
+from pitchweave.llm import cotraining, quality_rules
+from pitchweave.llm.gram_trie import EliasFano, places
+from pitchweave.llm.kneser_ney import KneserNey, byte_keys
+from pitchweave.llm.language_model import score_texts
+
+
+def counts(text: str | None) -> tuple:
+    found = words(text)
+    windows = Counter(zip(found, found[1:], found[2:]))
+    repeated = {k + j for k in range(len(found) - 2) if windows[tuple(found[k : k + 3])] > 1 for j in range(3)}
+    lines, again = set(), 0
+    for line in (text or "").split("\n"):
+        if words(line):
+            again += line in lines
+            lines.add(line)
+    return len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text or "")), again, len(repeated)
+
+
+def test_quality_counts_equal_plain_counting(spark, docs, rows, no_docs):
+    lines = [(900, "a b\nc\na b\n \n\na b\nc #|\n", "en", None, 1, None, None), (901, "é é é é | é é", None, None, None, None, None)]
+    none = spark.createDataFrame([], "doc_id long, quality int")
+    judged = quality_rules.judge(docs.union(frame(spark, lines)), none)
+    found = judged.collect()
+    assert Counter((r.doc_id, *(r[c] for c in quality_rules.STATISTICS)) for r in found) == Counter((r[0], *counts(r[1])) for r in rows + lines)
+    for r in found:
+        assert r.base_failed == (r.n_words < 50 or 100 * r.n_repeat_words > 50 * r.n_words)
+        assert r.kept == (not r.base_failed)  # without labels there is no perplexity band
+    assert judged.columns[: len(docs.columns)] == docs.columns
+    assert quality_rules.judge(no_docs, none).collect() == []
+
+
+def labelled(spark, n: int = 600):
+    """Prose labelled good, and the same prose with symbols in it labelled bad."""
+    rng = random.Random(8)
+    rows, labels = [], []
+    for k in range(n):
+        found = ["".join(rng.choices(["an", "ber", "ca", "do", "e"], k=rng.randint(1, 3))) for _ in range(120)]
+        bad = k % 4 == 0
+        text = " ".join(w + rng.choice(["###", "$$$", "%%%"]) for w in found) if bad else " ".join(found)
+        rows.append((k, text, "en", "web" if bad else "books", len(text), None, None))
+        if k < n * 3 // 4:
+            labels.append((k, int(not bad)))
+    return frame(spark, rows), spark.createDataFrame(labels, "doc_id long, quality int"), n * 3 // 4
+
+
+def test_perplexity_bands_reject_unseen_noise_and_keep_unseen_prose(spark):
+    docs, labels, seen = labelled(spark)
+    unseen = [r for r in quality_rules.judge(docs, labels).collect() if r.doc_id >= seen]
+    assert all(r.kept == (r.doc_id % 4 != 0) for r in unseen)
+
+
+def test_cotrained_classifier_tells_unseen_documents_apart(spark, docs, rows, no_docs):
+    corpus, labels, seen = labelled(spark)
+    unseen = [r for r in cotraining.classify(corpus, labels).collect() if r.doc_id >= seen]
+    assert np.mean([r.kept == (r.doc_id % 4 != 0) for r in unseen]) >= 0.98
+    assert cotraining.classify(docs, labels.limit(5)).where("kept AND score IS NULL").count() == len(rows)
+    assert cotraining.classify(no_docs, labels).collect() == []
+
+
+def test_kneser_ney_probabilities_add_up_to_one():
+    text = np.frombuffer(b"the cat sat on the mat and the cat ate the rat " * 3 + b"that hat", np.uint8)
+    keys, n = np.unique(byte_keys(text, np.full(len(text), 7, np.uint64)), return_counts=True)
+    model = KneserNey.fit(keys, n)
+    for context in (b"the ", b" cat", b"zzzz", b"xthe"):
+        every = np.array([*context, 0], np.uint64)
+        key = np.uint64(7)
+        for b in every:
+            key = key << np.uint64(8) | b
+        total = np.exp(model.log_probabilities(key + np.arange(256, dtype=np.uint64)).astype(float)).sum()
+        assert total == pytest.approx(1, abs=1e-4)
+
+
+@pytest.mark.parametrize(("n", "universe"), [(0, 9), (1, 1), (9, 9), (500, 10**6), (3000, 4000), (40, 10**12)])
+def test_elias_fano_finds_what_a_sorted_array_finds(n, universe):
+    rng = np.random.default_rng(n)
+    values = np.unique(rng.integers(0, universe, n)) if universe > 10**4 else np.sort(rng.choice(universe, n, replace=False))
+    wanted = np.concatenate([values, rng.integers(0, universe, 2000)])
+    assert (EliasFano.of(values, universe).find(wanted) == places(values, wanted)).all()
+
+
+def test_language_model_counts_and_improves_on_single_tokens(docs, rows, no_docs):
+    held = lambda doc_id: doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2
+    tokens = [(r[0], [*words(r[1], lower=True), "\n"]) for r in rows]
+    known = Counter(t for doc_id, found in tokens for t in found if not held(doc_id))
+    total = sum(known.values())
+    scored = score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2).collect()
+    base = lambda found: sum(math.log10((known[t] + 1) / (total + len(known) + 1)) for t in found)
+    expected = Counter((d, held(d), len(f), sum(t in known for t in f), total, round(base(f), 5)) for d, f in tokens)
+    assert Counter((*r[:5], round(r.base_score, 5)) for r in scored) == expected
+    assert all(r.score < 0 for r in scored)
+    assert sum(r.score for r in scored) > sum(r.base_score for r in scored)
+    assert score_texts(no_docs, F.lit(False)).collect() == []
