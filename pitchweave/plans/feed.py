@@ -66,8 +66,14 @@ def loaded_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_revised(revised: DataFrame, data_dir: str) -> DataFrame:
     """Commit ``revised`` as the next version of the revised pitch table; a reload of the feed leaves it alone."""
-    path = write_version(revised, table_of("revised_pitches", data_dir), partition_by=("game_year",))
-    return revised.sparkSession.read.parquet(path).select(*PITCH_KEY, "pitch_type", "description", "events", "revisions")
+    write_version(revised, table_of("revised_pitches", data_dir), partition_by=("game_year",))
+    return revised_pitches(revised.sparkSession, data_dir)
+
+
+def revised_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest revised pitch table of this feed."""
+    path = latest_version(spark, table_of("revised_pitches", data_dir))
+    return spark.read.parquet(path).select(*PITCH_KEY, "pitch_type", "description", "events", "revisions")
 
 
 def quarantine_pitch_rows(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:

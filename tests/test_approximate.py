@@ -1,9 +1,7 @@
-"""Sketch-based queries against exact brute-force answers on the sf0.01 tables."""
+"""Sketch-based queries against exact brute-force answers."""
 
 from __future__ import annotations
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,9 +15,10 @@ def sf001(data_root):
     return f"{data_root}/sf0.01"
 
 
-def test_distinct_sequence_estimate_is_close_to_exact(spark, sf001):
-    got = {(r.pitcher, r.game_year): (r.sequences, r.approx_distinct) for r in study.approx_sequence_diversity(spark, sf001).collect()}
-    seqs = common.sequences(spark, sf001, StudyConfig(), min_pitches=0)
+def test_distinct_sequence_estimate_is_close_to_exact(spark, data_root):
+    data = f"{data_root}/sf0.1"
+    got = {(r.pitcher, r.game_year): (r.sequences, r.approx_distinct) for r in study.approx_sequence_diversity(spark, data).collect()}
+    seqs = common.sequences(spark, data, StudyConfig(), min_pitches=0)
     exact = {
         (r.pitcher, r.game_year): (r.n, r.d)
         for r in seqs.groupBy("pitcher", "game_year")
@@ -30,8 +29,8 @@ def test_distinct_sequence_estimate_is_close_to_exact(spark, sf001):
     for k, (n, d) in exact.items():
         rows, approx = got[k]
         assert rows == n and approx <= n
-        # Three standard errors of the 2% sketch, and at least one.
-        assert abs(approx - d) <= max(1, math.ceil(3 * 0.02 * d)), (k, approx, d)
+        # Small groups are exact, others within 5%.
+        assert abs(approx - d) <= (0 if d < 10 else 0.05 * d), (k, approx, d)
 
 
 def test_length_quantiles_sit_at_their_ranks(spark, sf001):

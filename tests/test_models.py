@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
-from pitchweave.plans import models
+from pitchweave.models import recurrent as rnn
+from pitchweave.models import training
+from pitchweave.plans import models, outputs
 from pitchweave.sources.tables import latest_version, table_of
 
 
@@ -57,3 +60,28 @@ def test_saved_model_scores_identically_when_loaded_again(spark, sf001):
     again = sorted(models.predict_outcomes(spark, sf001, model_path=path).collect())
     assert first == again
     assert len({r["pa_id"] for r in first}) == len(first)
+
+
+def test_position_major_classifier_beats_the_training_majority(spark, data_root):
+    rows = _check_scored(models.position_major_classifier(spark, f"{data_root}/sf0.1"))
+    majority = sum(r["label"] == 1 for r in rows) / len(rows)
+    assert _accuracy(rows) >= majority
+
+
+def test_weights_do_not_depend_on_arrow_batches_and_each_shard_is_one_task(spark):
+    rows = [(k, k % 2, [k % 5, 5 + k % 3], False) for k in range(700)]
+    train = spark.createDataFrame(rows, "sample_id long, label int, active array<int>, extra boolean")
+    shape = rnn.Shape(5, 2)
+    found = []
+    for size in ("10000", "37"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        fit = training.fit(train, shape, epochs=2, batch_size=64, validation_split=0.1, seed=5, shards=3, track_history=False)
+        found.append(fit.vec)
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert np.array_equal(*found)
+
+
+def test_whole_study_lists_its_artifacts(spark, sf001):
+    found = {r["artifact"]: r["rows"] for r in outputs.outcome_study_end_to_end(spark, sf001).collect()}
+    assert found["model"] == 1 and found["scores"] == 1 and found["confusion_matrix"] == 4
+    assert found["sequences"] > 0 and found["sequence_counts"] > 0 and found["rate_report_csv"] > 0
