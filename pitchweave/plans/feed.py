@@ -539,3 +539,29 @@ def batter_foul_battle_outcomes(spark: SparkSession, data_dir: str, cfg: StudyCo
         F.count_if(ev.isin(other_outs)).alias("other_outs"),
         F.avg("outcome").alias("out_rate"),
     )
+
+
+def extension_by_pitcher_game_load(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, step: int = 15) -> DataFrame:
+    """Whether tired pitchers lose more foul battles: PAs by how much their pitcher had thrown in the game.
+
+    ``pitches_before`` is the lower end of a bin of ``step`` pitches. A PA belongs to the
+    pitcher of its last pitch; the pitches counted are those this pitcher threw in earlier
+    PAs of the game. Windows run within one pitcher's PAs of one game.
+    """
+    p = common.pitches(spark, data_dir)
+    facts = cohort_ops.pa_facts(p, cfg.out_events).select(*PA_KEY, "pitcher", "extended_pa_length", "outcome")
+    thrown = p.where(F.col("pitcher").isNotNull()).groupBy(*PA_KEY, "pitcher").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("game_pk", "pitcher").orderBy("at_bat_number").rowsBetween(Window.unboundedPreceding, -1)
+    thrown = thrown.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    extended = F.col("extended_pa_length") > 0
+    return (
+        facts.join(thrown, [*PA_KEY, "pitcher"])
+        .groupBy((F.floor(F.col("_before") / step) * step).cast("int").alias("pitches_before"))
+        .agg(
+            F.count(F.lit(1)).alias("pas"),
+            F.count_if(extended).alias("extended"),
+            F.avg(extended.cast("int")).alias("extended_share"),
+            F.avg("outcome").alias("out_rate"),
+            F.avg(F.when(extended, F.col("outcome"))).alias("extended_out_rate"),
+        )
+    )

@@ -326,3 +326,19 @@ SELECT batter, flagged_fouls::INTEGER AS two_strike_fouls, count(*) AS pas,
   avg(outcome) AS out_rate
 FROM paf GROUP BY ALL
 """
+
+EXTENSION_BY_PITCHER_GAME_LOAD_SQL = f"""
+WITH {PA_FACTS_CTE},
+thrown AS (SELECT game_pk, at_bat_number, pitcher, count(*) AS n FROM p WHERE pitcher IS NOT NULL GROUP BY ALL),
+loads AS (
+  SELECT game_pk, at_bat_number, pitcher,
+    coalesce(sum(n) OVER (PARTITION BY game_pk, pitcher ORDER BY at_bat_number
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM thrown
+)
+SELECT (before // 15 * 15)::INTEGER AS pitches_before, count(*) AS pas,
+  count(*) FILTER (WHERE extended_pa_length > 0) AS extended,
+  avg(CASE WHEN extended_pa_length > 0 THEN 1 ELSE 0 END) AS extended_share,
+  avg(outcome) AS out_rate, avg(outcome) FILTER (WHERE extended_pa_length > 0) AS extended_out_rate
+FROM paf JOIN loads USING (game_pk, at_bat_number, pitcher) GROUP BY ALL
+"""

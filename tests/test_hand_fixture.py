@@ -205,3 +205,13 @@ def test_report_csv_has_four_titled_quoted_sections(spark, feed, tmp_path):
     titles = [ln.split(",")[0] for ln in lines if ln.split(",")[0] == ln.split(",")[1]]
     assert titles == ['"True Positives"', '"True Negatives"', '"False Positives"', '"False Negatives"']
     assert len(lines) == 1 + 4 * (vocab.size + 1)
+
+
+def test_pitcher_load_counts_earlier_pitches_of_the_last_pitchs_pitcher(spark, tmp_path):
+    """PAs 1 to 3 hold 4, 6 and 3 pitches, so 0, 4 and 10 came before them.
+
+    PA 4 ends with another pitcher, who has thrown none before. PAs 1, 2 and 4 are extended.
+    """
+    folder = write_feed(spark, str(tmp_path), pitch_rows(PAS[:4]))
+    rows = {r.pitches_before: r for r in feed_jobs.extension_by_pitcher_game_load(spark, folder, step=5).collect()}
+    assert {k: (r.pas, r.extended) for k, r in rows.items()} == {0: (3, 3), 10: (1, 0)}
