@@ -85,3 +85,35 @@ def test_schedule_joins_see_per_game_counts_not_pitches(spark, sf001, job):
     for i in joins:
         below = [ln for ln in lines[i + 1 :] if "HashAggregate" in ln or "Window" in ln]
         assert below and "HashAggregate" in below[0], lines[i]
+
+
+# What every job needs to count a pitch once.
+KEY = {"game_pk", "at_bat_number", "pitch_number", "ingested_at"}
+
+
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        (feed.game_coverage, set()),
+        (feed.pa_gap_audit, set()),
+        (feed.late_arrival_audit, {"game_date", "game_year"}),
+        (feed.game_header_mismatch, {"game_date", "away_team", "home_team"}),
+        (feed.excluded_date_audit, {"game_date"}),
+        (feed.pitch_type_shares, {"pitch_type"}),
+        (feed.two_strike_foul_rate_by_pitch_type, {"strikes", "pitch_type", "description"}),
+        (study.single_pitcher_pas, {"game_date", "away_team", "home_team", "pitcher"}),
+        (study.read_pitches_excluding_dates, {"game_date", "pitcher"}),
+        (study.pitcher_season_workload, {"game_date", "game_year", "away_team", "home_team", "pitcher"}),
+    ],
+    ids=lambda x: getattr(x, "__name__", ""),
+)
+def test_audits_scan_and_shuffle_only_their_columns(spark, sf001, job, columns):
+    plan = _plan(job(spark, sf001))
+    scans = [s for s in re.findall(r"ReadSchema: struct<([^>]*)>", plan) if "pitch_number" in s]
+    assert scans and all({c.split(":")[0] for c in s.split(",")} <= KEY | columns for s in scans)
+
+
+def test_conflict_check_shuffles_a_digest_of_the_other_columns(spark, sf001):
+    plan = _plan(common.pitches(spark, sf001, columns=("pitcher",), fail_on_conflict=True))
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert keys and "sha2(" in plan and not any(c in k for k in keys for c in ("des#", "release_speed#", "events#"))
