@@ -129,14 +129,18 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def fit(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
     """Train on samples picked by hash; None if fewer than 20 labelled documents of either quality are found."""
     by_hash = lambda df, most: df.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    labelled = by_hash(labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("good")), MAX_LABELLED)
+    labelled = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("good"))
+    labelled = by_hash(labelled, MAX_LABELLED)
     others = docs.where("doc_id IS NOT NULL").select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").distinct()
     asked = labelled.union(by_hash(others, MAX_UNLABELLED).withColumn("good", F.lit(-1)))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            views = [pa.array([r.tobytes() for r in v], pa.binary()) for v in (content_view(batch.column("text")), page_view(batch))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("good"), *views], names=["doc_id", "good", "content", "page"])
+            views = content_view(batch.column("text")), page_view(batch)
+            views = [pa.array([r.tobytes() for r in v], pa.binary()) for v in views]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("good"), *views], names=["doc_id", "good", "content", "page"]
+            )
 
     rows = docs.select(*COLUMNS).join(F.broadcast(asked), "doc_id")
     # Repeated ids are trained on once, so the sample stays bounded.

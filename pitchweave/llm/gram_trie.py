@@ -118,7 +118,7 @@ class GramTrie:
     def packed(
         hashes: np.ndarray, counts: np.ndarray, total: int, distinct: int, discount: float,
         pairs: np.ndarray, pair_counts: np.ndarray, triples: np.ndarray, triple_counts: np.ndarray,
-    ) -> np.ndarray:
+    ) -> np.ndarray:
         """The trie's memory. ``pairs`` and ``triples`` are sorted keys: word, or place of a pair, times vocabulary size plus word."""
         size = max(1, len(hashes))
         single = word_probability(counts, total, distinct, discount)
