@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from pitchweave.llm.store import saved
 from pitchweave.llm.text import batch_words, small_batches, span_hashes, windows
-from pitchweave.operators.joins import join_small
 
 DOC = ["doc_id", "text_key"]
 
@@ -86,15 +85,20 @@ def _edges(differing: DataFrame, docs: DataFrame, length: int) -> DataFrame:
             run = np.repeat(np.arange(len(n)), n)
             at = np.arange(len(run)) - np.repeat(np.cumsum(n) - n, n)
             window = hashes[words.first[text[run]] + start[run] + at]
+            # A text that repeats itself has the same window at many places: they share a row.
+            order = np.lexsort((at, window, run))
+            run, window, at = run[order], window[order], at[order]
+            new = np.flatnonzero(np.append(True, (run[1:] != run[:-1]) | (window[1:] != window[:-1]))[: len(run)])
+            places = pa.ListArray.from_arrays(pa.array([*new, len(at)], pa.int32()), pa.array(at, pa.int32()))
+            run, window = run[new], window[new]
             ids = batch.column("doc_id").take(pa.array(text[run]))
-            new = [pa.array(anchor[run]), pa.array(content[run]), pa.array(at, pa.int32()), pa.array(window.view(np.int64))]
+            new = [pa.array(anchor[run]), pa.array(content[run]), places, pa.array(window.view(np.int64))]
             yield pa.RecordBatch.from_arrays([ids, *new], names=["doc_id", "anchor", "content", "at", "window"])
 
-    texts = join_small(docs, asked, DOC, bound_rows=asked.count())
-    parts = saved(texts.mapInArrow(extend, "doc_id long, anchor long, content long, at int, window long"), "repeats")
+    parts = saved(docs.join(asked, DOC).mapInArrow(extend, "doc_id long, anchor long, content long, at array<int>, window long"), "repeats")
     earliest = parts.groupBy("anchor", "window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
     held = parts.join(earliest.where("earliest < latest").drop("latest"), ["anchor", "window"]).where("doc_id > earliest")
-    return held.select("anchor", "content", "at")
+    return held.select("anchor", "content", F.explode("at").alias("at"))
 
 
 def repeated_passages(docs: DataFrame, length: int) -> DataFrame:
@@ -146,5 +150,4 @@ def remove_repeats(docs: DataFrame, *, length: int = 50) -> DataFrame:
             new = [pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *new], names=["doc_id", "n_words", "n_removed", "kept_text"])
 
-    out = join_small(docs, passages, DOC, "left", bound_rows=passages.count())
-    return out.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    return docs.join(passages, DOC, "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string")
