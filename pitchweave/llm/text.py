@@ -17,7 +17,7 @@ import pyarrow as pa
 
 # Bytes whose hashes are worked out at once, and bytes of text in one batch: both bound memory.
 HASH_BYTES = 1 << 14
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
