@@ -10,8 +10,9 @@ linked documents form groups. The join is exact and avoids comparing everything:
    sets must share an n-gram among the first few of this order, the prefix, so classes
    are joined on prefix n-grams only.
 3. Candidates pass filters on set size (length), on the places of the shared n-gram
-   (positional) and on how the rest of both sets spreads over hash ranges (suffix).
-   Each surviving pair is verified once, on the whole sets.
+   (positional) and on how both sets spread over hash ranges (suffix): first by one bit
+   for each range, odd or even, then by counts. Each surviving pair is verified once, on
+   the whole sets.
 
 A large group of near copies would still give a candidate for every two members. So the
 classes that share a prefix n-gram are first compared with a few hubs among them only;
@@ -117,12 +118,27 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                     pa.array(prefix, pa.list_(pa.int64())), pa.array(ranges, pa.list_(pa.int16())), pa.array(odd, pa.list_(pa.int64())),
                 ],
                 names=["row_key", "doc_id", "n_shingles", "digest", "prefix", "ranges", "odd"],
-            )
+            )
 
     schema = "row_key long, doc_id long, n_shingles long, digest binary, prefix array<long>, ranges array<short>, odd array<long>"
     return docs.select(_row_key(), "doc_id", "text").mapInArrow(sign, schema)
 
 
+def _digests(docs: DataFrame, n: int) -> DataFrame:
+    """Per document: set size and set digest only."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            size, sums = zip(*((len(g), digest(g)) for g in gram_sets(batch.column("text"), n)), strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row_key"), batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(sums, pa.binary())],
+                names=["row_key", "doc_id", "n_shingles", "digest"],
+            )
+
+    schema = "row_key long, doc_id long, n_shingles long, digest binary"
+    return docs.select(_row_key(), "doc_id", "text").mapInArrow(sign, schema)
+
+
 def digest(grams: np.ndarray) -> bytes:
     """128 bits that tell n-gram sets apart."""
     return np.array([mix(grams).sum(), mix(grams ^ np.uint64(0x5851F42D4C957F2D)).sum()], np.uint64).tobytes()
@@ -180,11 +196,16 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int, per
 
 def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Per row of ``docs`` its key, set size, group id and the key of the row that stands for the group."""
-    signed = saved(_signatures(docs, n, percent), "signatures")
     classes = (
-        signed.where("n_shingles > 0")
+        _signatures(docs, n, percent)
+        .where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("doc_id"), F.min(_id_order("row_key")).getField("row_key").alias("first_key"), F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"), F.first("ranges").alias("ranges"), F.first("odd").alias("odd"))
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min(_id_order("row_key")).getField("row_key").alias("first_key"),
+            F.first("n_shingles").alias("size"),
+            *(F.first(c).alias(c) for c in ("prefix", "ranges", "odd")),
+        )
         .withColumn("class", F.monotonically_increasing_id())
     )
     classes = saved(classes, "classes")
@@ -214,8 +235,9 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     # Each n-gram that only one of two sets has flips one bit of the other's odd counts.
     apart = sum((F.bit_count(F.col("x.odd")[k].bitwiseXOR(F.col("y.odd")[k])) for k in range(BITS // 64)), F.lit(0))
     sizes = F.col("x.size") + F.col("y.size")
-    near = _may_match(F.struct("x.size", "x.at"), F.struct("y.size", "y.at"), percent) & _similar(F.floor((sizes - apart) / 2), F.col("x.size"), F.col("y.size"), percent)
-    rest = x.join(y, ordered & short & near).select(
+    bits = _similar(F.floor((sizes - apart) / 2), F.col("x.size"), F.col("y.size"), percent)
+    places = _may_match(F.struct("x.size", "x.at"), F.struct("y.size", "y.at"), percent)
+    rest = x.join(y, ordered & short & places & bits).select(
         F.greatest("x.class", "y.class").alias("a"), F.least("x.class", "y.class").alias("b")
     )
     more = _verified(rest, classes, docs, n, percent)
@@ -227,7 +249,8 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
         F.min("doc_id").alias("component_id"), F.min(_id_order("first_key")).getField("first_key").alias("keeper")
     )
     named = named.join(least, "root").select("digest", "component_id", "keeper")
-    return signed.select("row_key", "doc_id", "n_shingles", "digest").join(named, "digest", "left").select(
+    # Reading the texts again is cheaper than keeping every document's signature until here.
+    return _digests(docs, n).join(named, "digest", "left").select(
         "row_key", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("keeper", "row_key").alias("keeper")
     )
 
