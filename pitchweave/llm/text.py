@@ -131,3 +131,5 @@ def small_batches(
             j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + most, "right")) - 1)
             yield batch.slice(i, j - i)
             i = j
+    # The worker stays for later tasks; what this one no longer needs goes back to the system.
+    pa.default_memory_pool().release_unused()
