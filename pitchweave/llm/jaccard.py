@@ -172,7 +172,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int, per
     )
     kept = saved(kept, "candidates")
     needed = kept.select(F.col("a").alias("class")).union(kept.select("b")).distinct()
-    needed = saved(classes.join(needed, "class", "left_semi").select("class", "digest", "doc_id"), "candidates")
+    needed = saved(classes.join(needed, "class", "left_semi").select("class", "digest", "first_key"), "candidates")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -182,10 +182,10 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int, per
                 names=["digest", "grams"],
             )
 
-    texts = join_small(
-        docs.select("doc_id", "text"), needed.select("doc_id").distinct(), "doc_id", "left_semi", bound_rows=needed.count()
-    )
-    grams = texts.mapInArrow(sets, "digest binary, grams array<long>").join(needed.drop("doc_id"), "digest")
+    # One row of each class is read again, by a key that rows without an id have too.
+    keys = needed.select(F.col("first_key").alias("row_key"))
+    texts = join_small(docs.select(_row_key(), "text"), keys.distinct(), "row_key", "left_semi", bound_rows=needed.count())
+    grams = texts.select("text").mapInArrow(sets, "digest binary, grams array<long>").join(needed.drop("first_key"), "digest")
     grams = saved(grams.select("class", "grams").dropDuplicates(["class"]), "candidates")
     both = kept.join(grams.withColumnsRenamed({"class": "a", "grams": "grams_a"}), "a").join(
         grams.withColumnsRenamed({"class": "b", "grams": "grams_b"}), "b"

@@ -54,6 +54,15 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in similar_groups(frame(spark, rows), n=3, percent=90).collect()} == {0}
 
 
+def test_near_copy_without_an_id_links_documents(spark):
+    base = [f"w{k}" for k in range(100)]
+    texts = [" ".join("x" if k in changed else w for k, w in enumerate(base)) for changed in ((), (20,), (20, 60))]
+    docs = frame(spark, [(doc_id, text, None, None, None, None, None) for doc_id, text in zip((1, None, 2), texts, strict=True)])
+    found = similar_groups(docs, n=3, percent=90).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (None, 1), (2, 1)}
+    assert [r.doc_id for r in one_of_each(docs, n=3, percent=90).collect()] == [1]
+
+
 def test_no_documents(no_docs):
     assert similar_groups(no_docs).collect() == []
     assert one_of_each(no_docs).collect() == []
