@@ -1,11 +1,8 @@
-"""A three-level n-gram trie in Elias-Fano form, with quantised log-probabilities.
-
-The first level holds the vocabulary: sorted word hashes and their counts. In the levels
-below, a node's key is its parent's place times the vocabulary size plus its word, so the
-keys of a level only grow. They are stored as Elias-Fano lists: a few low bits of each
-key, and the rest as a bit list in which the n-th zero points to the keys of the n-th
-range. A search looks only at the few successors of its context. All levels lie in one
-array of 64-bit numbers, which workers map into memory from a file.
+"""Sorted numbers in Elias-Fano form, for tables that every worker holds.
+
+A few low bits of each number are packed, and the rest is a bit list in which the n-th
+zero points to the numbers of the n-th range. A search looks only at the few numbers of
+one range.
 """
 
 from __future__ import annotations
@@ -88,99 +85,9 @@ def _words(bits: np.ndarray) -> np.ndarray:
     return np.pad(packed, (0, -len(packed) % 8)).view("<u8")
 
 
-def _quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One byte for each value, and the 256 values that the bytes stand for."""
-    if not len(values):
-        return np.zeros(0, np.uint8), np.zeros(256)
-    book = np.quantile(values, np.linspace(0, 1, 256))
-    return np.searchsorted((book[1:] + book[:-1]) / 2, values).astype(np.uint8), book
-
-
-class GramTrie:
-    """log10 probabilities of words after up to two others; words outside the vocabulary back off."""
-
-    def __init__(self, memory: np.ndarray) -> None:
-        """``memory`` is what ``packed`` made, in memory or mapped from a file."""
-        parts, at = [], int(memory[0]) + 1
-        for size in memory[1:at].tolist():
-            parts.append(memory[at : at + size])
-            at += size
-        head, self.hashes, counts, *rest = parts
-        self.counts = counts.view(np.int64)
-        self.total, self.distinct, self.discount = int(head[0]), int(head[1]), float(head[2:3].view(float)[0])
-        self.levels = [EliasFano(int(head[3 + 2 * k]), int(head[4 + 2 * k]), *rest[3 * k : 3 * k + 3]) for k in range(2)]
-        codes, books = rest[6:10], rest[10:14]
-        self.word_backoff, self.pair, self.pair_backoff, self.triple = (
-            (c.view(np.uint8), b.view(float)) for c, b in zip(codes, books, strict=True)
-        )
-
-    @staticmethod
-    def packed(
-        hashes: np.ndarray, counts: np.ndarray, total: int, distinct: int, discount: float,
-        pairs: np.ndarray, pair_counts: np.ndarray, triples: np.ndarray, triple_counts: np.ndarray,
-    ) -> np.ndarray:
-        """The trie's memory. ``pairs`` and ``triples`` are sorted keys: word, or place of a pair, times vocabulary size plus word."""
-        size = max(1, len(hashes))
-        single = word_probability(counts, total, distinct, discount)
-        first, second = pairs // size, pairs % size
-        pair = np.maximum(pair_counts - 0.75, 0.25) / counts[first]
-        kept, covered = (np.bincount(first, x, len(hashes)) for x in (pair, single[second]))
-        word_backoff = np.maximum(1 - kept, 1e-6) / np.maximum(1 - covered, 1e-6)
-        context, last = triples // size, triples % size
-        triple = np.maximum(triple_counts - 0.75, 0.25) / pair_counts[context]
-        shorter = pair[np.searchsorted(pairs, second[context] * size + last)] if len(triples) else np.zeros(0)
-        kept, covered = (np.bincount(context, x, len(pairs)) for x in (triple, shorter))
-        pair_backoff = np.maximum(1 - kept, 1e-6) / np.maximum(1 - covered, 1e-6)
-        levels = [EliasFano.of(pairs, size * size), EliasFano.of(triples, max(1, len(pairs)) * size)]
-        coded = [_quantised(np.log10(x)) for x in (word_backoff, pair, pair_backoff, triple)]
-        head = np.array([total, distinct, 0, *(x for e in levels for x in (e.n, e.shift))], np.uint64)
-        head[2] = np.array([discount]).view(np.uint64)[0]
-        parts = [head, hashes, counts.astype(np.int64).view(np.uint64)]
-        parts += [x for e in levels for x in (e.low, e.high, e.zeros)]
-        parts += [np.pad(c, (0, -len(c) % 8)).view(np.uint64) for c, _ in coded] + [b.view(np.uint64) for _, b in coded]
-        return np.concatenate([np.array([len(parts), *map(len, parts)], np.uint64), *parts])
-
-    def words(self, hashes: np.ndarray) -> np.ndarray:
-        """Place of each word in the vocabulary, or -1."""
-        return places(self.hashes, hashes)
-
-    def log_probabilities(self, words: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """log10 of each word's probability after the two before it.
-
-        ``begins`` marks the first word of each text. For a word outside the vocabulary
-        this is the back-off weight alone, to be added to the word's own log-probability.
-        """
-        size = max(1, len(self.hashes))
-        before = np.append(-1, words[:-1])
-        before[begins] = -1
-        known = np.flatnonzero((before >= 0) & (words >= 0))
-        pair = np.full(len(words), -1)
-        pair[known] = self.levels[0].find(before[known] * size + words[known])
-        context = np.append(-1, pair[:-1])
-        context[begins] = -1
-        known = np.flatnonzero((context >= 0) & (words >= 0))
-        triple = np.full(len(words), -1)
-        triple[known] = self.levels[1].find(context[known] * size + words[known])
-
-        out = np.zeros(len(words))
-        seen = words >= 0
-        out[seen] = np.log10(word_probability(self.counts[words[seen]], self.total, self.distinct, self.discount))
-        value = lambda table, at: table[1][table[0][at]]
-        out[before >= 0] += value(self.word_backoff, before[before >= 0])
-        out[pair >= 0] = value(self.pair, pair[pair >= 0])
-        out[context >= 0] += value(self.pair_backoff, context[context >= 0])
-        out[triple >= 0] = value(self.triple, triple[triple >= 0])
-        return out
-
-
 def places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each number in a sorted array, or -1."""
     if not len(known):
         return np.full(len(wanted), -1)
     at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
     return np.where(known[at] == wanted, at, -1)
-
-
-def word_probability(count: np.ndarray, total: int, distinct: int, discount: float) -> np.ndarray:
-    """Discounted share of a word; what is taken off goes evenly to all words and one unknown one."""
-    return (count - discount * (count > 0) + discount * distinct / (distinct + 1)) / max(total, 1)

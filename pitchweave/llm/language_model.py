@@ -1,30 +1,32 @@
 """Scoring texts with a trigram language model that Spark counts over the corpus.
 
-Every token of the training texts is counted. Words that make up a minimum share of all
-tokens form the vocabulary, and so do pairs and triples of them that reach such a share;
-so each level of the model has a proven greatest size, and is sent to every executor as a
-file that workers map into memory. All rarer words keep their exact counts in a table.
-A text's score is a sum: the trie gives the part of its frequent words and the back-off
-weights, and a join with the table gives the part of its rare words.
+Every word, pair and triple of the texts is counted, however rare, in tables that grow
+with the corpus. Level by level, joins turn the counts into probabilities: each n-gram
+gives up a part of its count, and what a context's n-grams give up is shared out by the
+next shorter context (interpolated absolute discounting). The tables also hold the n-grams
+that only held-out texts have, so every token of every text finds its probability by one
+join. The most frequent entries go to every executor as well: tokens found there are not
+shuffled, and no key of the join has many rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchweave.llm.gram_trie import GramTrie, places
-from pitchweave.llm.store import saved, write_bytes
+from pitchweave.llm.gram_trie import EliasFano
+from pitchweave.llm.store import saved
 from pitchweave.llm.text import batch_words, mix, small_batches
 
-# Entries per level at most: each makes up at least this share of all tokens.
-MAX_WORDS = MAX_GRAMS = 1 << 20
-END = int(mix(np.array([0x454E44], np.uint64))[0])
+# Words and triples that make up at least this share of all tokens are looked up without a shuffle.
+LOCAL_SHARE = 1 << 20
+# What pairs and triples give up of their counts.
+DISCOUNT = 0.75
+END, BEGIN = mix(np.array([0x454E44, 0x424547], np.uint64))
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -34,54 +36,59 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(lower=True), ends, np.uint64(END)), np.append(0, ends + np.arange(1, len(ends) + 1))
 
 
-def _counted(texts: DataFrame, grams: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """``gram`` and ``n`` over all texts, added up in each task before they are shuffled."""
+def _chained(a: np.ndarray, b: np.ndarray, turn: int) -> np.ndarray:
+    """One hash for ``a`` followed by ``b``; ``_gram`` is the same in Spark."""
+    return a ^ (b << np.uint64(turn) | b >> np.uint64(64 - turn))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found, n = np.unique(grams(batch.column("text")), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
-    return texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+def _gram(turn: int) -> Column:
+    turned = F.shiftleft("shorter", turn).bitwiseOR(F.shiftrightunsigned("shorter", 64 - turn))
+    return F.col("context").bitwiseXOR(turned)
+
 
+# How far the second hash is turned in pairs and in triples.
+PAIR, TRIPLE = 5, 17
 
-def _sorted(counts: DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.toArrow()
-    grams, n = table["gram"].to_numpy().view(kind), table["n"].to_numpy()
-    order = np.argsort(grams)
-    return grams[order], n[order]
 
+def _levels(texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
+    """Where each text begins; then for words, pairs and triples the context of each token and its next shorter n-gram.
+
+    Two marks stand before each text, so every token ends a triple.
+    """
+    found, begins = tokens(texts)
+    before = np.append(BEGIN, found[:-1])
+    before[begins[:-1]] = BEGIN
+    pair = _chained(before, found, PAIR)
+    context = np.append(BEGIN, pair[:-1])
+    context[begins[:-1]] = _chained(BEGIN, BEGIN, PAIR)
+    return begins, [(np.zeros_like(found), found), (before, found), (context, pair)]
 
-def _fit(texts: DataFrame, counts: DataFrame, total: int, distinct: int, discount: float) -> np.ndarray:
-    """The packed trie of the frequent words, pairs and triples of ``texts``."""
-    often = lambda df, most: df.where((F.col("n") * most >= total) & (F.col("n") > 1))
-    hashes, word_counts = _sorted(often(counts, MAX_WORDS), np.uint64)
-    spark = texts.sparkSession
-    words, size = spark.sparkContext.broadcast(hashes), max(1, len(hashes))
 
-    def pairs_of(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The pair that begins at each token, or -1, and the number of each token's word."""
-        found, begins = tokens(text)
-        found = places(words.value, found)
-        after = np.append(found[1:], -1)
-        after[begins[1:] - 1] = -1
-        return np.where((found >= 0) & (after >= 0), found * size + after, -1), found
+def _counted(docs: DataFrame, level: int) -> DataFrame:
+    """``context``, ``shorter``, ``n`` in training texts and ``seen`` in all texts for every n-gram."""
 
-    def whole(text: pa.Array) -> np.ndarray:
-        pair = pairs_of(text)[0]
-        return pair[pair >= 0]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            begins, levels = _levels(batch.column("text"))
+            context, shorter = levels[level]
+            _, at, place, seen = np.unique(_chained(context, shorter, TRIPLE), return_index=True, return_inverse=True, return_counts=True)
+            trained = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(begins))
+            n = np.bincount(place[trained], minlength=len(at))
+            columns = [context[at].view(np.int64), shorter[at].view(np.int64), n, seen]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["context", "shorter", "n", "seen"])
 
-    pairs, pair_counts = _sorted(often(_counted(texts, whole), MAX_GRAMS), np.int64)
-    known = spark.sparkContext.broadcast(pairs)
+    counts = docs.select("text", "held_out").mapInArrow(count, "context long, shorter long, n long, seen long")
+    return saved(counts.groupBy("context", "shorter").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "model")
 
-    def triples_of(text: pa.Array) -> np.ndarray:
-        pair, word = pairs_of(text)
-        place = places(known.value, pair)
-        both = np.flatnonzero((place[:-1] >= 0) & (place[1:] >= 0))
-        return place[both] * size + word[both + 2]
 
-    triples, triple_counts = _sorted(often(_counted(texts, triples_of), MAX_GRAMS), np.int64)
-    return GramTrie.packed(hashes, word_counts, total, distinct, discount, pairs, pair_counts, triples, triple_counts)
+def _interpolated(counts: DataFrame, lower: DataFrame, turn: int) -> DataFrame:
+    """``gram``, ``seen`` and probability ``p`` of all n-grams, from the ``p`` of the next shorter ones."""
+    contexts = counts.where("n > 0").groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+    own = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / F.col("total")
+    shared = DISCOUNT * F.col("kinds") / F.col("total")
+    p = F.coalesce(own + shared * F.col("lower"), "lower")  # an unknown context says nothing
+    lower = lower.select(F.col("gram").alias("shorter"), F.col("p").alias("lower"))
+    return counts.join(contexts, "context", "left").join(lower, "shorter").select(_gram(turn).alias("gram"), "seen", p.alias("p"))
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -93,56 +100,60 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     (log10 probability by the trigram model). A null text is empty and has only its end; a
     row where ``held_out`` is null is trained on. Other columns are not used.
     """
-    spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = docs.where("NOT held_out")
-    counts = saved(_counted(training, lambda text: tokens(text)[0]), "model")
-    often = lambda n: F.count_if(F.col("n") == n)
-    total, distinct, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), often(1), often(2)).first()
-    discount = once / max(1, once + 2 * twice)
-    memory = _fit(training, counts, total, distinct, discount)
-    path = write_bytes(spark, memory.tobytes(), "trie")
-    name = path.rpartition("/")[2]
-    spark.sparkContext.addFile(path)
+    counts = _counted(docs, 0)
+    added, often = lambda c: F.coalesce(F.sum(c), F.lit(0)), lambda n: F.count_if(F.col("n") == n)
+    total, tokens_seen, distinct, once, twice = counts.agg(added("n"), added("seen"), F.count_if(F.col("n") > 0), often(1), often(2)).first()
+    discount = max(1, once) / max(1, once + 2 * twice)
+    # What is taken off the words goes evenly to all of them and one unknown one.
+    shared = discount * distinct / (distinct + 1) if total else 1.0
+    p = (F.greatest(F.col("n") - discount, F.lit(0.0)) + shared) / max(total, 1)
+    words = counts.select(F.col("shorter").alias("gram"), "n", "seen", p.alias("p"))
+    pairs = saved(_interpolated(_counted(docs, 1), words, PAIR), "model")
+    triples = _interpolated(_counted(docs, 2), pairs, TRIPLE)
+    values = saved(
+        words.select("gram", "seen", F.signum("n").cast("int").alias("known"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).cast("float").alias("score"))
+        .union(triples.select("gram", "seen", F.lit(0), F.lit(0.0), F.log10("p").cast("float"))),
+        "model",
+    )
+    sums = ("known", "base", "score")
+    table = values.where(F.col("seen") * LOCAL_SHARE >= tokens_seen).select(F.shiftrightunsigned("gram", 1).alias("key"), *sums).toArrow().sort_by("key")
+    # Keys are cut to 63 bits, as numbers below 2^63.
+    local = docs.sparkSession.sparkContext.broadcast(
+        (EliasFano.of(table["key"].to_numpy(), 1 << 63), [table[c].to_numpy().astype(float) for c in sums])
+    )
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = GramTrie(np.memmap(SparkFiles.get(name), np.uint64, "r"))
+        keys, tables = local.value
         for batch in small_batches(batches):
-            found, begins = tokens(batch.column("text"))
-            words = trie.words(found)
-            text = np.repeat(np.arange(batch.num_rows), np.diff(begins))
-            added = lambda x: np.bincount(text, x, batch.num_rows)
-            base = np.where(words >= 0, np.log10(trie.counts[words] + 1.0) if len(trie.counts) else 0, 0)
-            rare = np.flatnonzero(words < 0)
-            lists = pa.ListArray.from_arrays(
-                pa.array(np.searchsorted(rare, begins), pa.int32()), pa.array(found[rare].view(np.int64))
-            )
-            new = [pa.array(np.diff(begins)), pa.array(added(words >= 0).astype(np.int64)), pa.array(added(base))]
-            new += [pa.array(added(trie.log_probabilities(words, begins[:-1]))), lists]
+            begins, levels = _levels(batch.column("text"))
+            # Word and triple of each token in turn.
+            grams = np.stack([levels[0][1], _chained(*levels[2], TRIPLE)], 1).ravel()
+            at = keys.find((grams >> np.uint64(1)).view(np.int64))
+            text = np.repeat(np.arange(batch.num_rows), 2 * np.diff(begins))
+            hit, rare = at >= 0, np.flatnonzero(at < 0)
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, 2 * begins), pa.int32()), pa.array(grams[rare].view(np.int64)))
+            found = [pa.array(np.bincount(text[hit], x[at[hit]], batch.num_rows)) for x in tables]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), *new],
-                names=["doc_id", "held_out", "n_tokens", "n_known", "base", "score", "rare"],
+                [batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(begins)), *found, lists],
+                names=["doc_id", "held_out", "n_tokens", *sums, "rare"],
             )
 
-    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, rare array<long>"
+    schema = "doc_id long, held_out boolean, n_tokens long, known double, base double, score double, rare array<long>"
     scored = saved(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "model")
-    n = F.coalesce("n", F.lit(0))
-    own = (n - F.when(n > 0, discount).otherwise(0) + discount * distinct / (distinct + 1)) / max(total, 1)
     rare = (
         scored.select("row", F.explode("rare").alias("gram"))
-        .join(counts, "gram", "left")
+        .join(values.select("gram", *sums), "gram")
         .groupBy("row")
-        .agg(
-            F.sum(F.signum(n)).cast("long").alias("rare_known"), F.sum(F.log10(n + 1)).alias("rare_base"), F.sum(F.log10(own)).alias("rare_score")
-        )
+        .agg(*(F.sum(c).alias(f"rare_{c}") for c in sums))
     )
-    zero = lambda c: F.coalesce(c, F.lit(0))
+    whole = lambda c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0))
     return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_known") + zero("rare_known")).alias("n_known"),
+        whole("known").cast("long").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + zero("rare_base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        (F.col("score") + zero("rare_score")).alias("score"),
+        (whole("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
+        whole("score").alias("score"),
     )

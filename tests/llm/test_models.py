@@ -13,7 +13,7 @@ import pytest
 from corpus import frame, words
 from pyspark.sql import functions as F
 
-from pitchweave.llm import cotraining, quality_rules
+from pitchweave.llm import cotraining, language_model, quality_rules
 from pitchweave.llm.gram_trie import EliasFano, places
 from pitchweave.llm.kneser_ney import KneserNey, byte_keys
 from pitchweave.llm.language_model import score_texts
@@ -105,3 +105,30 @@ def test_language_model_counts_and_improves_on_single_tokens(docs, rows, no_docs
     assert all(r.score < 0 for r in scored)
     assert sum(r.score for r in scored) > sum(r.base_score for r in scored)
     assert score_texts(no_docs, F.lit(False)).collect() == []
+
+
+@pytest.mark.parametrize("share", [language_model.LOCAL_SHARE, 50])
+def test_language_model_uses_every_pair_and_triple(docs, rows, monkeypatch, share):
+    monkeypatch.setattr(language_model, "LOCAL_SHARE", share)
+    held = lambda doc_id: doc_id is not None and doc_id % 3 == 1
+    texts = [(r[0], ["<", "<", *words(r[1], lower=True), "\n"]) for r in rows]
+    triples = lambda found: list(zip(found, found[1:], found[2:]))
+    training = [t for doc_id, found in texts if not held(doc_id) for t in triples(found)]
+    single = Counter(t[2] for t in training)
+    once, twice = (sum(n == k for n in single.values()) for k in (1, 2))
+    off, total, kinds = once / (once + 2 * twice), len(training), len(single)
+    longer = [Counter(t[3 - k :] for t in training) for k in (2, 3)]
+    contexts = [(Counter(t[3 - k : 2] for t in training), Counter(g[:-1] for g in n)) for k, n in zip((2, 3), longer, strict=True)]
+
+    def probability(triple: tuple) -> float:
+        p = (max(single[triple[2]] - off, 0) + off * kinds / (kinds + 1)) / total
+        for k, n, (often, followers) in zip((2, 3), longer, contexts, strict=True):
+            gram = triple[3 - k :]
+            if often[gram[:-1]]:
+                p = (max(n[gram] - 0.75, 0) + 0.75 * followers[gram[:-1]] * p) / often[gram[:-1]]
+        return p
+
+    expected = sorted((doc_id or -1, sum(math.log10(probability(t)) for t in triples(found))) for doc_id, found in texts)
+    scored = sorted((r.doc_id or -1, r.score) for r in score_texts(docs, F.col("doc_id") % 3 == 1).collect())
+    assert [s[0] for s in scored] == [e[0] for e in expected]
+    assert [s[1] for s in scored] == pytest.approx([e[1] for e in expected], rel=1e-5)
