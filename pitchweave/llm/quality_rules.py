@@ -3,7 +3,8 @@
 Spark counts byte n-grams in documents labelled as good. A modified Kneser-Ney model made
 from the counts gives every document a perplexity, and each language has a band of
 perplexities that good documents keep to. Text above the band is noise or markup; text
-below it repeats itself. Bands are set on good documents that the model has not seen.
+below it repeats itself. Bands are set on good documents that the model has not seen. In
+languages with few of those, every good document is measured by a model of the others.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from pitchweave.llm.kneser_ney import ORDER, KneserNey, byte_keys
 from pitchweave.llm.store import saved
 from pitchweave.llm.text import batch_words, mix, small_batches, utf8, windows
+from pitchweave.operators.joins import join_small
 
-# Labelled documents that the model is made from at most, and n-grams that it keeps at most.
-MAX_LABELLED = 50_000
+# Up to this many n-grams, the model keeps all.
 MAX_GRAMS = 4_000_000
-# A band needs this many unseen good documents. It reaches this many spreads beyond their median,
-# or half-way to the documents labelled as bad.
+# A spread needs this many unseen good documents, of one language or else of all. A band reaches so
+# many spreads beyond their median, or half-way to the documents labelled as bad.
 MIN_UNSEEN = 20
+FOLDS = 5
 SPREADS = 8.0
 # Bytes scored at once.
 BLOCK = 1 << 20
@@ -68,8 +70,13 @@ def fit_perplexity(good: DataFrame) -> KneserNey | None:
     total = counts.agg(F.sum("n")).first()[0]
     if not total:
         return None
-    # Rarer n-grams are left to the shorter ones; so at most MAX_GRAMS remain.
-    kept = counts.where(F.col("n") * MAX_GRAMS >= total).toArrow()
+    if counts.count() > MAX_GRAMS:
+        # Rarer n-grams are left to the shorter ones, but each language keeps its share: up to twice MAX_GRAMS remain.
+        counts = counts.withColumn("language", F.shiftrightunsigned("gram", 40))
+        languages = counts.groupBy("language").agg(F.sum("n").alias("own"))
+        enough = F.least(F.lit(total), F.col("own") * languages.count())
+        counts = counts.join(F.broadcast(languages), "language").where(F.col("n") * MAX_GRAMS >= enough)
+    kept = counts.select("gram", "n").toArrow()
     return KneserNey.fit(kept["gram"].to_numpy().view(np.uint64), kept["n"].to_numpy())
 
 
@@ -130,15 +137,8 @@ def _failed(found: dict[str, np.ndarray]) -> np.ndarray:
     return (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
 
 
-def fit_bands(docs: DataFrame, labels: DataFrame) -> tuple[KneserNey | None, dict[str | None, tuple[float, float]]]:
-    """The model of good documents, and each language's lowest and highest accepted perplexity."""
-    labelled = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("good"))
-    labelled = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED)
-    labelled = docs.select("doc_id", "text", "lang").join(F.broadcast(labelled), "doc_id")
-    unseen = F.pmod(F.xxhash64("doc_id", F.lit("unseen")), F.lit(5)) == 0
-    model = fit_perplexity(labelled.where((F.col("good") == 1) & ~unseen))
-    if model is None:
-        return None, {}
+def _measured(docs: DataFrame, model: KneserNey) -> DataFrame:
+    """``lang``, ``good`` and the logarithm ``p`` of the perplexity of all documents that pass the simple rules."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,19 +147,57 @@ def fit_bands(docs: DataFrame, labels: DataFrame) -> tuple[KneserNey | None, dic
             p = np.log(_perplexities(passed, shared.value))
             yield pa.RecordBatch.from_arrays([passed.column("lang"), passed.column("good"), pa.array(p)], names=["lang", "good", "p"])
 
-    measured = labelled.where((F.col("good") == 0) | unseen).select("text", "lang", "good")
-    part = lambda label, *shares: F.percentile_approx(F.when(F.col("good") == label, F.col("p")), list(shares), 1000)
-    edges = (
-        measured.mapInArrow(measure, "lang string, good int, p double")
-        .groupBy("lang")
-        .agg(part(1, 0.1, 0.5, 0.9, 0.99).alias("good"), part(0, 0.05).alias("bad"), F.sum("good").alias("n"), F.count("*").alias("all"))
+    return docs.select("text", "lang", "good").mapInArrow(measure, "lang string, good int, p double")
+
+
+def _cross_measured(good: DataFrame, model: KneserNey) -> DataFrame:
+    """Like ``_measured`` for good documents of small languages, each by a model of the other folds.
+
+    Those that ``model`` is made from are more familiar to it than others; they are measured
+    by it as well and have 2 as ``good``.
+    """
+    out = _measured(good.where("fold > 0").withColumn("good", F.lit(2)), model)
+    for k in range(1, FOLDS):
+        others = fit_perplexity(good.where(F.col("fold") != k))
+        if others:
+            # Without other documents of its language, a text has the perplexity of random bytes.
+            out = out.union(_measured(good.where(F.col("fold") == k), others).where(F.col("p") < np.log(255)))
+    return out
+
+
+def fit_bands(docs: DataFrame, labels: DataFrame) -> tuple[KneserNey | None, dict[str | None, tuple[float, float]]]:
+    """The model of good documents, and each language's lowest and highest accepted perplexity."""
+    labelled = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
+    labelled = join_small(docs.select("doc_id", "text", "lang"), labelled, "doc_id", bound_rows=labelled.count())
+    labelled = labelled.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("unseen")), F.lit(FOLDS)))
+    model = fit_perplexity(labelled.where("good = 1 AND fold > 0"))
+    if model is None:
+        return None, {}
+    measured = saved(_measured(labelled.where("good = 0 OR fold = 0"), model).where(F.col("p") < np.log(255)), "bands")
+    large = [r["lang"] for r in measured.where("good = 1").groupBy("lang").count().where(F.col("count") >= MIN_UNSEEN).collect()]
+    in_large = F.coalesce(F.col("lang").isin([x for x in large if x is not None]), F.lit(None in large))
+    small = saved(labelled.where((F.col("good") == 1) & ~in_large), "bands")
+    if not small.isEmpty():
+        measured = saved(measured.union(_cross_measured(small, model)), "bands")
+
+    of = lambda label: F.when(F.col("good") == label, F.col("p"))
+    part = lambda label, *shares: F.percentile_approx(of(label), list(shares), 1000)
+    edges = measured.groupBy("lang").agg(
+        part(1, 0.1, 0.5, 0.9, 0.99).alias("good"), part(0, 0.05).alias("bad"), F.min(of(2)).alias("familiar"),
+        F.count(of(1)).alias("n"), F.count(of(0)).alias("n_bad"), F.coalesce(F.var_samp(of(1)), F.lit(0.0)).alias("variance"),
     )
+    edges = edges.where("n > 0").collect()
+    freedom = sum(r["n"] - 1 for r in edges)
+    pooled = (sum((r["n"] - 1) * r["variance"] for r in edges) / max(freedom, 1)) ** 0.5
     bands = {}
-    for r in edges.where(F.col("n") >= MIN_UNSEEN).collect():
+    for r in edges:
         low, middle, high, top = r["good"]
-        reach = SPREADS * max((high - low) / 2.56, 0.01)
-        apart = r["all"] - r["n"] >= MIN_UNSEEN and r["bad"][0] > top
-        bands[r["lang"]] = (np.exp(middle - reach), np.exp((top + r["bad"][0]) / 2 if apart else middle + reach))
+        if r["n"] < MIN_UNSEEN and freedom < MIN_UNSEEN:
+            continue
+        reach = SPREADS * max((high - low) / 2.56 if r["n"] >= MIN_UNSEEN else pooled, 0.01)
+        apart = min(r["n"], r["n_bad"]) >= MIN_UNSEEN and r["bad"][0] > top
+        least = middle - reach if r["familiar"] is None else min(middle, r["familiar"]) - reach
+        bands[r["lang"]] = (np.exp(least), np.exp((top + r["bad"][0]) / 2 if apart else middle + reach))
     return model, bands
 
 
@@ -168,8 +206,9 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     A row fails the simple rules with fewer than ``MIN_WORDS`` words, or if more than
     ``MAX_REPEATED_PERCENT`` of its words stand in three-word windows that recur. The
-    others are kept unless their perplexity lies outside their language's band. A
-    language without enough labelled documents has no band. Null texts have no words;
+    others are kept unless their perplexity lies outside their language's band. A language
+    with few good documents has a band as wide as is usual in all languages; one with none
+    to compare has no band. Null texts have no words;
     a null language counts as a language; repeated rows and all columns of ``docs`` stay,
     with those of clashing names replaced.
     """

@@ -64,6 +64,23 @@ def test_perplexity_bands_reject_unseen_noise_and_keep_unseen_prose(spark):
     assert all(r.kept == (r.doc_id % 4 != 0) for r in unseen)
 
 
+def test_languages_with_few_labels_have_perplexity_bands(spark):
+    docs, labels, _ = labelled(spark)
+    rng = random.Random(9)
+    rows, few = [], []
+    for lang, syllables, good in (("de", ["ich", "un", "der", "sch", "o"], 40), ("fr", ["eau", "que", "il", "ou", "ais"], 8), (None, ["ko", "mi", "ta", "ru", "n"], 8)):
+        for k in range(good + 20):
+            found = ["".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(120)]
+            noise = k >= good + 10
+            doc_id = 1000 + len(rows)
+            rows.append((doc_id, " ".join(w + rng.choice(["###", "$$$", "%%%"]) * noise for w in found), lang, "noise" if noise else "prose", 0, None, None))
+            if k < good:
+                few.append((doc_id, 1))
+    judged = quality_rules.judge(docs.union(frame(spark, rows)), labels.union(spark.createDataFrame(few, labels.schema)))
+    wrong = judged.where("doc_id >= 1000 AND kept <> (source = 'prose')").select("doc_id", "lang", "source", "perplexity")
+    assert wrong.collect() == []
+
+
 def test_cotrained_classifier_tells_unseen_documents_apart(spark, docs, rows, no_docs):
     corpus, labels, seen = labelled(spark)
     unseen = [r for r in cotraining.classify(corpus, labels).collect() if r.doc_id >= seen]
