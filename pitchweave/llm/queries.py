@@ -9,6 +9,7 @@ from pitchweave.llm import (
     cotraining,
     jaccard,
     language_model,
+    lines,
     mixing,
     neighbours,
     packing,
@@ -86,3 +87,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def classified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality scores, and whether it is good enough to keep."""
     return cotraining.classify(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the long lines that five documents or more hold."""
+    cut = lines.remove_repeated_lines(read_table(spark, data_dir, "documents"), least=40, documents=5)
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
