@@ -97,7 +97,8 @@ def repeated_filter(docs: DataFrame, least: int, filter_bits: int) -> np.ndarray
         yield from sketches.blocks(np.hstack([once.reshape(rows, width), twice.reshape(rows, width)]))
 
     tables = docs.select("text").mapInArrow(fill, sketches.SCHEMA)
-    return sketches.merged(tables, (rows, 2 * width), "uint8", merge_filters)[:, width:].ravel()
+    bits = sketches.merged(tables, rows, "uint8", merge_filters, lambda block: block[width:])
+    return bits if len(bits) else np.zeros(rows * width, np.uint8)
 
 
 def _suspects(docs: DataFrame, least: int, filter_bits: int) -> DataFrame:

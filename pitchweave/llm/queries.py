@@ -13,6 +13,7 @@ from pitchweave.llm import (
     mixing,
     neighbours,
     packing,
+    phrases,
     quality_rules,
     repeats,
     secrets,
@@ -93,3 +94,8 @@ def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFr
     """What is left of each document without the long lines that five documents or more hold."""
     cut = lines.remove_repeated_lines(read_table(spark, data_dir, "documents"), least=40, documents=5)
     return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language, of phrases that occur a hundred times or more."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"), min_count=100, max_words=5, top=2000)

@@ -30,14 +30,19 @@ def blocks(table: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def merged(
-    tables: DataFrame, shape: tuple[int, int], dtype: str, add: Callable[[np.ndarray, np.ndarray], None]
+    tables: DataFrame,
+    n_blocks: int,
+    dtype: str,
+    add: Callable[[np.ndarray, np.ndarray], None],
+    finish: Callable[[np.ndarray], np.ndarray] = lambda block: block,
 ) -> np.ndarray:
-    """One table of ``shape`` from the blocks of all tasks; ``add(total, more)`` adds a block to another in place.
+    """One table from the blocks of all tasks; ``add(total, more)`` adds a block to another in place.
 
-    The order in which blocks are added must not matter.
+    The order in which blocks are added must not matter. Only what ``finish`` makes of each
+    total leaves the tasks; blocks that no task has sent are zeros.
     """
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(batches: Iterator[pa.RecordBatch], last: bool) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         unpack = zstandard.ZstdDecompressor().decompress
         for batch in batches:
@@ -49,12 +54,14 @@ def merged(
                     totals[part] = more.copy()
         pack = zstandard.ZstdCompressor(level=1).compress
         for part, total in totals.items():
+            total = finish(total) if last else total
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "data": pa.array([pack(total.tobytes())], pa.binary())})
 
     some = tables.withColumn("lot", F.spark_partition_id() % LOTS).repartition("part", "lot").select("part", "data")
-    whole = some.mapInArrow(merge, SCHEMA).repartition("part").mapInArrow(merge, SCHEMA)
-    out = np.zeros(shape, dtype)
+    some = some.mapInArrow(lambda batches: merge(batches, False), SCHEMA)
+    whole = some.repartition("part").mapInArrow(lambda batches: merge(batches, True), SCHEMA)
     unpack = zstandard.ZstdDecompressor().decompress
-    for row in whole.toLocalIterator():  # at most ``shape[0]`` blocks
-        out[row.part] = np.frombuffer(unpack(row.data), dtype)
-    return out
+    found = {row.part: np.frombuffer(unpack(row.data), np.uint8) for row in whole.collect()}  # at most ``n_blocks``
+    width = max(map(len, found.values()), default=0)
+    empty = np.zeros(width, np.uint8)
+    return np.concatenate([found.get(part, empty) for part in range(n_blocks)])
