@@ -26,10 +26,12 @@ from pitchweave.llm import sketches
 from pitchweave.llm.store import saved
 from pitchweave.llm.text import Words, batch_words, mix, small_batches, utf8, windows
 
-# Hash ranges of the sieve (counters of two bytes), bits of the table of frequent pairs, and counters in a block.
+# Hash ranges of the sieve (counters of two bytes), bits of a table of keys, and counters in a block.
 SIEVE_BITS = 24
-PAIR_BITS = 27
+TABLE_BITS = 27
 BLOCK = 1 << 16
+# Rows that a task adds up before it sends them on.
+HELD_ROWS = 1 << 20
 MOST = 65535
 
 _BREAKS = np.zeros(256, bool)
@@ -101,6 +103,34 @@ def _add_bits(total: np.ndarray, more: np.ndarray) -> None:
     total |= more
 
 
+def key_bits(keys: DataFrame) -> np.ndarray:
+    """A bit for the hash range of each number in the one column of ``keys``."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(1 << TABLE_BITS >> 3, np.uint8)
+        for batch in batches:
+            places = (mix(batch.column(0).to_numpy().view(np.uint64)) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+            np.bitwise_or.at(bits, places >> 3, np.uint8(1) << (places & 7).astype(np.uint8))
+        yield from sketches.blocks(bits.reshape(-1, BLOCK))
+
+    return sketches.merged(keys.mapInArrow(fill, sketches.SCHEMA), (1 << TABLE_BITS >> 3) // BLOCK, "uint8", _add_bits)
+
+
+def _added(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """One row for each key and check, with the sum of the counts and one of the pointers."""
+    keys, checks, *_ = columns
+    order = np.lexsort((checks, keys))
+    keys, checks = keys[order], checks[order]
+    new = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1]))[: len(keys)])
+    counts = np.add.reduceat(columns[2][order], new) if len(new) else columns[2]
+    return [keys[new], checks[new], counts, *(c[order][new] for c in columns[3:])]
+
+
+def _batch(columns: list[np.ndarray]) -> pa.RecordBatch:
+    signed = [c.view(np.int64) if c.dtype == np.uint64 else c for c in columns]
+    return pa.RecordBatch.from_arrays(list(map(pa.array, signed)), names=["key", "check", "count", "row_key", "at", "n"])
+
+
 class _Counter:
     """Counts the phrases of some sizes in two passes over the texts."""
 
@@ -143,6 +173,7 @@ class _Counter:
         frequent = self.docs.sparkSession.sparkContext.broadcast(self.sieve([n for n in sizes if n], pairs))
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[list[np.ndarray]] = []
             for batch in small_batches(batches):
                 found, grams = phrases(batch)
                 rows = batch.column("row_key").to_numpy()
@@ -150,17 +181,15 @@ class _Counter:
                     if n:
                         some = _holds(frequent.value, keys) if len(frequent.value) else np.zeros(len(keys), bool)
                         at, keys = at[some], keys[some]
-                    checks = found.checks(n, at)
-                    order = np.lexsort((checks, keys))
-                    at, keys, checks = at[order], keys[order], checks[order]
-                    new = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1]))[: len(keys)])
-                    at, times = at[new], np.diff(np.append(new, len(keys)))
                     text = found.text[at]
-                    columns = [
-                        pa.array(keys[new].view(np.int64)), pa.array(checks[new].view(np.int64)), pa.array(times),
-                        pa.array(rows[text]), pa.array(at - found.words.first[text], pa.int32()), pa.array(np.full(len(at), n), pa.int32()),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, names=["key", "check", "count", "row_key", "at", "n"])
+                    place = (at - found.words.first[text]).astype(np.int32)
+                    held.append(_added([keys, found.checks(n, at), np.ones(len(at), np.int64), rows[text], place, np.full(len(at), n, np.int32)]))
+                if sum(len(columns[0]) for columns in held) > HELD_ROWS:
+                    held = [_added([np.concatenate(c) for c in zip(*held, strict=True)])]
+                    if len(held[0][0]) > HELD_ROWS // 2:
+                        yield _batch(held.pop())
+            if held:
+                yield _batch(_added([np.concatenate(c) for c in zip(*held, strict=True)]))
 
         found = self.docs.mapInArrow(emit, "key long, check long, count long, row_key long, at int, n int")
         totals = found.groupBy("key").agg(
@@ -170,25 +199,19 @@ class _Counter:
         )
         return saved(totals.where(F.col("count") >= self.min_count).select("key", "count", "pointer.*", "collides"), "phrases")
 
-    def pair_bits(self, found: DataFrame) -> np.ndarray:
-        """A bit for the hash range of each frequent pair."""
-
-        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bits = np.zeros(1 << PAIR_BITS >> 3, np.uint8)
-            for batch in batches:
-                places = (mix(batch.column("key").to_numpy().view(np.uint64)) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
-                np.bitwise_or.at(bits, places >> 3, np.uint8(1) << (places & 7).astype(np.uint8))
-            yield from sketches.blocks(bits.reshape(-1, BLOCK))
-
-        # Colliding fingerprints may stand for pairs whatever size their pointer has.
-        tables = found.where("n = 2 OR collides").select("key").mapInArrow(fill, sketches.SCHEMA)
-        return sketches.merged(tables, (1 << PAIR_BITS >> 3) // BLOCK, "uint8", _add_bits)
-
     def texts(self, found: DataFrame) -> DataFrame:
         """``lang``, ``phrase``, ``n`` and ``count`` of the counted phrases that don't collide."""
         asked = found.where("NOT collides").groupBy("row_key").agg(F.collect_list(F.struct("at", "n", "count")).alias("asked"))
+        # Pointers name the text with the smallest key, so few texts are named, and only those are shuffled.
+        bits = self.docs.sparkSession.sparkContext.broadcast(key_bits(asked.select("row_key")))
+
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if len(bits.value):
+                    yield batch.filter(pa.array(_holds(bits.value, batch.column("row_key").to_numpy().view(np.uint64))))
+
         # Copies of a text have the same key: one of them is enough.
-        named = self.docs.join(asked.select("row_key"), "row_key", "left_semi").dropDuplicates(["row_key"])
+        named = self.docs.mapInArrow(keep, self.docs.schema).dropDuplicates(["row_key"])
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
@@ -244,7 +267,8 @@ def frequent_phrases(
     short = counter.count(range(3))
     out = counter.texts(short).union(counter.recount(short, range(3)))
     if max_words > 2:
-        pairs = counter.pair_bits(short)
+        # Colliding fingerprints may stand for pairs, whatever size their pointer has.
+        pairs = key_bits(short.where("n = 2 OR collides").select("key"))
         if len(pairs):
             sizes = range(3, max_words + 1)
             long = counter.count(sizes, docs.sparkSession.sparkContext.broadcast(pairs))
