@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchweave.llm import (
+    alignment,
     cotraining,
     jaccard,
     language_model,
@@ -99,3 +100,8 @@ def documents_without_common_lines(spark: SparkSession, data_dir: str) -> DataFr
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 strongest collocations of each language, of phrases that occur a hundred times or more."""
     return phrases.collocations(read_table(spark, data_dir, "documents"), min_count=100, max_words=5, top=2000)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers match in each document, and how usual their pairs are."""
+    return alignment.align_tokenizers(read_table(spark, data_dir, "documents"))
