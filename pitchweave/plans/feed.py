@@ -350,9 +350,9 @@ def batter_extension_profile(spark: SparkSession, data_dir: str, cfg: StudyConfi
     return out.select("batter", "name", "pas", "extended", "flagged_fouls", "extended_out_rate")
 
 
-def extension_rate_by_pitcher_season(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Per pitcher and season in the cohort (no workload rule): share of PAs extended and their out rate."""
-    p = cohort_ops.exclude_date_ranges(common.pitches(spark, data_dir), cfg.excluded_dates)
+def single_pitcher_results(pitches: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """``game_pk``, ``pitcher``, ``game_year``, ``extended`` and ``outcome`` of the cohort's PAs, without the workload rule."""
+    p = cohort_ops.exclude_date_ranges(pitches, cfg.excluded_dates)
     p = cohort_ops.keep_single_pitcher(p)
     pa = p.groupBy(*STUDY_PA_KEY).agg(
         F.max(F.struct("pitch_number", "balls", "strikes", "events")).alias("_last"),
@@ -360,12 +360,18 @@ def extension_rate_by_pitcher_season(spark: SparkSession, data_dir: str, cfg: St
         F.max("game_year").alias("game_year"),
     )
     ext = (F.col("_last.pitch_number") - (F.col("_last.balls") + F.col("_last.strikes") + F.lit(1))) > 0
-    pa = pa.select("pitcher", "game_year", ext.alias("_ext"), is_out(F.col("_last.events"), cfg.out_events).alias("_out"))
+    out = is_out(F.col("_last.events"), cfg.out_events)
+    return pa.select("game_pk", "pitcher", "game_year", ext.alias("extended"), out.alias("outcome"))
+
+
+def extension_rate_by_pitcher_season(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Per pitcher and season in the cohort (no workload rule): share of PAs extended and their out rate."""
+    pa = single_pitcher_results(common.pitches(spark, data_dir), cfg)
     g = pa.groupBy("pitcher", "game_year").agg(
         F.count(F.lit(1)).alias("pas"),
-        F.count_if("_ext").alias("extended"),
-        F.avg(F.when(F.col("_ext"), F.col("_out"))).alias("extended_out_rate"),
-    )
+        F.count_if("extended").alias("_extended"),
+        F.avg(F.when(F.col("extended"), F.col("outcome"))).alias("extended_out_rate"),
+    ).withColumnRenamed("_extended", "extended")
     return g.select(
         "pitcher", "game_year", "pas", "extended", safe_ratio("extended", "pas").alias("extended_share"), "extended_out_rate"
     )

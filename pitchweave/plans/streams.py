@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchweave.config import DEFAULT, PITCH_KEY, StudyConfig
 from pitchweave.plans.feed import loaded_pitches, write_revised
 from pitchweave.sources.tables import fresh_folder, stream_source
-from pitchweave.streaming import jobs
+from pitchweave.streaming import alerts, jobs
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -51,3 +51,11 @@ def stream_pitch_revisions(spark: SparkSession, data_dir: str, cfg: StudyConfig
     folder, files = stream_source(spark, data_dir, "pitch_revisions")
     jobs.ingest_revisions(spark, folder, table, checkpoint, file_glob=files).awaitTermination()
     return write_revised(jobs.revised_pitches(spark, loaded_pitches(spark, data_dir), table), data_dir)
+
+
+def live_foul_battle_alerts(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, *, min_fouls: int = 3) -> DataFrame:
+    """Watch the feed as it arrives and raise one alert for each PA that reaches ``min_fouls`` two-strike fouls."""
+    table, checkpoint = _folders(spark, "foul-battle-alerts")
+    folder, files = stream_source(spark, data_dir, "pitch_log")
+    alerts.alert_foul_battles(spark, folder, table, checkpoint, min_fouls=min_fouls, file_glob=files).awaitTermination()
+    return alerts.raised_alerts(spark, table)

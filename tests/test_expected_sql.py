@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from pitchweave.plans import feed, feed_sql, modeling, modeling_sql, sampling, study, study_sql
+from pitchweave.plans import effects, effects_sql, feed, feed_sql, modeling, modeling_sql, sampling, study, study_sql
 
-MODULES = ((study, study_sql), (modeling, modeling_sql), (feed, feed_sql), (sampling, None))
+MODULES = ((study, study_sql), (modeling, modeling_sql), (feed, feed_sql), (effects, effects_sql), (sampling, None))
 
 
 def _cases():
