@@ -6,3 +6,10 @@ across a cluster, and reports error rates by sequence length and token mix by
 position. Operators are plain ``DataFrame -> DataFrame`` functions; ``plans`` composes
 them into the jobs a team runs.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in tasks travel with them: executors don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
