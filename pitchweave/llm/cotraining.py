@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchweave.llm.calibration import calibrated, probabilities
+from pitchweave.llm.store import received, shared
 from pitchweave.llm.text import mix, small_batches, utf8
 
 # Documents with a label, and without one, that are trained on at most.
@@ -161,17 +162,18 @@ def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     documents of the calibration set are kept. Without enough labels, scores are null and
     all rows are kept. Null texts and page data count as empty; other columns are not used.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit(docs, labels))
+    sent = shared(docs.sparkSession, fit(docs, labels))
     names = ["doc_id", "content_score", "page_score", "score", "kept"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = received(sent)
         for batch in small_batches(batches):
-            if model.value is None:
+            if model is None:
                 found = [pa.nulls(batch.num_rows, pa.float64())] * 3
                 kept = np.ones(batch.num_rows, bool)
             else:
-                found = model.value.scores([content_view(batch.column("text")), page_view(batch)])
-                kept = found[2] >= model.value.threshold
+                found = model.scores([content_view(batch.column("text")), page_view(batch)])
+                kept = found[2] >= model.threshold
                 found = [pa.array(f.astype(float)) for f in found]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *found, pa.array(kept)], names=names)
 

@@ -1,12 +1,18 @@
 """Scoring texts with a trigram language model that Spark counts over the corpus.
 
-Every word, pair and triple of the texts is counted, however rare, in tables that grow
-with the corpus. Level by level, joins turn the counts into probabilities: each n-gram
-gives up a part of its count, and what a context's n-grams give up is shared out by the
-next shorter context (interpolated absolute discounting). The tables also hold the n-grams
-that only held-out texts have, so every token of every text finds its probability by one
-join. The most frequent entries go to every executor as well: tokens found there are not
-shuffled, and no key of the join has many rows.
+Every word, pair and triple of the training texts takes part, however rare. The model is
+never in one place: its tries grow in number with the corpus, and each holds the n-grams of
+some contexts.
+
+1. Every task writes its texts as runs: a list of distinct words and a number for each token.
+2. Each run lists its n-grams once, sorted by context, and sends every trie its share.
+3. A trie adds up the lists, and answers each run with quantised probabilities in the order
+   of its list, those of n-grams that only held-out texts have included.
+4. Each run puts the answers together to scores of its texts.
+
+So a text's tokens are never shuffled as rows, and a common word costs one entry a run. An
+n-gram's probability is mixed with that of the next shorter one, which counts as a fixed
+number of further tokens of the context.
 """
 
 from __future__ import annotations
@@ -18,15 +24,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchweave.llm.gram_trie import EliasFano
+from pitchweave.llm.gram_trie import GramTrie, restored
+from pitchweave.llm.packed import pack, unpack
 from pitchweave.llm.store import saved
 from pitchweave.llm.text import batch_words, mix, small_batches
 
-# Words and triples that make up at least this share of all tokens are looked up without a shuffle.
-LOCAL_SHARE = 1 << 20
-# What pairs and triples give up of their counts.
-DISCOUNT = 0.75
-END, BEGIN = mix(np.array([0x454E44, 0x424547], np.uint64))
+# Tokens of one run and documents in it; tokens of the corpus for each trie.
+RUN_TOKENS = 1 << 22
+RUN_DOCUMENTS = 1 << 16
+TRIE_TOKENS = 1 << 21
+# Further tokens of a context that the next shorter n-gram's probability counts for: on
+# held-out prose, larger weights for pairs and smaller ones for triples did best.
+PAIR_WEIGHT = 2000.0
+TRIPLE_WEIGHT = 6.0
+END, BEGIN, AFTER = mix(np.array([0x454E44, 0x424547, 0x414654], np.uint64))
+CONTEXT_BITS = 48
+
+ROWS = "array<struct<doc_id:long,held_out:boolean,n_tokens:long>>"
+ANSWER = "run long, part int, kind string, data binary, n long, kinds long"
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -36,59 +51,181 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(lower=True), ends, np.uint64(END)), np.append(0, ends + np.arange(1, len(ends) + 1))
 
 
-def _chained(a: np.ndarray, b: np.ndarray, turn: int) -> np.ndarray:
-    """One hash for ``a`` followed by ``b``; ``_gram`` is the same in Spark."""
-    return a ^ (b << np.uint64(turn) | b >> np.uint64(64 - turn))
-
-
-def _gram(turn: int) -> Column:
-    turned = F.shiftleft("shorter", turn).bitwiseOR(F.shiftrightunsigned("shorter", 64 - turn))
-    return F.col("context").bitwiseXOR(turned)
-
-
-# How far the second hash is turned in pairs and in triples.
-PAIR, TRIPLE = 5, 17
+def _run(number: int, found: list[np.ndarray], rows: list[dict]) -> dict:
+    """One run: its words, most frequent first, how often training texts have them, and the tokens as places in that list."""
+    words, place, seen = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    order = np.argsort(-seen, kind="stable")
+    rank = np.empty(len(words), np.uint32)
+    rank[order] = np.arange(len(words))
+    place = rank[place]
+    trained = np.repeat([not r["held_out"] for r in rows], [r["n_tokens"] for r in rows])
+    n = np.bincount(place[trained], minlength=len(words)).astype(np.uint32)
+    return {"run": number, "words": pack(words[order], n), "tokens": pack(place), "rows": rows, "n": len(place)}
 
 
-def _levels(texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Where each text begins; then for words, pairs and triples the context of each token and its next shorter n-gram.
+def _runs(docs: DataFrame) -> DataFrame:
+    row = pa.struct([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64())])
+    to_arrow = pa.schema([("run", pa.int64()), ("words", pa.binary()), ("tokens", pa.binary()), ("rows", pa.list_(row)), ("n", pa.int64())])
 
-    Two marks stand before each text, so every token ends a triple.
-    """
-    found, begins = tokens(texts)
-    before = np.append(BEGIN, found[:-1])
-    before[begins[:-1]] = BEGIN
-    pair = _chained(before, found, PAIR)
-    context = np.append(BEGIN, pair[:-1])
-    context[begins[:-1]] = _chained(BEGIN, BEGIN, PAIR)
-    return begins, [(np.zeros_like(found), found), (before, found), (context, pair)]
-
-
-def _counted(docs: DataFrame, level: int) -> DataFrame:
-    """``context``, ``shorter``, ``n`` in training texts and ``seen`` in all texts for every n-gram."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, found, rows, size = None, [], [], 0
         for batch in small_batches(batches):
-            begins, levels = _levels(batch.column("text"))
-            context, shorter = levels[level]
-            _, at, place, seen = np.unique(_chained(context, shorter, TRIPLE), return_index=True, return_inverse=True, return_counts=True)
-            trained = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(begins))
-            n = np.bincount(place[trained], minlength=len(at))
-            columns = [context[at].view(np.int64), shorter[at].view(np.int64), n, seen]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["context", "shorter", "n", "seen"])
-
-    counts = docs.select("text", "held_out").mapInArrow(count, "context long, shorter long, n long, seen long")
-    return saved(counts.groupBy("context", "shorter").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "model")
-
+            number = batch.column("task")[0].as_py() << 32 if number is None else number
+            for start in range(0, batch.num_rows, RUN_DOCUMENTS):
+                some = batch.slice(start, RUN_DOCUMENTS)
+                if rows and (size > RUN_TOKENS or len(rows) + some.num_rows > RUN_DOCUMENTS):
+                    yield pa.RecordBatch.from_pylist([_run(number, found, rows)], to_arrow)
+                    number, found, rows, size = number + 1, [], [], 0
+                hashes, begins = tokens(some.column("text"))
+                found.append(hashes)
+                size += len(hashes)
+                columns = some.column("doc_id").to_pylist(), some.column("held_out").to_pylist(), np.diff(begins).tolist()
+                rows += [{"doc_id": d, "held_out": h, "n_tokens": n} for d, h, n in zip(*columns, strict=True)]
+        if rows:
+            yield pa.RecordBatch.from_pylist([_run(number, found, rows)], to_arrow)
+
+    chosen = docs.select("doc_id", "text", "held_out", F.spark_partition_id().alias("task"))
+    return saved(chosen.mapInArrow(write, f"run long, words binary, tokens binary, rows {ROWS}, n long"), "model")
+
+
+class _Grams:
+    """The n-grams of a run: each token after the two before it, and one mark after each text's end.
+
+    The mark makes every pair the context of something, so a pair's count is its context's.
+    """
 
-def _interpolated(counts: DataFrame, lower: DataFrame, turn: int) -> DataFrame:
-    """``gram``, ``seen`` and probability ``p`` of all n-grams, from the ``p`` of the next shorter ones."""
-    contexts = counts.where("n > 0").groupBy("context").agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
-    own = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / F.col("total")
-    shared = DISCOUNT * F.col("kinds") / F.col("total")
-    p = F.coalesce(own + shared * F.col("lower"), "lower")  # an unknown context says nothing
-    lower = lower.select(F.col("gram").alias("shorter"), F.col("p").alias("lower"))
-    return counts.join(contexts, "context", "left").join(lower, "shorter").select(_gram(turn).alias("gram"), "seen", p.alias("p"))
+    def __init__(self, words: np.ndarray, place: np.ndarray, sizes: np.ndarray) -> None:
+        # Two marks stand before each text and one after it.
+        ends = np.cumsum(sizes)
+        text = np.insert(words[place], np.repeat(np.append(0, ends[:-1]), 2), BEGIN)
+        text = np.insert(text, ends + 2 * np.arange(1, len(ends) + 1), AFTER)
+        self.grams = np.repeat(np.cumsum(sizes + 3) - sizes - 3, sizes + 1) + np.arange(ends[-1] + len(sizes)) - np.repeat(ends - sizes + np.arange(len(sizes)), sizes + 1)
+        first, second, third = (text[self.grams + k] for k in range(3))
+        self.second = second
+        context = mix(first ^ (second << np.uint64(5) | second >> np.uint64(59))) >> np.uint64(64 - CONTEXT_BITS)
+        follower = (mix(third) >> np.uint64(32)).astype(np.uint32)
+        order = np.lexsort((follower, context))
+        context, follower = context[order], follower[order]
+        new_context = np.append(True, context[1:] != context[:-1])
+        new = new_context | np.append(True, follower[1:] != follower[:-1])
+        self.of = np.empty(len(order), np.int64)  # place of each gram in the list
+        self.of[order] = np.cumsum(new) - 1
+        self.contexts, self.followers = context[new_context], follower[new]
+        self.context_of = (np.cumsum(new_context) - 1)[new]  # context of each entry
+
+
+def _parts(keys: np.ndarray, width: int, bits: int) -> np.ndarray:
+    """Where the sorted ``keys`` of ``width`` bits pass from one part to the next."""
+    edges = np.arange(1 << bits, dtype=np.uint64) << np.uint64(width - bits)
+    return np.append(np.searchsorted(keys, edges), len(keys))
+
+
+def _lists(runs: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
+    """Each run's words and n-grams with their training counts, one row for each part."""
+
+    def rows(number: int, cuts: np.ndarray, cut) -> pa.RecordBatch:
+        some = np.flatnonzero(np.diff(cuts))
+        data = [cut(cuts[k], cuts[k + 1]) for k in some]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(some), number)), pa.array(some, pa.int32()), pa.array(data, pa.binary())], names=["run", "part", "data"]
+        )
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run, data in zip(batch.column("run").to_pylist(), batch.column("words").to_pylist(), strict=True):
+                found, n = unpack(data, "u8", "u4")
+                order = np.argsort(found)
+                found, n = found[order], n[order]
+                yield rows(run, _parts(found, 64, bits), lambda a, b, f=found, n=n: pack(np.diff(f[a:b], prepend=np.uint64(0)), n[a:b]))
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in batch.to_pylist():
+                sizes, held = np.array(run["n_tokens"], np.int64), np.array(run["held_out"], bool)
+                found = _Grams(unpack(run["words"], "u8", "u4")[0], unpack(run["tokens"], "u4")[0], sizes)
+                n = np.bincount(found.of[np.repeat(~held, sizes + 1)], minlength=len(found.followers)).astype(np.uint32)
+                first = np.searchsorted(found.context_of, np.arange(len(found.contexts) + 1))
+
+                def cut(a: int, b: int, f: _Grams = found, n: np.ndarray = n, first: np.ndarray = first) -> bytes:
+                    i, j = first[a], first[b]
+                    return pack(np.diff(f.contexts[a:b], prepend=np.uint64(0)), np.diff(first[a : b + 1]).astype(np.uint32), f.followers[i:j], n[i:j])
+
+                yield rows(run["run"], _parts(found.contexts, CONTEXT_BITS, bits), cut)
+
+    schema = "run long, part int, data binary"
+    asked = runs.select("run", "words", "tokens", F.col("rows.held_out"), F.col("rows.n_tokens"))
+    return runs.select("run", "words").mapInArrow(words, schema), asked.mapInArrow(grams, schema)
+
+
+def _answers(lists: pa.Table, kind: str, data: list[bytes], n: int = 0, kinds: int = 0) -> pa.Table:
+    """One row for each run that asked; the first one also carries the part's totals."""
+    first = np.arange(lists.num_rows) == 0
+    return pa.table({
+        "run": lists.column("run"), "part": lists.column("part"), "kind": pa.array([kind] * lists.num_rows), "data": pa.array(data, pa.binary()),
+        "n": pa.array(np.where(first, n, 0)), "kinds": pa.array(np.where(first, kinds, 0)),
+    })
+
+
+def _count_words(lists: pa.Table) -> pa.Table:
+    """How often training texts have each word, for every run's list."""
+    found = [unpack(d, "u8", "u4") for d in lists.column("data").to_pylist()]
+    words, place = np.unique(np.concatenate([np.cumsum(w, dtype=np.uint64) for w, _ in found]), return_inverse=True)
+    counts = np.zeros(len(words), np.int64)
+    np.add.at(counts, place, np.concatenate([n for _, n in found]))
+    ends = np.cumsum([len(n) for _, n in found])[:-1]
+    return _answers(lists, "words", [pack(counts[p]) for p in np.split(place, ends)], int(counts.sum()), int((counts > 0).sum()))
+
+
+def _ask_trie(lists: pa.Table) -> pa.Table:
+    """Build the trie of some contexts from all runs' lists, and look up each list in it."""
+    found = []
+    for data in lists.column("data").to_pylist():
+        contexts, sizes, followers, n = unpack(data, "u8", "u4", "u4", "u4")
+        found.append((np.cumsum(contexts, dtype=np.uint64), np.repeat(np.arange(len(sizes)), sizes), followers, n))
+    trained = [n > 0 for *_, n in found]
+    context, follower, n = (
+        np.concatenate(c) for c in zip(*((c[of[t]], f[t], n[t]) for (c, of, f, n), t in zip(found, trained, strict=True)), strict=True)
+    )
+    order = np.lexsort((follower, context))
+    context, follower, n = context[order], follower[order], n[order].astype(np.int64)
+    new = np.flatnonzero(np.append(True, (context[1:] != context[:-1]) | (follower[1:] != follower[:-1]))[: len(order)])
+    n = np.add.reduceat(n, new) if len(new) else n
+    trie = GramTrie.of(context[new], follower[new], n, TRIPLE_WEIGHT, 1 << CONTEXT_BITS)
+    return _answers(lists, "grams", [pack(*trie.find(c.astype(np.int64), f, of)) for c, of, f, _ in found])
+
+
+def _scores(run: dict, answers: list[dict], total: int, distinct: int, texts: int) -> pa.Table:
+    """The scores of a run's texts from the answers to its two lists."""
+    words, _ = unpack(run["words"], "u8", "u4")
+    place = unpack(run["tokens"], "u4")[0]
+    rows = run["rows"]
+    sizes = np.array([r["n_tokens"] for r in rows], np.int64)
+    of_kind = lambda kind: [a["data"] for a in sorted(answers, key=lambda a: a["part"]) if a["kind"] == kind]
+    count = np.empty(len(words), np.int64)
+    count[np.argsort(words)] = np.concatenate([unpack(d, "i8")[0] for d in of_kind("words")])
+    rest, own = (np.concatenate(c) for c in zip(*(unpack(d, "u2", "u2") for d in of_kind("grams")), strict=True))
+    grams = _Grams(words, place, sizes)
+    rest, own = restored(rest)[grams.context_of[grams.of]], restored(own)[grams.of]
+
+    # Each text has one gram more than tokens: that of the mark after its end.
+    token = np.ones(len(own), bool)
+    token[np.cumsum(sizes + 1) - 1] = False
+    at = np.flatnonzero(token)
+    known = count[place]
+    single = (known + 1) / (total + distinct + 1)
+    # A pair's count is that of the next gram's context; a word's count as a context is its own.
+    pair = TRIPLE_WEIGHT / rest[at + 1] - TRIPLE_WEIGHT
+    before = np.append(0, known[:-1])
+    before[np.cumsum(sizes) - sizes] = texts
+    double = (pair + PAIR_WEIGHT * single) / (before + PAIR_WEIGHT)
+    p = own[at] + rest[at] * double
+    text = np.repeat(np.arange(len(rows)), sizes)
+    added = lambda values: pa.array(np.bincount(text, values, len(rows)))
+    return pa.table({
+        "doc_id": pa.array([r["doc_id"] for r in rows], pa.int64()), "held_out": pa.array([r["held_out"] for r in rows]),
+        "n_tokens": pa.array(sizes), "n_known": added(known > 0).cast(pa.int64()), "train_tokens": pa.array(np.full(len(rows), total)),
+        "base_score": added(np.log10(single)), "score": added(np.log10(p)),
+    })
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -97,63 +234,21 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     Tokens are words with A-Z lower-cased, then one end. Returns ``doc_id``, ``held_out``,
     ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``,
     ``base_score`` (log10, from single-token counts with one added to each) and ``score``
-    (log10 probability by the trigram model). A null text is empty and has only its end; a
-    row where ``held_out`` is null is trained on. Other columns are not used.
+    (log10 probability by the trigram model, right to about 0.0002 a token). A null text is
+    empty and has only its end; a row where ``held_out`` is null is trained on. Other
+    columns are not used.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts = _counted(docs, 0)
-    added, often = lambda c: F.coalesce(F.sum(c), F.lit(0)), lambda n: F.count_if(F.col("n") == n)
-    total, tokens_seen, distinct, once, twice = counts.agg(added("n"), added("seen"), F.count_if(F.col("n") > 0), often(1), often(2)).first()
-    discount = max(1, once) / max(1, once + 2 * twice)
-    # What is taken off the words goes evenly to all of them and one unknown one.
-    shared = discount * distinct / (distinct + 1) if total else 1.0
-    p = (F.greatest(F.col("n") - discount, F.lit(0.0)) + shared) / max(total, 1)
-    words = counts.select(F.col("shorter").alias("gram"), "n", "seen", p.alias("p"))
-    pairs = saved(_interpolated(_counted(docs, 1), words, PAIR), "model")
-    triples = _interpolated(_counted(docs, 2), pairs, TRIPLE)
-    values = saved(
-        words.select("gram", "seen", F.signum("n").cast("int").alias("known"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).cast("float").alias("score"))
-        .union(triples.select("gram", "seen", F.lit(0), F.lit(0.0), F.log10("p").cast("float"))),
-        "model",
-    )
-    sums = ("known", "base", "score")
-    table = values.where(F.col("seen") * LOCAL_SHARE >= tokens_seen).select(F.shiftrightunsigned("gram", 1).alias("key"), *sums).toArrow().sort_by("key")
-    # Keys are cut to 63 bits, as numbers below 2^63.
-    local = docs.sparkSession.sparkContext.broadcast(
-        (EliasFano.of(table["key"].to_numpy(), 1 << 63), [table[c].to_numpy().astype(float) for c in sums])
-    )
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, tables = local.value
-        for batch in small_batches(batches):
-            begins, levels = _levels(batch.column("text"))
-            # Word and triple of each token in turn.
-            grams = np.stack([levels[0][1], _chained(*levels[2], TRIPLE)], 1).ravel()
-            at = keys.find((grams >> np.uint64(1)).view(np.int64))
-            text = np.repeat(np.arange(batch.num_rows), 2 * np.diff(begins))
-            hit, rare = at >= 0, np.flatnonzero(at < 0)
-            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, 2 * begins), pa.int32()), pa.array(grams[rare].view(np.int64)))
-            found = [pa.array(np.bincount(text[hit], x[at[hit]], batch.num_rows)) for x in tables]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(begins)), *found, lists],
-                names=["doc_id", "held_out", "n_tokens", *sums, "rare"],
-            )
-
-    schema = "doc_id long, held_out boolean, n_tokens long, known double, base double, score double, rare array<long>"
-    scored = saved(docs.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "model")
-    rare = (
-        scored.select("row", F.explode("rare").alias("gram"))
-        .join(values.select("gram", *sums), "gram")
-        .groupBy("row")
-        .agg(*(F.sum(c).alias(f"rare_{c}") for c in sums))
-    )
-    whole = lambda c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        whole("known").cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (whole("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        whole("score").alias("score"),
-    )
+    runs = _runs(docs)
+    size, texts = runs.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.size(F.filter("rows", lambda r: ~r["held_out"]))), F.lit(0))).first()
+    bits = max(4, (size // TRIE_TOKENS).bit_length())
+    words, grams = _lists(runs, bits)
+    counted = saved(words.groupBy("part").applyInArrow(_count_words, ANSWER), "model")
+    total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+    answers = counted.union(grams.groupBy("part").applyInArrow(_ask_trie, ANSWER)).select("run", "part", "kind", "data")
+
+    def finish(run: pa.Table, answers: pa.Table) -> pa.Table:
+        return _scores(run.to_pylist()[0], answers.to_pylist(), total, distinct, texts)
+
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return runs.groupBy("run").cogroup(answers.groupBy("run")).applyInArrow(finish, schema)

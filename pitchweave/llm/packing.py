@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pitchweave.llm.store import saved
+from pitchweave.llm.store import received, saved, shared
 from pitchweave.llm.text import batch_words, small_batches
 from pitchweave.operators.ranking import bucket_bits, numbered
 
@@ -132,9 +132,9 @@ def default_tokenizer() -> str:
 
 
 class WordEncoder:
-    """Token ids of whole batches by a tokenizer that lower-cases words and never joins them.
+    """Token ids of whole batches by a tokenizer that never joins words, so each needs to be encoded only once.
 
-    So each word needs to be encoded only once, whatever its capitals.
+    Capitals count: special tokens are known only as they are written.
     """
 
     def __init__(self, definition: str) -> None:
@@ -165,7 +165,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text followed by ``END``, and where each text begins."""
         words = batch_words(texts)
-        distinct, sample, place = np.unique(words.hashes(lower=True), return_index=True, return_inverse=True)
+        distinct, sample, place = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
         new = np.flatnonzero(~np.isin(distinct, self.known, assume_unique=True))
@@ -182,12 +182,12 @@ class WordEncoder:
 
 def _pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     with open(tokenizer, encoding="utf-8") as f:
-        # A worker keeps a broadcast object, so the words that one task has encoded help the next.
-        encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(f.read()))
+        sent = shared(docs.sparkSession, WordEncoder(f.read()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = received(sent)  # with the words that earlier tasks of this worker have encoded
         for batch in small_batches(batches):
-            ids, bounds = encoder.value.encode(batch.column("text"))
+            ids, bounds = encoder.encode(batch.column("text"))
             sizes = np.diff(bounds)
             pieces = -(-sizes // capacity)
             doc = np.repeat(np.arange(len(sizes)), pieces)
@@ -219,12 +219,13 @@ def pack(docs: DataFrame, *, capacity: int = 2048, tokenizer: str | None = None)
     for r in pieces.groupBy("length").count().collect():  # at most ``capacity`` rows
         counts[r["length"]] = r["count"]
     total, counts[capacity] = int(counts.sum()), 0  # full pieces need no company
-    places = docs.sparkSession.sparkContext.broadcast(Places.of(configurations(counts, capacity), capacity))
+    sent = shared(docs.sparkSession, Places.of(configurations(counts, capacity), capacity))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = received(sent)
         for batch in batches:
             length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
-            sequence, offset = places.value.find(length, rank - 1)
+            sequence, offset = places.find(length, rank - 1)
             kept = [batch.column(c) for c in ("doc_id", "piece", "start", "length", "ids_crc32")]
             yield pa.RecordBatch.from_arrays(
                 [*kept, pa.array(sequence), pa.array(offset)],

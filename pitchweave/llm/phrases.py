@@ -3,8 +3,9 @@
 Phrases are counted by fingerprint, never as text. Prefix polynomials over the word hashes
 of a batch give the Rabin-Karp fingerprint of every phrase at once. Rare phrases, by far the
 most, are sieved out before anything is shuffled: a table of a fixed size counts all phrases
-by hash range, and a phrase can't be frequent in a range that isn't. Single words and pairs
-come first; longer phrases count only where all their pairs are frequent.
+by hash range, and a phrase can't be frequent in a range that isn't. Single words, which are
+few beside the phrases, leave the table to these. Words and pairs come first; longer phrases
+count only where all their pairs are frequent.
 
 What is left is added up by fingerprint, with a pointer to one occurrence. Each occurrence
 also has a second, independent hash. Where one fingerprint has two of these, different
@@ -170,7 +171,7 @@ class _Counter:
     def count(self, sizes: Sequence[int], pairs=None) -> DataFrame:
         """``key``, ``n``, ``count``, a pointer (``row_key``, ``at``) and whether phrases collide, for frequent keys."""
         phrases = self._phrases(sizes, pairs)
-        frequent = self.docs.sparkSession.sparkContext.broadcast(self.sieve([n for n in sizes if n], pairs))
+        frequent = self.docs.sparkSession.sparkContext.broadcast(self.sieve([n for n in sizes if n > 1], pairs))
 
         def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held: list[list[np.ndarray]] = []
@@ -178,7 +179,7 @@ class _Counter:
                 found, grams = phrases(batch)
                 rows = batch.column("row_key").to_numpy()
                 for n, at, keys in grams:
-                    if n:
+                    if n > 1:
                         some = _holds(frequent.value, keys) if len(frequent.value) else np.zeros(len(keys), bool)
                         at, keys = at[some], keys[some]
                     text = found.text[at]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchweave.llm.kneser_ney import ORDER, KneserNey, byte_keys
-from pitchweave.llm.store import saved
+from pitchweave.llm.store import received, saved, shared
 from pitchweave.llm.text import batch_words, mix, small_batches, utf8, windows
 from pitchweave.operators.joins import join_small
 
@@ -139,12 +139,13 @@ def _failed(found: dict[str, np.ndarray]) -> np.ndarray:
 
 def _measured(docs: DataFrame, model: KneserNey) -> DataFrame:
     """``lang``, ``good`` and the logarithm ``p`` of the perplexity of all documents that pass the simple rules."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    sent = shared(docs.sparkSession, model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = received(sent)
         for batch in small_batches(batches):
             passed = batch.filter(pa.array(~_failed(text_statistics(batch))))
-            p = np.log(_perplexities(passed, shared.value))
+            p = np.log(_perplexities(passed, model))
             yield pa.RecordBatch.from_arrays([passed.column("lang"), passed.column("good"), pa.array(p)], names=["lang", "good", "p"])
 
     return docs.select("text", "lang", "good").mapInArrow(measure, "lang string, good int, p double")
@@ -213,14 +214,15 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     with those of clashing names replaced.
     """
     model, bands = fit_bands(docs, labels)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    sent = shared(docs.sparkSession, model)
 
     names = [f.name for f in docs.schema if f.name not in {*STATISTICS, "perplexity", "base_failed", "kept"}]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = received(sent)
         for batch in small_batches(batches):
             found = text_statistics(batch)
-            p = _perplexities(batch, shared.value) if model else np.full(batch.num_rows, np.nan)
+            p = _perplexities(batch, model) if model else np.full(batch.num_rows, np.nan)
             low, high = np.array([bands.get(x, (0, np.inf)) for x in batch.column("lang").to_pylist()]).T
             failed = _failed(found)
             kept = ~failed & ~(p < low) & ~(p > high)

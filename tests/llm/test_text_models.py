@@ -14,7 +14,7 @@ from corpus import frame, words
 from pyspark.sql import functions as F
 
 from pitchweave.llm import cotraining, language_model, quality_rules
-from pitchweave.llm.gram_trie import EliasFano, places
+from pitchweave.llm.gram_trie import EliasFano, GramTrie, restored
 from pitchweave.llm.kneser_ney import KneserNey, byte_keys
 from pitchweave.llm.language_model import score_texts
 
@@ -102,12 +102,34 @@ def test_kneser_ney_probabilities_add_up_to_one():
         assert total == pytest.approx(1, abs=1e-4)
 
 
+def places(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each number in a sorted array, or -1."""
+    where = {int(v): k for k, v in enumerate(known)}
+    return np.array([where.get(int(v), -1) for v in wanted])
+
+
 @pytest.mark.parametrize(("n", "universe"), [(0, 9), (1, 1), (9, 9), (500, 10**6), (3000, 4000), (40, 10**12)])
 def test_elias_fano_finds_what_a_sorted_array_finds(n, universe):
     rng = np.random.default_rng(n)
     values = np.unique(rng.integers(0, universe, n)) if universe > 10**4 else np.sort(rng.choice(universe, n, replace=False))
     wanted = np.concatenate([values, rng.integers(0, universe, 2000)])
-    assert (EliasFano.of(values, universe).find(wanted) == places(values, wanted)).all()
+    coded = EliasFano.of(values, universe)
+    assert (coded.find(wanted) == places(values, wanted)).all()
+    assert (coded.values(np.arange(len(values))) == values).all()
+
+
+def test_trie_holds_every_follower_of_every_context():
+    rng = np.random.default_rng(4)
+    grams = Counter(zip(rng.integers(0, 300, 4000).tolist(), rng.integers(0, 50, 4000).tolist(), strict=True))
+    keys = np.array(sorted(grams))
+    trie = GramTrie.of(keys[:, 0], keys[:, 1].astype(np.uint32), np.array([grams[tuple(k)] for k in keys.tolist()]), 2.0, 1 << 48)
+    often = Counter()
+    for (context, _), n in grams.items():
+        often[context] += n
+    asked = [(c, f) for c in range(310) for f in range(52)]
+    rest, own = trie.find(np.arange(310), np.array([f for _, f in asked], np.uint32), np.array([c for c, _ in asked]))
+    assert restored(rest) == pytest.approx([2 / (often[c] + 2) for c in range(310)], rel=3e-4)
+    assert restored(own) == pytest.approx([grams[g] / (often[g[0]] + 2) for g in asked], rel=3e-4)
 
 
 def test_language_model_counts_and_improves_on_single_tokens(docs, rows, no_docs):
@@ -124,28 +146,24 @@ def test_language_model_counts_and_improves_on_single_tokens(docs, rows, no_docs
     assert score_texts(no_docs, F.lit(False)).collect() == []
 
 
-@pytest.mark.parametrize("share", [language_model.LOCAL_SHARE, 50])
-def test_language_model_uses_every_pair_and_triple(docs, rows, monkeypatch, share):
-    monkeypatch.setattr(language_model, "LOCAL_SHARE", share)
+@pytest.mark.parametrize("run_tokens", [language_model.RUN_TOKENS, 900])
+def test_language_model_uses_every_pair_and_triple(docs, rows, monkeypatch, run_tokens):
+    monkeypatch.setattr(language_model, "RUN_TOKENS", run_tokens)
     held = lambda doc_id: doc_id is not None and doc_id % 3 == 1
     texts = [(r[0], ["<", "<", *words(r[1], lower=True), "\n"]) for r in rows]
     triples = lambda found: list(zip(found, found[1:], found[2:]))
     training = [t for doc_id, found in texts if not held(doc_id) for t in triples(found)]
-    single = Counter(t[2] for t in training)
-    once, twice = (sum(n == k for n in single.values()) for k in (1, 2))
-    off, total, kinds = once / (once + 2 * twice), len(training), len(single)
-    longer = [Counter(t[3 - k :] for t in training) for k in (2, 3)]
-    contexts = [(Counter(t[3 - k : 2] for t in training), Counter(g[:-1] for g in n)) for k, n in zip((2, 3), longer, strict=True)]
-
-    def probability(triple: tuple) -> float:
-        p = (max(single[triple[2]] - off, 0) + off * kinds / (kinds + 1)) / total
-        for k, n, (often, followers) in zip((2, 3), longer, contexts, strict=True):
-            gram = triple[3 - k :]
-            if often[gram[:-1]]:
-                p = (max(n[gram] - 0.75, 0) + 0.75 * followers[gram[:-1]] * p) / often[gram[:-1]]
+    single, double, triple = (Counter(t[3 - k :] for t in training) for k in (1, 2, 3))
+    contexts = [Counter(t[3 - k : 2] for t in training) for k in (2, 3)]
+
+    def probability(gram: tuple) -> float:
+        p = (single[gram[2:]] + 1) / (len(training) + len(single) + 1)
+        for k, n, context, weight in ((2, double, contexts[0], language_model.PAIR_WEIGHT), (3, triple, contexts[1], language_model.TRIPLE_WEIGHT)):
+            p = (n[gram[3 - k :]] + weight * p) / (context[gram[3 - k : 2]] + weight)
         return p
 
-    expected = sorted((doc_id or -1, sum(math.log10(probability(t)) for t in triples(found))) for doc_id, found in texts)
+    expected = sorted((doc_id or -1, sum(math.log10(probability(t)) for t in triples(found)), len(found)) for doc_id, found in texts)
     scored = sorted((r.doc_id or -1, r.score) for r in score_texts(docs, F.col("doc_id") % 3 == 1).collect())
     assert [s[0] for s in scored] == [e[0] for e in expected]
-    assert [s[1] for s in scored] == pytest.approx([e[1] for e in expected], rel=1e-5)
+    # Quantised to one part in 4000.
+    assert all(abs(s[1] - e[1]) <= 3e-4 * e[2] for s, e in zip(scored, expected, strict=True))
