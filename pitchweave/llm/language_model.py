@@ -30,7 +30,7 @@ from pitchweave.llm.store import saved
 from pitchweave.llm.text import batch_words, mix, small_batches
 
 # Tokens of one run and documents in it; tokens of the corpus for each trie.
-RUN_TOKENS = 1 << 22
+RUN_TOKENS = 1 << 21
 RUN_DOCUMENTS = 1 << 16
 TRIE_TOKENS = 1 << 21
 # Further tokens of a context that the next shorter n-gram's probability counts for: on
@@ -99,19 +99,22 @@ class _Grams:
         ends = np.cumsum(sizes)
         text = np.insert(words[place], np.repeat(np.append(0, ends[:-1]), 2), BEGIN)
         text = np.insert(text, ends + 2 * np.arange(1, len(ends) + 1), AFTER)
-        self.grams = np.repeat(np.cumsum(sizes + 3) - sizes - 3, sizes + 1) + np.arange(ends[-1] + len(sizes)) - np.repeat(ends - sizes + np.arange(len(sizes)), sizes + 1)
-        first, second, third = (text[self.grams + k] for k in range(3))
-        self.second = second
-        context = mix(first ^ (second << np.uint64(5) | second >> np.uint64(59))) >> np.uint64(64 - CONTEXT_BITS)
-        follower = (mix(third) >> np.uint64(32)).astype(np.uint32)
+        whole = np.ones(len(text), bool)  # where a gram starts: anywhere but at the last two tokens of a text
+        last = np.cumsum(sizes + 3)
+        whole[last - 1] = whole[last - 2] = False
+        starts = np.flatnonzero(whole[:-2])
+        second = text[starts + 1]
+        context = mix(text[starts] ^ (second << np.uint64(5) | second >> np.uint64(59))) >> np.uint64(64 - CONTEXT_BITS)
+        follower = (mix(text[starts + 2]) >> np.uint64(32)).astype(np.uint32)
+        del text, second, starts, whole
         order = np.lexsort((follower, context))
         context, follower = context[order], follower[order]
         new_context = np.append(True, context[1:] != context[:-1])
         new = new_context | np.append(True, follower[1:] != follower[:-1])
-        self.of = np.empty(len(order), np.int64)  # place of each gram in the list
-        self.of[order] = np.cumsum(new) - 1
+        self.of = np.empty(len(order), np.int32)  # place of each gram in the list
+        self.of[order] = np.cumsum(new, dtype=np.int32) - 1
         self.contexts, self.followers = context[new_context], follower[new]
-        self.context_of = (np.cumsum(new_context) - 1)[new]  # context of each entry
+        self.context_of = (np.cumsum(new_context, dtype=np.int32) - 1)[new]  # context of each entry
 
 
 def _parts(keys: np.ndarray, width: int, bits: int) -> np.ndarray:

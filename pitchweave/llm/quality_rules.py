@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchweave.llm.kneser_ney import ORDER, KneserNey, byte_keys
-from pitchweave.llm.store import received, saved, shared
+from pitchweave.llm.store import saved
 from pitchweave.llm.text import batch_words, mix, small_batches, utf8, windows
 from pitchweave.operators.joins import join_small
 
@@ -139,10 +139,10 @@ def _failed(found: dict[str, np.ndarray]) -> np.ndarray:
 
 def _measured(docs: DataFrame, model: KneserNey) -> DataFrame:
     """``lang``, ``good`` and the logarithm ``p`` of the perplexity of all documents that pass the simple rules."""
-    sent = shared(docs.sparkSession, model)
+    levels = docs.sparkSession.sparkContext.broadcast(model and model.levels)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = received(sent)
+        model = KneserNey(levels.value)
         for batch in small_batches(batches):
             passed = batch.filter(pa.array(~_failed(text_statistics(batch))))
             p = np.log(_perplexities(passed, model))
@@ -214,12 +214,12 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     with those of clashing names replaced.
     """
     model, bands = fit_bands(docs, labels)
-    sent = shared(docs.sparkSession, model)
+    levels = docs.sparkSession.sparkContext.broadcast(model and model.levels)
 
     names = [f.name for f in docs.schema if f.name not in {*STATISTICS, "perplexity", "base_failed", "kept"}]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = received(sent)
+        model = levels.value and KneserNey(levels.value)
         for batch in small_batches(batches):
             found = text_statistics(batch)
             p = _perplexities(batch, model) if model else np.full(batch.num_rows, np.nan)
