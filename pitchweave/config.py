@@ -87,7 +87,7 @@ class StudyConfig:
     epochs: int = 16
     batch_size: int = 128
     validation_split: float = 0.1
-    # Tasks that train the recurrent classifier side by side; set it to the cores a cluster gives the job.
+    # Tasks that train the recurrent classifier side by side; spark.pitchweave.trainingShards overrides it for a cluster run.
     training_shards: int = 4
     report_lo: int = 4
     report_hi: int = 14

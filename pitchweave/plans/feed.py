@@ -21,7 +21,7 @@ from pitchweave.operators.pitches import distinct_pitches, first_failed_rule, ro
 from pitchweave.operators.reports import count_and_rate
 from pitchweave.operators.revisions import apply_revisions, revision_conflicts as conflicts_of
 from pitchweave.plans import common
-from pitchweave.sources.tables import latest_version, read_table, table_of, write_version
+from pitchweave.sources.tables import files_state, latest_version, read_table, table_of, write_version
 
 CLEAN_PITCH_COLUMNS = (
     "game_pk",
@@ -48,19 +48,25 @@ def clean_pitches(raw: DataFrame) -> DataFrame:
     return distinct_pitches(valid, columns=CLEAN_PITCH_COLUMNS).select(*CLEAN_PITCH_COLUMNS)
 
 
+def _clean_table(spark: SparkSession, data_dir: str) -> str:
+    """Name of the clean pitch table of this feed as it is now: more arrivals make it another one."""
+    return f"{table_of('pitches', data_dir)}/{files_state(spark, data_dir, 'pitch_log')}"
+
+
 def load_pitch_log(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Read the feed with its declared schema, quarantine invalid rows, collapse repeated
     deliveries and write the clean pitch table partitioned by season."""
+    table = _clean_table(spark, data_dir)
     raw = common.raw_pitches(spark, data_dir)
     _, rejected = split_valid(raw)
     write_version(rejected.select(*PITCH_KEY, "ingested_at", "rule"), "pitch_quarantine")
-    path = write_version(clean_pitches(raw), table_of("pitches", data_dir), partition_by=("game_year",))
+    path = write_version(clean_pitches(raw), table, partition_by=("game_year",))
     return spark.read.parquet(path).select(*CLEAN_PITCH_COLUMNS)
 
 
 def loaded_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean pitch table that ``load_pitch_log`` wrote for this feed; written first if there is none."""
-    path = latest_version(spark, table_of("pitches", data_dir))
+    """The clean pitch table that ``load_pitch_log`` wrote for this feed; written first if there is none or more has arrived."""
+    path = latest_version(spark, _clean_table(spark, data_dir))
     return spark.read.parquet(path).select(*CLEAN_PITCH_COLUMNS) if path else load_pitch_log(spark, data_dir)
 
 

@@ -152,6 +152,16 @@ def table_of(name: str, data_dir: str) -> str:
     return f"{name}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
 
 
+def files_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest of an input table's files, with their sizes and times: it changes when rows arrive or are replaced."""
+    fs, jpath = _hadoop_fs(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+    found, files = [], fs.listFiles(jpath, True)
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     """Folder and file pattern that a stream reads for one input table, stored as a file or as a folder of parts."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -173,6 +183,7 @@ __all__ = [
     "write_bundle",
     "latest_version",
     "table_of",
+    "files_state",
     "stream_source",
     "fresh_folder",
 ]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from hand_fixture import pitch_rows, write_feed
 from pitchweave.operators.revisions import apply_revisions, revision_conflicts
-from pitchweave.sources.schemas import PITCH_REVISIONS
+from pitchweave.plans import feed
+from pitchweave.sources.schemas import PITCH_LOG, PITCH_REVISIONS
 
 T0 = dt.datetime(2022, 5, 1, 12, 0, 0)
 
@@ -49,3 +51,12 @@ def test_ties_at_the_latest_time_are_reported(spark):
     rows = revision_conflicts(_log(spark)).orderBy("pitch_number").collect()
     got = [(r["pitch_number"], r["field"], r["tied"], r["values"]) for r in rows]
     assert got == [(1, "pitch_type", 2, 2), (9, "pitch_type", 2, 1)]
+
+
+def test_pitches_that_arrive_after_a_load_are_revised_too(spark, tmp_path):
+    rows = pitch_rows()
+    folder = write_feed(spark, str(tmp_path), rows[:-1])
+    spark.createDataFrame([], PITCH_REVISIONS).write.parquet(f"{folder}/pitch_revisions.parquet")
+    assert feed.apply_pitch_revisions(spark, folder).count() == len(rows) - 1
+    spark.createDataFrame(rows[-1:], PITCH_LOG).write.mode("append").parquet(f"{folder}/pitch_log.parquet")
+    assert feed.apply_pitch_revisions(spark, folder).count() == len(rows)
