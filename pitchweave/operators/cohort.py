@@ -87,6 +87,12 @@ def drop_pitch_numbers(df: DataFrame, numbers: Sequence[int] = (1, 2)) -> DataFr
     return df.where(~F.col("pitch_number").isin(list(numbers)))
 
 
+def extended_pas(df: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Pitches of extended PAs with their PA's id, extension and outcome and their own extending flag."""
+    df = add_extension_and_outcome(df, cfg.out_events).where(F.col("extended_pa_length") > 0)
+    return add_extending_flag(df).withColumn("pa_id", pa_id())
+
+
 def extended_cohort(
     pitches: DataFrame,
     cfg: StudyConfig = DEFAULT,
@@ -106,9 +112,7 @@ def extended_cohort(
     df = keep_min_workload(df, mp, bound_rows=workload_bound)
     if drop_numbers:
         df = drop_pitch_numbers(df, drop_numbers)
-    df = add_extension_and_outcome(df, cfg.out_events)
-    df = df.where(F.col("extended_pa_length") > 0)
-    return add_extending_flag(df).withColumn("pa_id", pa_id())
+    return extended_pas(df, cfg)
 
 
 def pa_facts(pitches: DataFrame, out_events: Sequence[str] = OUT_EVENTS) -> DataFrame:

@@ -33,6 +33,7 @@ def join_small(
     limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Join ``small`` into ``big``; broadcast it only when ``bound_rows`` is within ``limit``."""
+    on = on if isinstance(on, str) else list(on)
     if bound_rows <= limit:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

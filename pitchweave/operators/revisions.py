@@ -22,7 +22,8 @@ from pitchweave.operators.joins import BROADCAST_ROW_LIMIT, join_small
 REVISED_FIELDS = ("pitch_type", "description", "events")
 
 
-def _latest(cond=None):
+def latest_revision(cond=None):
+    """The greatest revision by time and id, only of rows that meet ``cond`` if given."""
     order = F.struct("revised_at", "revision_id", "action", "new_value")
     if cond is not None:
         order = F.when(cond, order)
@@ -32,8 +33,8 @@ def _latest(cond=None):
 def revision_summary(revisions: DataFrame, fields: tuple[str, ...] = REVISED_FIELDS) -> DataFrame:
     """One row per revised pitch key: count, whether deleted, and each field's governing revision."""
     distinct = revisions.dropDuplicates(["revision_id"])
-    aggs = [F.count(F.lit(1)).alias("revisions"), _latest().alias("_last")]
-    aggs += [_latest(F.col("field") == f).alias(f"_rev_{f}") for f in fields]
+    aggs = [F.count(F.lit(1)).alias("revisions"), latest_revision().alias("_last")]
+    aggs += [latest_revision(F.col("field") == f).alias(f"_rev_{f}") for f in fields]
     return distinct.groupBy(*PITCH_KEY).agg(*aggs).withColumn("_deleted", F.col("_last.action") == "delete").drop("_last")
 
 

@@ -52,7 +52,7 @@ WHERE NOT coalesce(balls BETWEEN 0 AND 3 AND strikes BETWEEN 0 AND 2 AND pitch_n
   AND game_year = year(game_date) AND away_team <> home_team, false)
 """
 
-_REVISED = f"""
+REVISED_CTES = f"""
 clean AS ({LOAD_PITCH_LOG_SQL}),
 rv AS (SELECT DISTINCT ON (revision_id) * FROM pitch_revisions),
 lastall AS (
@@ -81,12 +81,12 @@ revised AS (
 )"""
 
 APPLY_PITCH_REVISIONS_SQL = f"""
-WITH {_REVISED}
+WITH {REVISED_CTES}
 SELECT game_pk, at_bat_number, pitch_number, pitch_type, description, events, revisions FROM revised
 """
 
 PITCHER_REPERTOIRE_SQL = f"""
-WITH {_REVISED},
+WITH {REVISED_CTES},
 cnt AS (SELECT pitcher, game_year, pitch_type, count(*) AS count FROM revised GROUP BY ALL)
 SELECT *, count / sum(count) OVER (PARTITION BY pitcher, game_year) AS share FROM cnt
 """

@@ -7,11 +7,12 @@ rerun starts clean without deleting the previous run's output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchweave.config import DEFAULT, PITCH_KEY, StudyConfig
 from pitchweave.plans.feed import loaded_pitches, write_revised
-from pitchweave.sources.tables import fresh_folder, stream_source
-from pitchweave.streaming import alerts, jobs
+from pitchweave.sources.tables import fresh_folder, read_table, stream_source
+from pitchweave.streaming import alerts, jobs, token_mix
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -59,3 +60,25 @@ def live_foul_battle_alerts(spark: SparkSession, data_dir: str, cfg: StudyConfig
     folder, files = stream_source(spark, data_dir, "pitch_log")
     alerts.alert_foul_battles(spark, folder, table, checkpoint, min_fouls=min_fouls, file_glob=files).awaitTermination()
     return alerts.raised_alerts(spark, table)
+
+
+def corrected_token_mix(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT, *, periods: int = 2) -> DataFrame:
+    """The study's token mix by outcome and position, kept right while corrections arrive.
+
+    The correction log arrives in ``periods`` parts, oldest corrections first, and the stream
+    resumes from its checkpoint for each of them. The result equals the mix of the corrected pitches.
+    """
+    table, checkpoint = _folders(spark, "token-mix")
+    arrivals = fresh_folder(spark, "corrections")
+    log = read_table(spark, data_dir, "pitch_revisions")
+    made = F.unix_micros(F.col("revised_at").cast("timestamp"))
+    shares = [k / periods for k in range(1, periods)]
+    ends = log.agg(F.percentile_approx(made, F.array(*map(F.lit, shares)))).first()[0] if shares else []
+    pitches = loaded_pitches(spark, data_dir)
+    part = F.lit(0)
+    for end in ends or []:
+        part = part + F.when(made > end, 1).otherwise(0)
+    for k in range(len(ends or []) + 1):
+        log.where(part == k).write.mode("append").parquet(arrivals)
+        token_mix.follow_corrections(spark, pitches, arrivals, table, checkpoint, cfg=cfg).awaitTermination()
+    return token_mix.current_mix(spark, table)

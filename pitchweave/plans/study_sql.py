@@ -27,9 +27,9 @@ p AS (
 )"""
 
 # The study's cohort up to the extension filter, for a given minimum workload.
-def cohort_ctes(min_pitches: int = 1000, drop_opening: bool = False) -> str:
+def cohort_ctes(min_pitches: int = 1000, drop_opening: bool = False, pitches: str = DISTINCT_PITCHES_CTE) -> str:
     drop = "WHERE pitch_number NOT IN (1, 2)" if drop_opening else ""
-    return f"""{DISTINCT_PITCHES_CTE},
+    return f"""{pitches},
 d AS (SELECT * FROM p WHERE game_date IS NOT NULL AND NOT ({_EXCLUDED})),
 sp AS (
   SELECT * FROM d

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchweave.config import DEFAULT, PITCH_KEY, StudyConfig
-from pitchweave.functions.columns import is_out, pa_id
+from pitchweave.functions.columns import is_out
 from pitchweave.operators import cohort as cohort_ops
 from pitchweave.operators.pitches import distinct_pitches, first_failed_rule
-from pitchweave.operators.revisions import REVISED_FIELDS, apply_summary
+from pitchweave.operators.revisions import REVISED_FIELDS, apply_summary, latest_revision
 from pitchweave.operators.sequences import build_sequences, drop_blocked_sequences
 from pitchweave.sources.schemas import PITCH_LOG, PITCH_REVISIONS
 from pitchweave.streaming.upserts import read_current, write_batch
@@ -121,8 +121,7 @@ def _rebuild_sequences(batch: DataFrame, table_dir: str, batch_id: int, cfg: Stu
     clean = distinct_pitches(pitches)
     df = cohort_ops.exclude_date_ranges(clean, cfg.excluded_dates)
     df = cohort_ops.keep_single_pitcher(df)
-    df = cohort_ops.add_extension_and_outcome(df, cfg.out_events).where(F.col("extended_pa_length") > 0)
-    df = cohort_ops.add_extending_flag(df).withColumn("pa_id", pa_id())
+    df = cohort_ops.extended_pas(df, cfg)
     sequence = F.struct("pa_id", "batter", "pitcher", "pitches", "tokens", "outcome")
     seqs = drop_blocked_sequences(build_sequences(df), cfg.blocked_types)
     seqs = seqs.groupBy("game_pk", "at_bat_number").agg(F.collect_list(sequence).alias("sequences"))
@@ -151,11 +150,6 @@ def current_sequences(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_current(spark, table_dir, ("game_pk", "at_bat_number"), PA_SEQUENCES).selectExpr("inline(sequences)")
 
 
-def _latest(cond=None):
-    order = F.struct("revised_at", "revision_id", "action", "new_value")
-    return F.max(F.when(cond, order) if cond is not None else order)
-
-
 def ingest_revisions(
     spark: SparkSession, folder: str, table_dir: str, checkpoint: str, *, file_glob: str = "*.parquet",
     max_files: int | None = None, until_done: bool = True,
@@ -164,8 +158,8 @@ def ingest_revisions(
     raw = read_stream(spark, folder, file_glob, PITCH_REVISIONS, max_files)
     agg = raw.groupBy(*PITCH_KEY).agg(
         F.collect_set("revision_id").alias("_ids"),
-        _latest().alias("_last"),
-        *[_latest(F.col("field") == f).alias(f"_rev_{f}") for f in REVISED_FIELDS],
+        latest_revision().alias("_last"),
+        *[latest_revision(F.col("field") == f).alias(f"_rev_{f}") for f in REVISED_FIELDS],
     )
     rows = agg.select(
         *PITCH_KEY,
