@@ -4,10 +4,11 @@ Only the number of pieces of each length matters to the packing, and there are a
 as many lengths as a sequence has tokens. So the driver solves the packing over this
 histogram, however many documents there are: a linear program over configurations (which
 lengths share a sequence) is approximated by multiplicative weights. Each step prices the
-lengths that are still short of cover and finds the most valuable configuration by
-dynamic programming. The solution is rounded down, and what it leaves is packed largest
-first. If packing everything largest first needs fewer sequences, as it may with few
-pieces, that plan is taken. Spark then numbers the pieces of each length and looks up each one's place.
+lengths that are still short of cover and finds, by dynamic programming, the most valuable
+configurations with them. Full ones are rounded up as far as there are pieces; the program
+is then solved again for what is left. The last pieces are packed largest first. If packing
+everything largest first needs fewer sequences, as it may with few pieces, that plan is
+taken. Spark then numbers the pieces of each length and looks up each one's place.
 """
 
 from __future__ import annotations
@@ -28,55 +29,84 @@ from pitchweave.llm.text import batch_words, small_batches
 from pitchweave.operators.ranking import bucket_bits, numbered
 
 END = 0
-STEPS = 150
+# The program is solved so many times, each time in so many steps over what rounding left; a step adds so many configurations.
+PASSES, STEPS, COLUMNS = 6, 40, 32
 # Words encoded in one call, and encoded words that a task remembers.
 ENCODE_WORDS = 512
 REMEMBERED_WORDS = 1_000_000
 
 
-def best_configuration(values: np.ndarray, capacity: int) -> np.ndarray:
-    """The lengths, with repeats, of greatest total value that fit; ``values[k]`` is length ``k``'s."""
+def _fillings(values: np.ndarray, capacity: int) -> np.ndarray:
+    """For each amount of room a length of the most valuable content; ``values[k]`` is length ``k``'s."""
     best, took = np.zeros(capacity + 1), np.zeros(capacity + 1, int)
     for room in range(1, capacity + 1):
         gains = best[room - 1 :: -1] + values[1 : room + 1]
         took[room] = gains.argmax() + 1
         best[room] = gains[took[room] - 1]
-    out, room = [], capacity
+    return took
+
+
+def _shape(took: np.ndarray, values: np.ndarray, capacity: int, first: int = 0) -> np.ndarray:
+    """How often each length occurs in the best configuration, which holds ``first`` if given."""
+    out, room = [first], capacity - first
     while room > 0:
         if values[took[room]] > 0:  # otherwise this much room stays empty
             out.append(took[room])
         room -= took[room]
-    return np.bincount(out, minlength=capacity + 1) if out else np.zeros(capacity + 1, int)
+    shape = np.bincount(out, minlength=capacity + 1)
+    shape[0] = 0
+    return shape
 
 
-def configurations(counts: np.ndarray, capacity: int, steps: int = STEPS) -> list[tuple[np.ndarray, int]]:
-    """Configurations and how many sequences use each; together they hold exactly ``counts`` pieces per length."""
+def best_configuration(values: np.ndarray, capacity: int) -> np.ndarray:
+    """The lengths, with repeats, of greatest total value that fit."""
+    return _shape(_fillings(values, capacity), values, capacity)
+
+
+def _program(counts: np.ndarray, capacity: int, steps: int) -> list[tuple[np.ndarray, float]]:
+    """Configurations and the fractional use of each, as multiplicative weights find them."""
     wanted = counts.astype(float)
     asked = wanted > 0
     cover = np.zeros(capacity + 1)
     used: dict[bytes, float] = {}
-    sizes = np.arange(capacity + 1) / capacity
-    for _ in range(steps if asked.any() else 0):
-        # Lengths covered less than others gain weight; a piece's price is its length's weight over its count.
+    # Slightly more for a long piece than for short ones of the same length: those close gaps later.
+    sizes = (np.arange(capacity + 1) / capacity) ** 1.05
+    for _ in range(steps):
+        # Lengths covered less than others gain weight.
         weight = np.where(asked, np.exp(-8 * (cover - cover[asked].min())), 0)
-        shape = best_configuration(np.where(asked, sizes * (1 + weight), 0), capacity)
-        shape = np.minimum(shape, counts)
-        held = shape > 0
-        amount = (wanted[held] / shape[held]).min() / 8
-        cover[held] += amount * shape[held] / wanted[held]
-        used[shape.tobytes()] = used.get(shape.tobytes(), 0) + amount
-    scale = max(1.0, cover[asked].mean()) if asked.any() else 1.0
-    left, out = counts.copy(), []
-    fullness = lambda item: -(np.frombuffer(item[0], counts.dtype) * np.arange(capacity + 1)).sum()
-    for key, amount in sorted(used.items(), key=fullness):
-        shape = np.frombuffer(key, counts.dtype)
-        held = shape > 0
-        times = min(int(amount / scale), int((left[held] // shape[held]).min()))
-        if times:
-            out.append((shape, times))
-            left = left - times * shape
-    plans = out + _largest_first(left, capacity), _largest_first(counts, capacity)
-    return min(plans, key=lambda plan: sum(times for _, times in plan))
+        values = np.where(asked, sizes * (1 + weight), 0)
+        took = _fillings(values, capacity)
+        short = np.argsort(-weight * (1 + sizes), kind="stable")[:COLUMNS]
+        for length in short[asked[short]]:
+            shape = np.minimum(_shape(took, values, capacity, length), counts)
+            held = shape > 0
+            amount = (wanted[held] / shape[held]).min() / 8
+            cover[held] += amount * shape[held] / wanted[held]
+            used[shape.tobytes()] = used.get(shape.tobytes(), 0) + amount
+    scale = max(1.0, cover[asked].mean())
+    return [(np.frombuffer(key, counts.dtype), amount / scale) for key, amount in used.items()]
+
+
+def configurations(counts: np.ndarray, capacity: int, *, passes: int = PASSES, steps: int = STEPS) -> list[tuple[np.ndarray, int]]:
+    """Configurations and how many sequences use each; together they hold exactly ``counts`` pieces per length."""
+    rounded: list[tuple[np.ndarray, int]] = []
+    left = counts.copy()
+    best = _largest_first(counts, capacity)
+    needed = lambda plan: sum(times for _, times in plan)
+    for _ in range(passes if counts.any() else 0):
+        found = [x for x in _program(left, capacity, steps) if x[0] @ np.arange(capacity + 1) == capacity]
+        for shape, amount in sorted(found, key=lambda x: -np.flatnonzero(x[0])[-1]):
+            held = shape > 0
+            times = min(int(np.ceil(amount)), int((left[held] // shape[held]).min()))
+            if times:
+                rounded.append((shape, times))
+                left = left - times * shape
+        plan = rounded + _largest_first(left, capacity)
+        if needed(plan) <= needed(best):
+            best = plan
+        if not found or not left.any():
+            break
+    return best
 
 
 def _largest_first(left: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:

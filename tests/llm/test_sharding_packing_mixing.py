@@ -63,6 +63,16 @@ def test_configurations_hold_all_pieces_in_nearly_the_fewest_sequences(seed):
     assert sum(times for _, times in plan) <= 1.01 * fewest + 1
 
 
+def test_program_places_most_pieces():
+    # Few pieces of each of many lengths, mostly short, as documents have them; made up for the test.
+    lengths = np.clip(np.random.default_rng(5).gamma(1.3, 120, 3000).astype(int), 3, 511)
+    counts = np.bincount(lengths, minlength=513)
+    plan, alone = configurations(counts, 512), configurations(counts, 512, passes=0)
+    assert (sum(shape * times for shape, times in plan) == counts).all()
+    assert sum(times for _, times in plan) <= sum(times for _, times in alone)
+    assert {shape.tobytes() for shape, _ in plan} != {shape.tobytes() for shape, _ in alone}
+
+
 def test_packed_pieces_give_back_all_tokens(docs, rows, no_docs):
     tokenizer = Tokenizer.from_file(default_tokenizer())
     expected = Counter()
