@@ -1,11 +1,12 @@
 """Secret scan: rules find well-known forms, a convolutional network finds further ones.
 
 The rules report assignments to a password-like name, access keys and long hexadecimal
-strings. Every other string that looks like a token (long, without spaces, with a digit)
-is a candidate for the network, which sees it with its surroundings. The network learns
-from labelled findings: by default from the rules' own findings against the candidates
-they leave, each half of the time without the text before it, so that it must recognise
-a secret by its own form too. Its threshold keeps a wanted recall on held-out findings.
+strings. Every other string that looks like a token (six characters or more without spaces,
+with a digit or a capital inside) is a candidate for the network, which sees it with its
+surroundings; a long one is seen in overlapping pieces. The network learns from labelled
+findings: by default from the rules' own findings and from made-up secrets and harmless
+strings of many forms, in surroundings taken from the documents. Half of them lack the text before, so that the network must recognise a secret
+by its own form too. Its threshold keeps a wanted recall on held-out findings.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchweave.llm.secret_net import LENGTH, SecretNet, train, window
+from pitchweave.llm.made_strings import HARMLESS, SECRETS, made_strings
+from pitchweave.llm.secret_net import AFTER, BEFORE, HEAD, LENGTH, TAIL, SecretNet, train, window
 from pitchweave.llm.store import saved
 from pitchweave.llm.text import small_batches
 
@@ -28,11 +30,13 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
+MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
+SEEN = HEAD + TAIL  # characters of a candidate that the network sees at once
 
-# Labelled findings the network is fitted on at most, and the share of secrets it must find.
+# Labelled findings the network is fitted on at most, made-up strings besides, and the share of secrets it must find.
 MAX_EXAMPLES = 20_000
+MADE_UP = 12_000
 RECALL = 0.99
 
 
@@ -44,14 +48,15 @@ def rule_spans(text: str) -> list[tuple[int, int, int, int]]:
 
 
 def other_candidates(text: str, taken: list[tuple[int, int, int, int]]) -> list[tuple[int, int]]:
-    """Token-like strings that don't touch a finding of the rules."""
+    """Token-like strings that don't touch a finding of the rules; those too long to be seen at once in pieces."""
     out, k = [], 0
     reach = 0  # end of the findings that begin before the candidate's end
     for m in CANDIDATE.finditer(text):
         while k < len(taken) and taken[k][0] < m.end():
             reach, k = max(reach, taken[k][2]), k + 1
-        if m.start() >= reach and DIGIT.search(m[0]):
-            out.append(m.span())
+        if m.start() >= reach and MIXED.search(m[0]):
+            starts = range(m.start(), max(m.start() + 1, m.end() - TAIL), HEAD)
+            out += [(a, min(a + SEEN, m.end())) for a in starts]
     return out
 
 
@@ -96,21 +101,40 @@ def labelled_findings(found: DataFrame) -> DataFrame:
     return found.mapInArrow(_examples, "seen binary, secret boolean")
 
 
-def fit(findings: DataFrame, *, max_examples: int = MAX_EXAMPLES, recall: float = RECALL) -> SecretNet | None:
+def made_examples(surroundings: np.ndarray, count: int, *, forms=SECRETS, seed: int = 1) -> np.ndarray:
+    """Windows of ``count`` made-up strings, with text around them from the windows in ``surroundings``."""
+    made = made_strings(forms, count, seed)
+    x = np.zeros((count, LENGTH), np.uint8)
+    around = np.random.default_rng(seed).integers(len(surroundings), size=count) if len(surroundings) else None
+    for k, (before, text, after) in enumerate(made):
+        x[k] = np.frombuffer(window(before + text + after, len(before), len(before) + len(text)), np.uint8)
+        if around is not None:
+            real, b, a = surroundings[around[k]], min(len(before), BEFORE), min(len(after), AFTER)
+            x[k, : BEFORE - b] = real[b:BEFORE]
+            x[k, LENGTH - AFTER + a :] = real[LENGTH - AFTER : LENGTH - a]
+    return x
+
+
+def fit(findings: DataFrame, *, max_examples: int = MAX_EXAMPLES, made_up: int = 0, recall: float = RECALL) -> SecretNet | None:
     """Train on at most ``max_examples`` distinct findings, half of each label, picked by hash.
 
-    None if the findings hold fewer than 20 secrets or 20 other strings.
+    With ``made_up``, so many made-up strings are added, half of them secrets. The findings
+    that are not labelled as secrets then lend their surroundings only, as some may be
+    secrets that nobody has labelled. None with fewer than 20 secrets or 20 other strings.
     """
     findings = findings.distinct()
     picked = [
         findings.where(F.col("secret") == label).orderBy(F.xxhash64("seen"), "seen").limit(max_examples // 2).collect()
         for label in (True, False)
     ]
-    if min(map(len, picked)) < 20:
+    secret, other = (np.frombuffer(b"".join(r["seen"] for r in part), np.uint8).reshape(-1, LENGTH) for part in picked)
+    if made_up:
+        around = np.concatenate([secret, other])
+        secret = np.concatenate([secret, made_examples(around, made_up // 2)])
+        other = made_examples(around, made_up // 2, forms=HARMLESS, seed=2)
+    if min(len(secret), len(other)) < 20:
         return None
-    rows = [r for part in picked for r in part]
-    x = np.frombuffer(b"".join(r["seen"] for r in rows), np.uint8).reshape(-1, LENGTH)
-    return train(x, np.array([r["secret"] for r in rows]), recall=recall)
+    return train(np.concatenate([secret, other]), np.repeat([True, False], [len(secret), len(other)]), recall=recall)
 
 
 def _judged(found: pa.RecordBatch, net: SecretNet | None) -> list[list[tuple]]:
@@ -125,7 +149,13 @@ def _judged(found: pa.RecordBatch, net: SecretNet | None) -> list[list[tuple]]:
     for starts, kinds, ends in zip(*(found.column(c).to_pylist() for c in ("starts", "kinds", "ends")), strict=True):
         here = slice(at, at := at + len(starts))
         rows = zip(starts, kinds, ends, scores[here].tolist(), keep[here].tolist(), strict=True)
-        out.append(sorted(r[:4] for r in rows if r[4]))
+        spans: list[tuple] = [r[:4] for r in rows if r[4]]
+        learned: list[tuple] = []
+        for a, kind, b, score in sorted(r for r in spans if r[1] == 3):
+            if learned and a < learned[-1][2]:  # pieces of one long candidate
+                a, score = learned[-1][0], max(score, learned.pop()[3])
+            learned.append((a, kind, b, score))
+        out.append(sorted([r for r in spans if r[1] < 3] + learned))
     return out
 
 
@@ -138,7 +168,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
     empty and has no secrets; repeated rows stay; other columns are not used.
     """
     found = scan(docs)
-    net = fit(labelled_findings(found) if findings is None else findings)
+    net = fit(labelled_findings(found), made_up=MADE_UP) if findings is None else fit(findings)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
@@ -154,7 +184,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     Columns, rows and their other values stay as they are; a null text stays null.
     """
-    net = fit(labelled_findings(scan(docs)))
+    net = fit(labelled_findings(scan(docs)), made_up=MADE_UP)
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
