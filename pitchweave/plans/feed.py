@@ -20,6 +20,7 @@ from pitchweave.operators.joins import join_small
 from pitchweave.operators.pitches import distinct_pitches, first_failed_rule, row_digest, split_valid
 from pitchweave.operators.reports import count_and_rate
 from pitchweave.operators.revisions import apply_revisions, revision_conflicts as conflicts_of
+from pitchweave.operators.versions import pitch_versions as versions_of
 from pitchweave.plans import common
 from pitchweave.sources.tables import files_state, latest_version, read_table, table_of, write_version
 
@@ -99,6 +100,15 @@ def apply_pitch_revisions(spark: SparkSession, data_dir: str, cfg: StudyConfig =
     return write_revised(revised, data_dir)
 
 
+def pitch_versions(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Write every past state of the pitch table, so that a study can be run again as of any moment.
+
+    ``operators.versions.as_of`` gives the pitches as they stood at one moment.
+    """
+    versions = versions_of(loaded_pitches(spark, data_dir), read_table(spark, data_dir, "pitch_revisions"))
+    return spark.read.parquet(write_version(versions, table_of("pitch_versions", data_dir)))
+
+
 def revision_conflicts(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Pitch fields revised more than once at the same latest time."""
     return conflicts_of(read_table(spark, data_dir, "pitch_revisions"))

@@ -85,6 +85,55 @@ WITH {REVISED_CTES}
 SELECT game_pk, at_bat_number, pitch_number, pitch_type, description, events, revisions FROM revised
 """
 
+# The state of every revised pitch is worked out anew at each moment at which it may change.
+PITCH_VERSIONS_SQL = f"""
+WITH clean AS ({LOAD_PITCH_LOG_SQL}),
+rv AS (
+  SELECT DISTINCT ON (r.revision_id) r.*, greatest(r.revised_at, c.first_ingested_at) AS moment
+  FROM pitch_revisions r JOIN clean c USING (game_pk, at_bat_number, pitch_number)
+),
+moments AS (
+  SELECT game_pk, at_bat_number, pitch_number, first_ingested_at AS moment FROM clean
+  UNION SELECT game_pk, at_bat_number, pitch_number, moment FROM rv
+),
+known AS (
+  SELECT m.*, r.field, r.action, r.new_value, r.revised_at, r.revision_id
+  FROM moments m LEFT JOIN rv r
+    ON r.game_pk = m.game_pk AND r.at_bat_number = m.at_bat_number AND r.pitch_number = m.pitch_number
+    AND r.moment <= m.moment
+),
+latest AS (
+  SELECT game_pk, at_bat_number, pitch_number, moment,
+    coalesce(arg_max(action, (revised_at, revision_id)), '') <> 'delete' AS present,
+    arg_max({{'a': action, 'v': new_value}}, (revised_at, revision_id)) FILTER (WHERE field = 'pitch_type') AS pt,
+    arg_max({{'a': action, 'v': new_value}}, (revised_at, revision_id)) FILTER (WHERE field = 'description') AS de,
+    arg_max({{'a': action, 'v': new_value}}, (revised_at, revision_id)) FILTER (WHERE field = 'events') AS ev
+  FROM known GROUP BY ALL
+),
+states AS (
+  SELECT l.game_pk, l.at_bat_number, l.pitch_number, l.moment, l.present,
+    CASE WHEN pt.a = 'update' THEN pt.v ELSE c.pitch_type END AS pitch_type,
+    CASE WHEN de.a = 'update' THEN de.v ELSE c.description END AS description,
+    CASE WHEN ev.a = 'update' THEN ev.v ELSE c.events END AS events
+  FROM latest l JOIN clean c USING (game_pk, at_bat_number, pitch_number)
+),
+steps AS (
+  SELECT *, row(present, pitch_type, description, events) AS state,
+    lag(row(present, pitch_type, description, events)) OVER w AS before,
+    lead(moment) OVER w AS until
+  FROM states WINDOW w AS (PARTITION BY game_pk, at_bat_number, pitch_number ORDER BY moment)
+),
+runs AS (
+  SELECT *, count(*) FILTER (WHERE before IS NULL OR state IS DISTINCT FROM before)
+    OVER (PARTITION BY game_pk, at_bat_number, pitch_number ORDER BY moment) AS run
+  FROM steps
+)
+SELECT game_pk, at_bat_number, pitch_number, min(moment) AS valid_from,
+  nullif(arg_max(coalesce(until, TIMESTAMP '9999-01-01'), moment), TIMESTAMP '9999-01-01') AS valid_to,
+  pitch_type, description, events
+FROM runs WHERE present GROUP BY game_pk, at_bat_number, pitch_number, run, pitch_type, description, events
+"""
+
 PITCHER_REPERTOIRE_SQL = f"""
 WITH {REVISED_CTES},
 cnt AS (SELECT pitcher, game_year, pitch_type, count(*) AS count FROM revised GROUP BY ALL)
