@@ -5,24 +5,29 @@ from the counts gives every document a perplexity, and each language has a band
 perplexities that good documents keep to. Text above the band is noise or markup; text
 below it repeats itself. Bands are set on good documents that the model has not seen. In
 languages with few of those, every good document is measured by a model of the others.
+
+The model holds every n-gram. Tasks hold one part of it at a time: a small model is one part,
+and the texts then need no shuffle; with more parts, each adds up its share of every text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchweave.llm.kneser_ney import ORDER, KneserNey, byte_keys
+from pitchweave.llm.kneser_ney import GROUPS, ORDER, KneserNey, byte_keys, fit_parts, part_of
 from pitchweave.llm.store import saved
 from pitchweave.llm.text import batch_words, mix, small_batches, utf8, windows
 from pitchweave.operators.joins import join_small
 
-# Up to this many n-grams, the model keeps all.
-MAX_GRAMS = 4_000_000
+# N-grams in one part of the model, about: 12 bytes each in every task. It changes no perplexity.
+PART_GRAMS = 4_000_000
 # A spread needs this many unseen good documents, of one language or else of all. A band reaches so
 # many spreads beyond their median, or half-way to the documents labelled as bad.
 MIN_UNSEEN = 20
@@ -56,8 +61,8 @@ def _text_keys(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndar
         yield keys[inside], texts[a : a + len(keys)][inside]
 
 
-def fit_perplexity(good: DataFrame) -> KneserNey | None:
-    """The model of the ``text`` and ``lang`` of ``good``, or None without any text."""
+def fit_perplexity(good: DataFrame) -> list[Broadcast]:
+    """The parts of the model of the ``text`` and ``lang`` of ``good``; none without any text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -67,17 +72,16 @@ def fit_perplexity(good: DataFrame) -> KneserNey | None:
     counts = saved(
         good.select("text", "lang").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams"
     )
-    total = counts.agg(F.sum("n")).first()[0]
-    if not total:
-        return None
-    if counts.count() > MAX_GRAMS:
-        # Rarer n-grams are left to the shorter ones, but each language keeps its share: up to twice MAX_GRAMS remain.
-        counts = counts.withColumn("language", F.shiftrightunsigned("gram", 40))
-        languages = counts.groupBy("language").agg(F.sum("n").alias("own"))
-        enough = F.least(F.lit(total), F.col("own") * languages.count())
-        counts = counts.join(F.broadcast(languages), "language").where(F.col("n") * MAX_GRAMS >= enough)
-    kept = counts.select("gram", "n").toArrow()
-    return KneserNey.fit(kept["gram"].to_numpy().view(np.uint64), kept["n"].to_numpy())
+    parts = -(-counts.count() // PART_GRAMS)
+    # The same parts as those of ``part_of``.
+    before_last = F.shiftrightunsigned("gram", 40) * 65536 + F.shiftrightunsigned("gram", 8).bitwiseAND(65535)
+
+    def load(i: int) -> tuple[np.ndarray, np.ndarray]:
+        part = counts if parts == 1 else counts.where(before_last % GROUPS % parts == i)
+        part = part.select("gram", "n").toArrow()
+        return part["gram"].to_numpy().view(np.uint64), part["n"].to_numpy()
+
+    return [good.sparkSession.sparkContext.broadcast(levels) for levels in (fit_parts(load, parts) if parts else ())]
 
 
 def text_statistics(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -120,14 +124,56 @@ def _of_text(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
     return mix(hashes + mix(text.astype(np.uint64)))
 
 
-def _perplexities(batch: pa.RecordBatch, model: KneserNey) -> np.ndarray:
-    """Perplexity per byte of each text; NaN for a text shorter than one n-gram."""
-    total, n = np.zeros(batch.num_rows), np.zeros(batch.num_rows)
+def _log_likelihoods(batch: pa.RecordBatch, levels: list, part: int = 0, parts: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of the log-probabilities of each text's n-grams that belong to a part of the model, and their number."""
+    model, total, n = KneserNey(levels), np.zeros(batch.num_rows), np.zeros(batch.num_rows)
     for keys, texts in _text_keys(batch):
+        if parts > 1:
+            own = part_of(keys, parts) == part
+            keys, texts = keys[own], texts[own]
         total += np.bincount(texts, model.log_probabilities(keys), batch.num_rows)
         n += np.bincount(texts, minlength=batch.num_rows)
+    return total, n
+
+
+def _with_entropy(docs: DataFrame, model: list[Broadcast]) -> DataFrame:
+    """Add ``_entropy``, the mean negative log-probability of a text's n-grams, if the model has several parts.
+
+    Every part reads the texts and sends one number for each different text, so repeated texts meet in no task.
+    """
+    if len(model) < 2:
+        return docs.withColumn("_entropy", F.lit(None).cast("double"))
+    parts = len(model)
+    text = [F.coalesce("text", F.lit("")), F.col("lang").isNull(), F.coalesce("lang", F.lit(""))]
+    keyed = docs.withColumn("_text_1", F.xxhash64(*text)).withColumn("_text_2", F.xxhash64(F.lit("second"), *text))
+    keys = ["_text_1", "_text_2"]
+
+    def measured(i: int) -> DataFrame:
+        levels = model[i]
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                total, n = _log_likelihoods(batch, levels.value, i, parts)
+                yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), pa.array(total), pa.array(n)], names=[*keys, "total", "n"])
+
+        own = keyed.select(*keys, "text", "lang").mapInArrow(measure, "_text_1 long, _text_2 long, total double, n double")
+        return own.groupBy(*keys).agg(F.max("total").alias("total"), F.max("n").alias("n"))
+
+    sums = reduce(DataFrame.union, map(measured, range(parts))).groupBy(*keys)
+    entropy = sums.agg(F.try_divide(-F.sum("total"), F.sum("n")).alias("_entropy"))
+    return keyed.join(entropy, keys, "left").drop(*keys)
+
+
+def _entropies(batch: pa.RecordBatch, whole: Broadcast | None) -> np.ndarray:
+    """Logarithm of the perplexity per byte of each text; NaN for a text shorter than one n-gram.
+
+    ``whole`` is a model of one part; otherwise ``_entropy`` holds what is known.
+    """
+    if whole is None:
+        return batch.column("_entropy").cast(pa.float64()).fill_null(np.nan).to_numpy(zero_copy_only=False)
+    total, n = _log_likelihoods(batch, whole.value)
     with np.errstate(invalid="ignore"):
-        return np.exp(-total / n)
+        return -total / n
 
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -137,21 +183,19 @@ def _failed(found: dict[str, np.ndarray]) -> np.ndarray:
     return (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
 
 
-def _measured(docs: DataFrame, model: KneserNey) -> DataFrame:
+def _measured(docs: DataFrame, model: list[Broadcast]) -> DataFrame:
     """``lang``, ``good`` and the logarithm ``p`` of the perplexity of all documents that pass the simple rules."""
-    levels = docs.sparkSession.sparkContext.broadcast(model and model.levels)
+    whole = model[0] if len(model) == 1 else None
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = KneserNey(levels.value)
         for batch in small_batches(batches):
             passed = batch.filter(pa.array(~_failed(text_statistics(batch))))
-            p = np.log(_perplexities(passed, model))
-            yield pa.RecordBatch.from_arrays([passed.column("lang"), passed.column("good"), pa.array(p)], names=["lang", "good", "p"])
+            yield pa.RecordBatch.from_arrays([passed.column("lang"), passed.column("good"), pa.array(_entropies(passed, whole))], names=["lang", "good", "p"])
 
-    return docs.select("text", "lang", "good").mapInArrow(measure, "lang string, good int, p double")
+    return _with_entropy(docs.select("text", "lang", "good"), model).mapInArrow(measure, "lang string, good int, p double")
 
 
-def _cross_measured(good: DataFrame, model: KneserNey) -> DataFrame:
+def _cross_measured(good: DataFrame, model: list[Broadcast]) -> DataFrame:
     """Like ``_measured`` for good documents of small languages, each by a model of the other folds.
 
     Those that ``model`` is made from are more familiar to it than others; they are measured
@@ -166,14 +210,14 @@ def _cross_measured(good: DataFrame, model: KneserNey) -> DataFrame:
     return out
 
 
-def fit_bands(docs: DataFrame, labels: DataFrame) -> tuple[KneserNey | None, dict[str | None, tuple[float, float]]]:
+def fit_bands(docs: DataFrame, labels: DataFrame) -> tuple[list[Broadcast], dict[str | None, tuple[float, float]]]:
     """The model of good documents, and each language's lowest and highest accepted perplexity."""
     labelled = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
     labelled = join_small(docs.select("doc_id", "text", "lang"), labelled, "doc_id", bound_rows=labelled.count())
     labelled = labelled.withColumn("fold", F.pmod(F.xxhash64("doc_id", F.lit("unseen")), F.lit(FOLDS)))
     model = fit_perplexity(labelled.where("good = 1 AND fold > 0"))
-    if model is None:
-        return None, {}
+    if not model:
+        return [], {}
     measured = saved(_measured(labelled.where("good = 0 OR fold = 0"), model).where(F.col("p") < np.log(255)), "bands")
     large = [r["lang"] for r in measured.where("good = 1").groupBy("lang").count().where(F.col("count") >= MIN_UNSEEN).collect()]
     in_large = F.coalesce(F.col("lang").isin([x for x in large if x is not None]), F.lit(None in large))
@@ -214,15 +258,13 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     with those of clashing names replaced.
     """
     model, bands = fit_bands(docs, labels)
-    levels = docs.sparkSession.sparkContext.broadcast(model and model.levels)
-
+    whole = model[0] if len(model) == 1 else None
     names = [f.name for f in docs.schema if f.name not in {*STATISTICS, "perplexity", "base_failed", "kept"}]
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = levels.value and KneserNey(levels.value)
         for batch in small_batches(batches):
             found = text_statistics(batch)
-            p = _perplexities(batch, model) if model else np.full(batch.num_rows, np.nan)
+            p = np.exp(_entropies(batch, whole))
             low, high = np.array([bands.get(x, (0, np.inf)) for x in batch.column("lang").to_pylist()]).T
             failed = _failed(found)
             kept = ~failed & ~(p < low) & ~(p > high)
@@ -235,4 +277,4 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     schema = docs.select(*names).schema
     for name in STATISTICS:
         schema = schema.add(name, "long")
-    return docs.select(*names).mapInArrow(apply, schema.add("perplexity", "double").add("base_failed", "boolean").add("kept", "boolean"))
+    return _with_entropy(docs.select(*names), model).mapInArrow(apply, schema.add("perplexity", "double").add("base_failed", "boolean").add("kept", "boolean"))

@@ -64,6 +64,18 @@ def test_perplexity_bands_reject_unseen_noise_and_keep_unseen_prose(spark):
     assert all(r.kept == (r.doc_id % 4 != 0) for r in unseen)
 
 
+def test_parts_of_a_model_give_the_perplexities_of_the_whole(spark, monkeypatch):
+    docs, labels, _ = labelled(spark, 200)
+    docs = docs.union(docs.where("doc_id < 9")).union(frame(spark, [(900, None, "en", None, 0, None, None), (901, "an ber ca " * 30, None, None, 0, None, None)]))
+    found = []
+    for most in (10**6, 100):
+        monkeypatch.setattr(quality_rules, "PART_GRAMS", most)
+        rows = quality_rules.judge(docs, labels).select("doc_id", "kept", "perplexity").collect()
+        found.append(sorted(((r.doc_id, r.kept, round(r.perplexity or 0, 6)) for r in rows)))
+    assert len(quality_rules.fit_perplexity(docs)) > 3
+    assert found[0] == found[1] and len(found[0]) == 211
+
+
 def test_languages_with_few_labels_have_perplexity_bands(spark):
     docs, labels, _ = labelled(spark)
     rng = random.Random(9)
