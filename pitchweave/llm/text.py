@@ -9,6 +9,7 @@ gives the same hash to the same words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -118,6 +119,14 @@ def windows(words: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def release_memory() -> None:
+    """Give what a finished task no longer needs back to the system, as its worker process stays for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def small_batches(
     batches: Iterator[pa.RecordBatch], column: str = "text", most: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -131,5 +140,4 @@ def small_batches(
             j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + most, "right")) - 1)
             yield batch.slice(i, j - i)
             i = j
-    # The worker stays for later tasks; what this one no longer needs goes back to the system.
-    pa.default_memory_pool().release_unused()
+    release_memory()
