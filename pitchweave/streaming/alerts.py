@@ -1,60 +1,41 @@
 """Alerts while a game is on: one for each plate appearance that turns into a foul battle.
 
-Spark keeps a small state for each PA. A PA closes for good once a set time passes between
+Every micro-batch looks again at the PAs that it brings pitches of, together with their
+earlier pitches (``streaming.arrivals``). A PA closes for good once a set time passes between
 two of its pitches by their time of arrival, not by the clock, so a slow or restarted job
-gives the same alerts. The state of a closed PA shrinks to a mark, which has to stay: pitches
-corrected or delivered weeks later must not open it again.
+gives the same alerts. Pitches corrected or delivered weeks later do not open it again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitchweave.config import PA_KEY
 from pitchweave.sources.schemas import PITCH_LOG
+from pitchweave.streaming.arrivals import touched_pitches
 from pitchweave.streaming.jobs import read_stream
+from pitchweave.streaming.upserts import committed, read_current, write_batch
 
 ALERTS = "game_pk long, at_bat_number int, alerted_at timestamp_ntz, pitch_number int, pitcher long, batter long"
-_STATE = "last long, fouls int, closed boolean, seen array<int>"
-_COLUMNS = ["ingested_at", "pitch_number", "strikes", "description", "pitcher", "batter"]
+_COLUMNS = ("strikes", "description", "pitcher", "batter")
 
 
 def foul_battles(pitches: DataFrame, *, min_fouls: int, silence_minutes: int) -> DataFrame:
-    """A row of ``ALERTS`` for each PA, when its ``min_fouls``-th two-strike foul arrives."""
-    silence = pd.Timedelta(minutes=silence_minutes).value
-
-    def watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, fouls, closed, seen = state.get if state.exists else (None, 0, False, [])
-        seen = set(seen)
-        # Of repeated deliveries only the first is kept while reading, so they take no room.
-        first: dict[int, tuple] = {}
-        for frame in frames if not closed else ():
-            for row in frame[_COLUMNS].itertuples(index=False, name=None):
-                number, order = row[1], (row[0], str(row[3]))
-                if number not in seen and (number not in first or order < first[number][0]):
-                    first[number] = (order, row)
-        alert = None
-        for _, (at, number, strikes, description, pitcher, batter) in sorted(first.values(), key=lambda r: (r[0][0], r[1][1])):
-            if closed or (last is not None and at.value - last > silence):
-                closed = True
-                break
-            last = at.value
-            seen.add(number)
-            fouls += strikes == 2 and description == "foul"
-            if fouls == min_fouls:
-                alert = (*key, at, number, pitcher, batter)
-                closed = True
-        state.update((last or 0, int(fouls), closed, [] if closed else sorted(seen)))
-        if alert:
-            yield pd.DataFrame([alert], columns=["game_pk", "at_bat_number", "alerted_at", "pitch_number", "pitcher", "batter"])
+    """A row of ``ALERTS`` for each PA in which ``min_fouls`` two-strike fouls arrive while it is open.
 
-    chosen = pitches.select(*PA_KEY, *_COLUMNS)
-    return chosen.groupBy(*PA_KEY).applyInPandasWithState(watch, ALERTS, _STATE, "append", GroupStateTimeout.NoTimeout)
+    ``pitches`` holds each pitch once, as it first arrived.
+    """
+    arrival = Window.partitionBy(*PA_KEY).orderBy("ingested_at", "pitch_number")
+    so_far = arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    silent = F.col("ingested_at") > F.lag("ingested_at").over(arrival) + F.expr(f"INTERVAL {int(silence_minutes)} MINUTES")
+    foul = F.coalesce((F.col("strikes") == 2) & (F.col("description") == "foul"), F.lit(False))
+    seen = pitches.withColumn("_silent", F.coalesce(silent, F.lit(False))).withColumn("_foul", foul)
+    seen = seen.withColumn("_closed", F.max("_silent").over(so_far)).withColumn("_fouls", F.count_if("_foul").over(so_far))
+    return seen.where(~F.col("_closed") & F.col("_foul") & (F.col("_fouls") == min_fouls)).select(
+        *PA_KEY, F.col("ingested_at").alias("alerted_at"), "pitch_number", "pitcher", "batter"
+    )
 
 
 def alert_foul_battles(
@@ -62,11 +43,21 @@ def alert_foul_battles(
     file_glob: str = "*.parquet", max_files: int | None = None, until_done: bool = True,
 ) -> StreamingQuery:
     """Watch the arriving feed and append each alert to ``table_dir`` once, also across restarts."""
-    found = foul_battles(read_stream(spark, folder, file_glob, PITCH_LOG, max_files), min_fouls=min_fouls, silence_minutes=silence_minutes)
-    writer = found.writeStream.format("parquet").outputMode("append").option("path", table_dir).option("checkpointLocation", checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if committed(batch.sparkSession, table_dir, batch_id):
+            return
+        pitches, touched = touched_pitches(batch, f"{table_dir}/pitches", batch_id, _COLUMNS)
+        found = foul_battles(pitches, min_fouls=min_fouls, silence_minutes=silence_minutes)
+        if touched is not None:
+            found = found.join(raised_alerts(batch.sparkSession, table_dir).select(*PA_KEY), list(PA_KEY), "left_anti")
+        write_batch(found, table_dir, batch_id)
+
+    writer = read_stream(spark, folder, file_glob, PITCH_LOG, max_files).writeStream.foreachBatch(sink)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if until_done else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
 def raised_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(ALERTS).parquet(table_dir)
+    return read_current(spark, table_dir, PA_KEY, ALERTS)

@@ -9,17 +9,22 @@ flagged as deleted. Nothing is ever removed, so a crash cannot lose committed da
 ``compact`` keeps reads from growing with the log: it writes the current rows as a
 committed base snapshot stamped with the last batch it covers, and readers then take
 the newest base plus only the batches after it.
+
+A table whose rows can be combined, such as pitches of which the earliest arrival counts,
+gives readers and ``compact`` a ``merge``. Its batches then need to know nothing of each
+other, and a streaming job needs no state in memory.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MARK = "_COMMITTED_ATTEMPT"
+Merge = Callable[[DataFrame], DataFrame]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -51,15 +56,15 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     out.close()
 
 
-def _committed(spark: SparkSession, table_dir: str, prefix: str) -> list[tuple[int, str]]:
-    """(id, attempt path) of every committed ``<prefix><id>`` folder, in id order."""
+def _committed(spark: SparkSession, table_dir: str, prefix: str, after: int = -1) -> list[tuple[int, str]]:
+    """(id, attempt path) of every committed ``<prefix><id>`` folder with an id above ``after``, in id order."""
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(prefix)):
+        if not (status.isDirectory() and name.startswith(prefix)) or int(name[len(prefix) :]) <= after:
             continue
         mfs, mark = _fs(spark, f"{table_dir}/{name}/{MARK}")
         if not mfs.exists(mark):
@@ -76,12 +81,17 @@ def committed_paths(spark: SparkSession, table_dir: str) -> list[str]:
     """The newest committed base, if any, and every committed batch after it."""
     bases = _committed(spark, table_dir, "base=")
     upto = bases[-1][0] if bases else -1
-    batches = [path for bid, path in _committed(spark, table_dir, "batch=") if bid > upto]
+    batches = [path for _, path in _committed(spark, table_dir, "batch=", upto)]
     return ([bases[-1][1]] if bases else []) + batches
 
 
+def batch_path(spark: SparkSession, table_dir: str, batch_id: int) -> str:
+    """Folder that holds the rows of the committed batch ``batch_id``."""
+    return next(path for bid, path in _committed(spark, table_dir, "batch=", batch_id - 1) if bid == batch_id)
+
+
 def compact(
-    spark: SparkSession, table_dir: str, key: Sequence[str], schema: str, deleted_col: str | None = None
+    spark: SparkSession, table_dir: str, key: Sequence[str], schema: str, deleted_col: str | None = None, merge: Merge | None = None
 ) -> int | None:
     """Write the current rows as a base covering every committed batch; returns its batch id.
 
@@ -95,7 +105,7 @@ def compact(
     last = batches[-1][0]
     if any(bid == last for bid, _ in _committed(spark, table_dir, "base=")):
         return last
-    current = read_current(spark, table_dir, key, schema, deleted_col)
+    current = read_current(spark, table_dir, key, schema, deleted_col, merge)
     attempt = f"attempt-{uuid.uuid4().hex}"
     base = f"{table_dir}/base={last:012d}"
     current.withColumn("_batch", F.lit(last).cast("long")).write.mode("errorifexists").parquet(f"{base}/{attempt}")
@@ -107,20 +117,28 @@ def compact(
 
 
 def read_current(
-    spark: SparkSession, table_dir: str, key: Sequence[str], schema: str, deleted_col: str | None = None
+    spark: SparkSession, table_dir: str, key: Sequence[str], schema: str, deleted_col: str | None = None, merge: Merge | None = None
 ) -> DataFrame:
     """Rows of the latest committed batch for every key, without deleted keys.
 
     An aggregate, combined map-side, picks each key's newest row, so a key rewritten
-    by many batches never sends all its versions to one task.
+    by many batches never sends all its versions to one task. With ``merge``, that function
+    makes one row per key from the rows of all batches instead. A single batch or base,
+    which holds each key once, is read as it is.
     """
     paths = committed_paths(spark, table_dir)
     if not paths:
         return spark.createDataFrame([], schema)
     rows = spark.read.parquet(*paths)
-    values = [c for c in rows.columns if c not in key and c != "_batch"]
-    newest = rows.groupBy(*key).agg(F.max(F.struct("_batch", *values)).alias("_n"))
-    latest = newest.select(*[F.col(c) if c in key else F.col(f"_n.{c}").alias(c) for c in rows.columns if c != "_batch"])
+    columns = [c for c in rows.columns if c != "_batch"]
+    if len(paths) == 1:
+        latest = rows.select(*columns)
+    elif merge:
+        latest = merge(rows.select(*columns)).select(*columns)
+    else:
+        values = [c for c in columns if c not in key]
+        newest = rows.groupBy(*key).agg(F.max(F.struct("_batch", *values)).alias("_n"))
+        latest = newest.select(*[F.col(c) if c in key else F.col(f"_n.{c}").alias(c) for c in columns])
     if deleted_col:
         latest = latest.where(~F.col(deleted_col))
     return latest

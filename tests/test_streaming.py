@@ -20,6 +20,7 @@ from pitchweave.plans.feed import clean_pitches
 from pitchweave.operators.revisions import apply_revisions
 from pitchweave.sources.schemas import PITCH_LOG, PITCH_REVISIONS
 from pitchweave.streaming import jobs
+from pitchweave.streaming.alerts import alert_foul_battles
 from pitchweave.streaming.upserts import committed_paths, compact, read_current, write_batch
 
 
@@ -55,6 +56,15 @@ def test_ingest_resumes_after_stop_without_loss_or_duplicates(spark, tmp_path, f
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_pitch_jobs_hold_no_rows_in_memory_between_batches(spark, tmp_path, feed_rows):
+    src = str(tmp_path / "src")
+    _write_parts(spark, src, feed_rows, 2)
+    for job in (alert_foul_battles,):
+        table, ck = str(tmp_path / job.__name__), tmp_path / f"{job.__name__}-ck"
+        job(spark, src, table, str(ck), max_files=1).awaitTermination()
+        assert (ck / "commits").exists() and not (ck / "state").exists()
+
+
 def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     write_batch(df, str(tmp_path), 0)
