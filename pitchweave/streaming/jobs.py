@@ -1,12 +1,14 @@
 """Structured Streaming jobs over the arriving pitch feed and correction log.
 
-Each job keeps small per-key state in Spark's checkpointed state store (one entry per
-pitch, per plate appearance or per revised pitch), emits the keys a micro-batch changed
-(``update`` mode) and upserts them through ``foreachBatch`` into an upsert log
-(``streaming.upserts``). No watermark is set, so late rows are never dropped: a row
-arriving weeks after its game updates its key's state like any other. A restart resumes
-from the checkpoint; a replayed micro-batch is recognised by its id and not applied
-again. The final state is independent of arrival order and micro-batch grouping.
+Each job writes what a micro-batch brings through ``foreachBatch`` into an upsert log
+(``streaming.upserts``). Jobs over pitches hold nothing in memory between batches: rows of
+several batches are combined when they are read, and jobs that need a whole plate
+appearance read its earlier pitches from a table of arrivals (``streaming.arrivals``). The
+correction log, which is small, keeps one entry per revised pitch in Spark's state store.
+No watermark is set, so late rows are never dropped: a row arriving weeks after its game
+updates its key like any other. A restart resumes from the checkpoint; a replayed
+micro-batch is recognised by its id and not applied again. The final result is independent
+of arrival order and micro-batch grouping.
 """
 
 from __future__ import annotations
@@ -15,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchweave.config import DEFAULT, PITCH_KEY, StudyConfig
+from pitchweave.config import COHORT_COLUMNS, DEFAULT, PA_KEY, PITCH_KEY, StudyConfig
 from pitchweave.functions.columns import is_out
 from pitchweave.operators import cohort as cohort_ops
 from pitchweave.operators.pitches import distinct_pitches, first_failed_rule
 from pitchweave.operators.revisions import REVISED_FIELDS, apply_summary, latest_revision
 from pitchweave.operators.sequences import build_sequences, drop_blocked_sequences
 from pitchweave.sources.schemas import PITCH_LOG, PITCH_REVISIONS
-from pitchweave.streaming.upserts import read_current, write_batch
+from pitchweave.streaming.arrivals import touched_pitches
+from pitchweave.streaming.upserts import committed, read_current, write_batch
 
 CLEAN_FIELDS = (
     "game_date",
@@ -37,22 +40,6 @@ CLEAN_FIELDS = (
     "description",
     "events",
 )
-SEQ_PITCH_FIELDS = (
-    "game_date",
-    "game_year",
-    "away_team",
-    "home_team",
-    "pitcher",
-    "batter",
-    "pitch_number",
-    "balls",
-    "strikes",
-    "pitch_type",
-    "description",
-    "events",
-    "ingested_at",
-)
-
 
 def read_stream(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
@@ -113,22 +100,20 @@ PA_SEQUENCES = f"game_pk bigint, at_bat_number int, sequences array<{_SEQUENCE}>
 
 
 def _rebuild_sequences(batch: DataFrame, table_dir: str, batch_id: int, cfg: StudyConfig) -> None:
-    """Write one row per touched PA with the array of its sequences, one per batter; empty when none qualifies."""
-    batch = batch.persist()  # its state is worked out once, though it is read twice
-    pitches = batch.select("game_pk", "at_bat_number", F.explode("_p").alias("p")).select(
-        "game_pk", "at_bat_number", *[F.col(f"p.{c}").alias(c) for c in SEQ_PITCH_FIELDS]
-    )
-    clean = distinct_pitches(pitches)
-    df = cohort_ops.exclude_date_ranges(clean, cfg.excluded_dates)
+    """Write the sequences of each touched PA, one per batter, as one row; an empty one replaces what was stored."""
+    if committed(batch.sparkSession, table_dir, batch_id):
+        return
+    pitches, touched = touched_pitches(batch, f"{table_dir}/pitches", batch_id, COHORT_COLUMNS)
+    df = cohort_ops.exclude_date_ranges(pitches, cfg.excluded_dates)
     df = cohort_ops.keep_single_pitcher(df)
     df = cohort_ops.extended_pas(df, cfg)
     sequence = F.struct("pa_id", "batter", "pitcher", "pitches", "tokens", "outcome")
     seqs = drop_blocked_sequences(build_sequences(df), cfg.blocked_types)
-    seqs = seqs.groupBy("game_pk", "at_bat_number").agg(F.collect_list(sequence).alias("sequences"))
-    rows = batch.select("game_pk", "at_bat_number").join(seqs, ["game_pk", "at_bat_number"], "left")
-    none = F.array().cast(f"array<{_SEQUENCE}>")
-    write_batch(rows.withColumn("sequences", F.coalesce("sequences", none)), table_dir, batch_id)
-    batch.unpersist()
+    rows = seqs.groupBy(*PA_KEY).agg(F.collect_list(sequence).alias("sequences"))
+    if touched is not None:
+        none = F.array().cast(f"array<{_SEQUENCE}>")
+        rows = touched.join(rows, list(PA_KEY), "left").withColumn("sequences", F.coalesce("sequences", none))
+    write_batch(rows, table_dir, batch_id)
 
 
 def ingest_pa_sequences(
@@ -137,12 +122,11 @@ def ingest_pa_sequences(
 ) -> StreamingQuery:
     """Keep the sequences table current: each micro-batch rebuilds the PAs it touched.
 
-    State holds each PA's distinct pitch rows (a few dozen at most); a PA that no longer
-    qualifies is written without sequences. There is no workload rule, which needs whole seasons.
+    A PA that no longer qualifies is written without sequences. There is no workload rule,
+    which needs whole seasons.
     """
     raw = read_stream(spark, folder, file_glob, PITCH_LOG, max_files)
-    agg = raw.groupBy("game_pk", "at_bat_number").agg(F.collect_set(F.struct(*SEQ_PITCH_FIELDS)).alias("_p"))
-    return _run(agg, lambda df, bid: _rebuild_sequences(df, table_dir, bid, cfg), checkpoint, until_done)
+    return _run(raw, lambda df, bid: _rebuild_sequences(df, table_dir, bid, cfg), checkpoint, until_done)
 
 
 def current_sequences(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pitchweave.plans import common
 from pitchweave.plans.feed import clean_pitches
 from pitchweave.operators.revisions import apply_revisions
 from pitchweave.sources.schemas import PITCH_LOG, PITCH_REVISIONS
-from pitchweave.streaming import jobs
+from pitchweave.streaming import arrivals, jobs
 from pitchweave.streaming.alerts import alert_foul_battles
 from pitchweave.streaming.upserts import committed_paths, compact, read_current, write_batch
 
@@ -59,12 +59,23 @@ def test_ingest_resumes_after_stop_without_loss_or_duplicates(spark, tmp_path, f
 def test_pitch_jobs_hold_no_rows_in_memory_between_batches(spark, tmp_path, feed_rows):
     src = str(tmp_path / "src")
     _write_parts(spark, src, feed_rows, 2)
-    for job in (alert_foul_battles,):
+    for job in (jobs.ingest_pa_sequences, alert_foul_battles):
         table, ck = str(tmp_path / job.__name__), tmp_path / f"{job.__name__}-ck"
         job(spark, src, table, str(ck), max_files=1).awaitTermination()
         assert (ck / "commits").exists() and not (ck / "state").exists()
 
 
+def test_stored_pitches_survive_compaction(spark, tmp_path, feed_rows, monkeypatch):
+    monkeypatch.setattr(arrivals, "COMPACT_EVERY", 2)
+    src, store = str(tmp_path / "src"), str(tmp_path / "table")
+    _write_parts(spark, src, feed_rows[::-1], 5)
+    jobs.ingest_pa_sequences(spark, src, store, str(tmp_path / "ck"), max_files=1).awaitTermination()
+    assert len(committed_paths(spark, f"{store}/pitches")) == 2
+    jobs.ingest_pa_sequences(spark, src, str(tmp_path / "once"), str(tmp_path / "ck2")).awaitTermination()
+    want = rows_of_spark(jobs.current_sequences(spark, str(tmp_path / "once")))
+    assert want and rows_of_spark(jobs.current_sequences(spark, store)) == want
+
+
 def test_replayed_batch_is_not_applied_twice(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
     write_batch(df, str(tmp_path), 0)
