@@ -54,6 +54,11 @@ def _run(frame: DataFrame, sink, checkpoint: str, until_done: bool) -> Streaming
     return writer.start()
 
 
+def _first_arrivals(pitches: DataFrame) -> DataFrame:
+    """One row per pitch key of clean pitches, the earliest to arrive."""
+    return distinct_pitches(pitches.withColumnRenamed("first_ingested_at", "ingested_at"))
+
+
 def ingest_pitches(
     spark: SparkSession, folder: str, table_dir: str, checkpoint: str, *, file_glob: str = "*.parquet",
     max_files: int | None = None, until_done: bool = True,
@@ -61,33 +66,41 @@ def ingest_pitches(
     """Keep the clean pitch table current: per valid pitch key the earliest-arrived copy."""
     raw = read_stream(spark, folder, file_glob, PITCH_LOG, max_files)
     valid = raw.where(first_failed_rule().isNull())
-    agg = valid.groupBy(*PITCH_KEY).agg(F.min(F.struct("ingested_at", *CLEAN_FIELDS)).alias("_r"))
-    rows = agg.select(*PITCH_KEY, *[F.col(f"_r.{c}").alias(c) for c in CLEAN_FIELDS], F.col("_r.ingested_at").alias("first_ingested_at"))
-    return _run(rows, lambda df, bid: write_batch(df, table_dir, bid), checkpoint, until_done)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = distinct_pitches(batch, columns=CLEAN_FIELDS).select(*PITCH_KEY, *CLEAN_FIELDS, "first_ingested_at")
+        write_batch(rows, table_dir, batch_id)
+
+    return _run(valid, sink, checkpoint, until_done)
 
 
 def current_pitches(spark: SparkSession, table_dir: str) -> DataFrame:
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PITCH_LOG.fields if f.name in (*PITCH_KEY, *CLEAN_FIELDS))
-    return read_current(spark, table_dir, PITCH_KEY, schema + ", first_ingested_at timestamp_ntz")
+    return read_current(spark, table_dir, PITCH_KEY, schema + ", first_ingested_at timestamp_ntz", merge=_first_arrivals)
+
+
+_LAST_PITCH = ("pitch_number", "balls", "strikes", "events", "pitcher", "game_date")
+
+
+def _last_pitches(pitches: DataFrame) -> DataFrame:
+    """The highest-numbered pitch of each PA; repeated deliveries do not change a maximum."""
+    last = pitches.groupBy(*PA_KEY).agg(F.max(F.struct(*_LAST_PITCH)).alias("_l"))
+    return last.select(*PA_KEY, *[F.col(f"_l.{c}").alias(c) for c in _LAST_PITCH])
 
 
 def ingest_pa_facts(
     spark: SparkSession, folder: str, table_dir: str, checkpoint: str, *, file_glob: str = "*.parquet",
     max_files: int | None = None, until_done: bool = True,
 ) -> StreamingQuery:
-    """Per PA, the facts of its highest-numbered pitch; repeated deliveries do not change a maximum."""
+    """Per PA, the facts of its highest-numbered pitch."""
     raw = read_stream(spark, folder, file_glob, PITCH_LOG, max_files)
-    agg = raw.groupBy("game_pk", "at_bat_number").agg(
-        F.max(F.struct("pitch_number", "balls", "strikes", "events", "pitcher", "game_date")).alias("_l")
-    )
-    rows = agg.select("game_pk", "at_bat_number", *[F.col(f"_l.{c}").alias(c) for c in ("pitch_number", "balls", "strikes", "events", "pitcher", "game_date")])
-    return _run(rows, lambda df, bid: write_batch(df, table_dir, bid), checkpoint, until_done)
+    return _run(raw, lambda df, bid: write_batch(_last_pitches(df), table_dir, bid), checkpoint, until_done)
 
 
 def extended_pa_counts(spark: SparkSession, table_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Per pitcher and game date: PAs, extended PAs and extended PAs ending in an out."""
     schema = "game_pk bigint, at_bat_number int, pitch_number int, balls int, strikes int, events string, pitcher bigint, game_date date"
-    facts = read_current(spark, table_dir, ("game_pk", "at_bat_number"), schema)
+    facts = read_current(spark, table_dir, PA_KEY, schema, merge=_last_pitches)
     ext = (F.col("pitch_number") - (F.col("balls") + F.col("strikes") + 1)) > 0
     out = is_out(F.col("events"), cfg.out_events) == 1
     return facts.groupBy("pitcher", "game_date").agg(

@@ -59,7 +59,7 @@ def test_ingest_resumes_after_stop_without_loss_or_duplicates(spark, tmp_path, f
 def test_pitch_jobs_hold_no_rows_in_memory_between_batches(spark, tmp_path, feed_rows):
     src = str(tmp_path / "src")
     _write_parts(spark, src, feed_rows, 2)
-    for job in (jobs.ingest_pa_sequences, alert_foul_battles):
+    for job in (jobs.ingest_pitches, jobs.ingest_pa_sequences, jobs.ingest_pa_facts, alert_foul_battles):
         table, ck = str(tmp_path / job.__name__), tmp_path / f"{job.__name__}-ck"
         job(spark, src, table, str(ck), max_files=1).awaitTermination()
         assert (ck / "commits").exists() and not (ck / "state").exists()
