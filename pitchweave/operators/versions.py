@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchweave.config import PITCH_KEY
-from pitchweave.operators.joins import join_small
+from pitchweave.operators.joins import join_small, split_by_match
 from pitchweave.operators.revisions import REVISED_FIELDS
 
 
@@ -39,11 +39,11 @@ def pitch_versions(pitches: DataFrame, revisions: DataFrame, fields: tuple[str,
     pitch has no span until a later update brings it back; a field whose own latest revision
     is a delete has its loaded value again. Revisions of unknown pitches start no row.
     """
-    base = pitches.select(*PITCH_KEY, "first_ingested_at", *fields)
+    base, never_revised = split_by_match(pitches.select(*PITCH_KEY, "first_ingested_at", *fields), revisions, PITCH_KEY)
     changes = _changes(revisions, fields)
     bound = revisions.count()
     marked = join_small(base, changes.select(*PITCH_KEY).distinct().withColumn("_revised", F.lit(True)), list(PITCH_KEY), "left", bound_rows=bound)
-    untouched = marked.where(F.col("_revised").isNull())
+    untouched = marked.where(F.col("_revised").isNull()).drop("_revised").unionByName(never_revised)
     points = join_small(base, changes, list(PITCH_KEY), bound_rows=bound)
     loaded = marked.where("_revised").drop("_revised").withColumn("_deleted", F.lit(False))
     points = points.unionByName(loaded, allowMissingColumns=True)

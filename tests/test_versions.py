@@ -58,3 +58,10 @@ def test_without_pitches_or_corrections(spark):
     pitches, log = _tables(spark)
     assert pitch_versions(pitches.limit(0), log).count() == 0
     assert pitch_versions(pitches, log.limit(0)).where("valid_to IS NULL").count() == 4
+
+
+def test_pitches_without_corrections_stay_out_of_the_joins(spark, capsys):
+    pitches, log = _tables(spark)
+    pitch_versions(pitches, log).explain()
+    plan = capsys.readouterr().out
+    assert "getbit" in plan or "bit_get" in plan
