@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.utils import AnalysisException
 
-from pitchweave.operators.pitches import distinct_pitches
+from pitchweave.operators.pitches import distinct_pitches, row_digest
 
 SCHEMA = "game_pk bigint, at_bat_number int, pitch_number int, pitch_type string, events string, ingested_at timestamp_ntz"
 
@@ -54,3 +54,9 @@ def test_conflict_gate_compares_every_column(spark):
     kept = distinct_pitches(_feed(spark, same), columns=["pitch_type"], fail_on_conflict=True).collect()
     assert [(r.pitch_type, r.first_ingested_at) for r in kept] == [("FF", _ts(1))]
     assert "events" not in kept[0].asDict()
+
+
+def test_digest_is_short_and_tells_null_from_empty_text(spark):
+    rows = [(1, 1, 1, None, None, _ts(1)), (1, 1, 1, "", None, _ts(1)), (1, 1, 1, None, "", _ts(1)), (2, 2, 2, None, None, _ts(2))]
+    got = [bytes(r[0]) for r in _feed(spark, rows).select(row_digest(["pitch_type", "events"])).collect()]
+    assert all(len(d) == 16 for d in got) and got[0] == got[3] and len(set(got)) == 3
