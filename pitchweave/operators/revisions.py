@@ -7,8 +7,8 @@ update takes its new value, NULL included. Revisions of missing pitches never in
 rows. The result depends only on the base table and the set of revisions, so applying
 the same log twice gives the same table.
 
-The log is reduced to one row per revised pitch before it meets the pitch table, so
-the join moves one small row per revised pitch; untouched pitches pass a left join.
+The log is reduced to one row per revised pitch before it meets the pitch table. A small
+summary is broadcast; with a large one only pitches that may be revised are shuffled.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchweave.config import PITCH_KEY
-from pitchweave.operators.joins import BROADCAST_ROW_LIMIT, join_small
+from pitchweave.operators.joins import BROADCAST_ROW_LIMIT, split_by_match
 
 REVISED_FIELDS = ("pitch_type", "description", "events")
 
@@ -62,12 +62,14 @@ def apply_summary(
     holds several revisions, so the row limit is a quarter of the usual one.
     """
     base = pitches.drop("revisions") if "revisions" in pitches.columns else pitches
+    key = list(PITCH_KEY)
     if summary_bound is None:
-        joined = base.join(summary, list(PITCH_KEY), "left")
+        joined = base.join(summary, key, "left")
+    elif summary_bound <= BROADCAST_ROW_LIMIT // 4:
+        joined = base.join(F.broadcast(summary), key, "left")
     else:
-        joined = join_small(
-            base, summary, list(PITCH_KEY), "left", bound_rows=summary_bound, limit=BROADCAST_ROW_LIMIT // 4
-        )
+        touched, untouched = split_by_match(base, summary, key)
+        joined = touched.join(summary, key, "left").unionByName(untouched, allowMissingColumns=True)
     out = joined.where(~F.coalesce(F.col("_deleted"), F.lit(False)))
     for f in fields:
         rev = F.col(f"_rev_{f}")

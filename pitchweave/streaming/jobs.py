@@ -174,4 +174,4 @@ def revised_pitches(spark: SparkSession, clean: DataFrame, table_dir: str) -> Da
         f"_rev_{f} {rev}" for f in REVISED_FIELDS
     )
     summary = read_current(spark, table_dir, PITCH_KEY, schema)
-    return apply_summary(clean, summary)
+    return apply_summary(clean, summary, summary_bound=summary.count())

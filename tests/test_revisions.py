@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from hand_fixture import pitch_rows, write_feed
+from pitchweave.config import PITCH_KEY
+from pitchweave.operators import revisions
 from pitchweave.operators.revisions import apply_revisions, revision_conflicts
 from pitchweave.plans import feed
 from pitchweave.sources.schemas import PITCH_LOG, PITCH_REVISIONS
@@ -47,6 +49,17 @@ def test_applying_the_same_log_twice_changes_nothing(spark):
     assert sorted(once.collect()) == sorted(twice.select(*once.columns).collect())
 
 
+def test_a_large_log_shuffles_only_pitches_that_may_be_revised(spark, monkeypatch):
+    others = spark.range(10, 5010).selectExpr("id AS game_pk", "1 AS at_bat_number", "1 AS pitch_number", "'FF' AS pitch_type", "'ball' AS description", "CAST(NULL AS string) AS events")
+    pitches = _pitches(spark).unionByName(others)
+    touched, untouched = revisions.split_by_match(pitches, _log(spark), PITCH_KEY)
+    assert {r["pitch_number"] for r in touched.where("game_pk = 1").collect()} == {1, 2, 3}
+    assert touched.count() < 50 and touched.count() + untouched.count() == 5003
+    want = sorted(map(str, revisions.apply_revisions(pitches, _log(spark)).collect()))
+    monkeypatch.setattr(revisions, "BROADCAST_ROW_LIMIT", 0)
+    assert sorted(map(str, revisions.apply_revisions(pitches, _log(spark)).collect())) == want
+
+
 def test_ties_at_the_latest_time_are_reported(spark):
     rows = revision_conflicts(_log(spark)).orderBy("pitch_number").collect()
     got = [(r["pitch_number"], r["field"], r["tied"], r["values"]) for r in rows]
