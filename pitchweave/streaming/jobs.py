@@ -54,7 +54,7 @@ def _run(frame: DataFrame, sink, checkpoint: str, until_done: bool) -> Streaming
     return writer.start()
 
 
-def _first_arrivals(pitches: DataFrame) -> DataFrame:
+def first_arrivals(pitches: DataFrame) -> DataFrame:
     """One row per pitch key of clean pitches, the earliest to arrive."""
     return distinct_pitches(pitches.withColumnRenamed("first_ingested_at", "ingested_at"))
 
@@ -76,13 +76,13 @@ def ingest_pitches(
 
 def current_pitches(spark: SparkSession, table_dir: str) -> DataFrame:
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in PITCH_LOG.fields if f.name in (*PITCH_KEY, *CLEAN_FIELDS))
-    return read_current(spark, table_dir, PITCH_KEY, schema + ", first_ingested_at timestamp_ntz", merge=_first_arrivals)
+    return read_current(spark, table_dir, PITCH_KEY, schema + ", first_ingested_at timestamp_ntz", merge=first_arrivals)
 
 
 _LAST_PITCH = ("pitch_number", "balls", "strikes", "events", "pitcher", "game_date")
 
 
-def _last_pitches(pitches: DataFrame) -> DataFrame:
+def last_pitches(pitches: DataFrame) -> DataFrame:
     """The highest-numbered pitch of each PA; repeated deliveries do not change a maximum."""
     last = pitches.groupBy(*PA_KEY).agg(F.max(F.struct(*_LAST_PITCH)).alias("_l"))
     return last.select(*PA_KEY, *[F.col(f"_l.{c}").alias(c) for c in _LAST_PITCH])
@@ -94,13 +94,13 @@ def ingest_pa_facts(
 ) -> StreamingQuery:
     """Per PA, the facts of its highest-numbered pitch."""
     raw = read_stream(spark, folder, file_glob, PITCH_LOG, max_files)
-    return _run(raw, lambda df, bid: write_batch(_last_pitches(df), table_dir, bid), checkpoint, until_done)
+    return _run(raw, lambda df, bid: write_batch(last_pitches(df), table_dir, bid), checkpoint, until_done)
 
 
 def extended_pa_counts(spark: SparkSession, table_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Per pitcher and game date: PAs, extended PAs and extended PAs ending in an out."""
     schema = "game_pk bigint, at_bat_number int, pitch_number int, balls int, strikes int, events string, pitcher bigint, game_date date"
-    facts = read_current(spark, table_dir, PA_KEY, schema, merge=_last_pitches)
+    facts = read_current(spark, table_dir, PA_KEY, schema, merge=last_pitches)
     ext = (F.col("pitch_number") - (F.col("balls") + F.col("strikes") + 1)) > 0
     out = is_out(F.col("events"), cfg.out_events) == 1
     return facts.groupBy("pitcher", "game_date").agg(
