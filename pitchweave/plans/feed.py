@@ -570,14 +570,24 @@ def extension_by_pitcher_game_load(spark: SparkSession, data_dir: str, cfg: Stud
     pitcher of its last pitch; the pitches counted are those this pitcher threw in earlier
     PAs of the game. Windows run within one pitcher's PAs of one game.
     """
-    p = common.pitches(spark, data_dir)
-    facts = cohort_ops.pa_facts(p, cfg.out_events).select(*PA_KEY, "pitcher", "extended_pa_length", "outcome")
-    thrown = p.where(F.col("pitcher").isNotNull()).groupBy(*PA_KEY, "pitcher").agg(F.count(F.lit(1)).alias("_n"))
+    p = common.pitches(spark, data_dir, columns=("pitcher", "balls", "strikes", "events"))
+    last = F.max(F.struct("pitch_number", "balls", "strikes", "events"))
+    thrown = p.groupBy(*PA_KEY, "pitcher").agg(F.count(F.lit(1)).alias("_n"), last.alias("_last"))
+    # Pitchers' shares of a PA are compared where its pitches already are; one narrow row each is shuffled by game and pitcher.
+    number = F.col("_last.pitch_number")
+    thrown = thrown.select(
+        *PA_KEY,
+        "pitcher",
+        "_n",
+        number.eqNullSafe(F.max(number).over(Window.partitionBy(*PA_KEY))).alias("_ends_pa"),
+        (number > F.col("_last.balls") + F.col("_last.strikes") + 1).alias("_extended"),
+        is_out(F.col("_last.events"), cfg.out_events).alias("outcome"),
+    ).where(F.col("pitcher").isNotNull())
     earlier = Window.partitionBy("game_pk", "pitcher").orderBy("at_bat_number").rowsBetween(Window.unboundedPreceding, -1)
     thrown = thrown.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    extended = F.col("extended_pa_length") > 0
+    extended = F.col("_extended")
     return (
-        facts.join(thrown, [*PA_KEY, "pitcher"])
+        thrown.where(F.col("_ends_pa") & F.col("game_pk").isNotNull() & F.col("at_bat_number").isNotNull())
         .groupBy((F.floor(F.col("_before") / step) * step).cast("int").alias("pitches_before"))
         .agg(
             F.count(F.lit(1)).alias("pas"),

@@ -117,3 +117,7 @@ def test_conflict_check_shuffles_a_digest_of_the_other_columns(spark, sf001):
     plan = _plan(common.pitches(spark, sf001, columns=("pitcher",), fail_on_conflict=True))
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
     assert keys and "sha2(" in plan and not any(c in k for k in keys for c in ("des#", "release_speed#", "events#"))
+
+
+def test_pitcher_load_reads_the_feed_once(spark, sf001):
+    assert len(re.findall(r"^\(\d+\) Scan parquet", _plan(feed.extension_by_pitcher_game_load(spark, sf001)), re.M)) == 1
