@@ -6,17 +6,9 @@ import pickle
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from pitchweave.sources.tables import fresh_folder
-
-
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` under ``spark.checkpoint.dir`` and read it back: its lineage ends there."""
-    spark = df.sparkSession
-    path = fresh_folder(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from pitchweave.sources.tables import saved
 
 
 def shared(spark: SparkSession, value: Any) -> Broadcast:
@@ -30,3 +22,6 @@ def received(sent: Broadcast) -> Any:
     if "packed" in held:
         held["value"] = pickle.loads(held.pop("packed"))
     return held["value"]
+
+
+__all__ = ["received", "saved", "shared"]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pitchweave.config import PA_KEY, PITCH_KEY
 from pitchweave.functions.columns import extending_flag
 from pitchweave.operators.joins import distinct_bound, join_small
+from pitchweave.sources.tables import saved
 
 COLUMNS = ("game_year", "pitcher", "batter", "balls", "strikes", "p_throws", "stand", "pitch_type", "zone", "release_speed", "description")
 
@@ -78,14 +79,15 @@ def two_strike_cases(pitches: DataFrame) -> DataFrame:
         "speed": _level([speed.isNull(), *(speed < s for s in SPEEDS)], len(SPEEDS) + 1),
         "fouls": F.least(fouls, F.lit(3)),
     }
+    # Stored, as the players' seasons and their bounds are counted from them as well.
     cases = pitches.select(
         *PITCH_KEY, "game_year", "pitcher", "batter", "strikes",
         extending_flag().alias("fouled"), *(c.cast("int").alias(name) for name, c in traits.items()),
     ).where("strikes = 2")
-    out = cases
+    out = cases = saved(cases.drop("strikes"), "two-strike-cases")
     for player in ("pitcher", "batter"):
         seasons = _earlier_seasons(cases, player)
-        out = join_small(out, seasons, [player, "game_year"], "left", bound_rows=distinct_bound(pitches, [player, "game_year"]))
+        out = join_small(out, seasons, [player, "game_year"], "left", bound_rows=distinct_bound(cases, [player, "game_year"]))
     usual = [F.coalesce(f"of_{p}", F.lit(1)).alias(f"of_{p}") for p in ("pitcher", "batter")]
     return out.select(*PITCH_KEY, "game_year", "fouled", *traits, *usual)
 

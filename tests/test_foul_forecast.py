@@ -72,3 +72,15 @@ def test_seasons_without_fouls_and_empty_tables(spark, rows):
     _, scores = _scores(spark, quiet)
     assert scores and max(scores.values()) < 0.05
     assert _scores(spark, [])[1] == {}
+
+
+def test_pitches_are_read_once(spark, rows):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    ff.two_strike_cases(spark.createDataFrame(rows, SCHEMA).mapInArrow(counted, SCHEMA)).collect()
+    assert read.value == len(rows)
