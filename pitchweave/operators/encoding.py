@@ -16,6 +16,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -134,15 +136,19 @@ def decode(active: str | Column, vocab: Vocabulary) -> Column:
 
 def token_major_tensor(active: str | Column, vocab: Vocabulary) -> Column:
     """F x T matrix of floats: x[f][t] = 1.0 exactly when index t * F + f is active."""
-    arr = F.col(active) if isinstance(active, str) else active
     f, t = vocab.size, vocab.longest
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(f - 1)),
-        lambda fi: F.transform(
-            F.sequence(F.lit(0), F.lit(t - 1)),
-            lambda ti: F.when(F.array_contains(arr, ti * F.lit(f) + fi), F.lit(1.0)).otherwise(F.lit(0.0)).cast("float"),
-        ),
-    )
+
+    def dense(active: pa.Array) -> pa.Array:
+        index = active.flatten().to_numpy(zero_copy_only=False)
+        row = np.repeat(np.arange(len(active)), active.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        inside = (index >= 0) & (index < f * t)
+        row, index = row[inside], index[inside]
+        x = np.zeros((len(active), f, t), np.float32)
+        x[row, index % f, index // f] = 1.0
+        by_token = pa.ListArray.from_arrays(np.arange(0, x.size + 1, t, dtype=np.int32), x.ravel())
+        return pa.ListArray.from_arrays(np.arange(0, len(by_token) + 1, f, dtype=np.int32), by_token)
+
+    return F.arrow_udf(dense, "array<array<float>>")(active)
 
 
 def spread_positions(tokens: str | Column, longest: int) -> Column:

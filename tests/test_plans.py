@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from pitchweave.operators.encoding import Vocabulary, token_major_tensor
 from pitchweave.plans import common, feed, modeling, study
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -121,3 +122,15 @@ def test_conflict_check_shuffles_a_digest_of_the_other_columns(spark, sf001):
 
 def test_pitcher_load_reads_the_feed_once(spark, sf001):
     assert len(re.findall(r"^\(\d+\) Scan parquet", _plan(feed.extension_by_pitcher_game_load(spark, sf001)), re.M)) == 1
+
+
+def test_tensors_are_made_for_whole_batches(spark):
+    vocab = Vocabulary(("CH_0", "CH_1", "FF_0"), 2)
+    rows = spark.createDataFrame([(1, [0, 5]), (2, []), (3, None), (4, [2, 6, 1])], "id int, active array<int>").coalesce(1)
+    made = rows.select("id", token_major_tensor("active", vocab).alias("x"))
+    assert "ArrowEvalPython" in _plan(made)
+    none = [[0.0, 0.0]] * 3
+    # Index 6 lies beyond the longest sequence.
+    assert {r["id"]: r["x"] for r in made.collect()} == {
+        1: [[1.0, 0.0], [0.0, 0.0], [0.0, 1.0]], 2: none, 3: none, 4: [[0.0, 0.0], [1.0, 0.0], [1.0, 0.0]]
+    }
