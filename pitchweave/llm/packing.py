@@ -31,9 +31,10 @@ from pitchweave.operators.ranking import bucket_bits, numbered
 END = 0
 # The program is solved so many times, each time in so many steps over what rounding left; a step adds so many configurations.
 PASSES, STEPS, COLUMNS = 6, 40, 32
-# Words encoded in one call, and encoded words that a task remembers.
+# Words encoded in one call, encoded words that a task remembers and bytes of text encoded at once: these bound its memory.
 ENCODE_WORDS = 512
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
+ENCODE_BYTES = 512 << 10
 
 
 def _fillings(values: np.ndarray, capacity: int) -> np.ndarray:
@@ -216,7 +217,7 @@ def _pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = received(sent)  # with the words that earlier tasks of this worker have encoded
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, most=ENCODE_BYTES):
             ids, bounds = encoder.encode(batch.column("text"))
             sizes = np.diff(bounds)
             pieces = -(-sizes // capacity)

@@ -7,12 +7,13 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus import frame, words
 from tokenizers import Tokenizer
 
 from pitchweave.llm.mixing import mix_sources
-from pitchweave.llm.packing import best_configuration, configurations, default_tokenizer, pack
+from pitchweave.llm.packing import WordEncoder, best_configuration, configurations, default_tokenizer, pack
 from pitchweave.llm.sharding import balanced_shards, longest_first
 
 
@@ -140,3 +141,11 @@ def test_mix_keeps_odd_rows_and_replaces_clashing_columns(docs, rows, no_docs):
     assert {(r.doc_id, r.text) for r in found} == {(r[0], r[1]) for r in rows}
     assert all(r.n_tokens == len(words(r.text)) + 1 for r in found)
     assert mix_sources(no_docs).collect() == []
+
+
+def test_an_encoder_forgets_words_before_they_take_much_memory():
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    for k in range(6):
+        encoder.encode(pa.array([" ".join(map(str, range(k * 60_000, (k + 1) * 60_000)))]))
+        assert len(encoder.known) <= 320_000
