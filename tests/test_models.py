@@ -7,8 +7,10 @@ import math
 import numpy as np
 import pytest
 
+from pitchweave.config import StudyConfig
 from pitchweave.models import recurrent as rnn
 from pitchweave.models import training
+from pitchweave.operators.encoding import Vocabulary
 from pitchweave.plans import models, outputs
 from pitchweave.sources.tables import latest_version, table_of
 
@@ -81,6 +83,16 @@ def test_weights_do_not_depend_on_arrow_batches_and_each_shard_is_one_task(spark
     assert np.array_equal(*found)
 
 
+def test_large_tables_train_in_more_shards(spark, monkeypatch):
+    train = spark.createDataFrame([(k, k % 2, [k % 5], "train") for k in range(1050)], "sample_id long, label int, active array<int>, split string")
+    found = []
+    monkeypatch.setattr(training, "SHARD_ROWS", 100)
+    monkeypatch.setattr(training, "fit", lambda rows, shape, **settings: found.append(settings["shards"]))
+    for rows in (train, train.limit(50)):
+        models._fit(rows, Vocabulary(("FF_0",), 5), StudyConfig(), "token_major")
+    assert found == [11, 4]
+
+
 def test_whole_study_lists_its_artifacts(spark, sf001):
     found = {r["artifact"]: r["rows"] for r in outputs.outcome_study_end_to_end(spark, sf001).collect()}
     assert found["model"] == 1 and found["scores"] == 1 and found["confusion_matrix"] == 4
