@@ -12,7 +12,7 @@ from pitchweave.operators import reports as rep
 from pitchweave.operators.sequences import SEQUENCE_COLUMNS
 from pitchweave.plans import common, modeling, models
 from pitchweave.sources.sinks import REPORT_CSV_OPTIONS, predictions_for_csv, report_for_csv, sectioned_report
-from pitchweave.sources.tables import table_of, write_version
+from pitchweave.sources.tables import saved, table_of, write_version
 
 
 def sectioned_report_csv(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -23,8 +23,8 @@ def sectioned_report_csv(spark: SparkSession, data_dir: str, cfg: StudyConfig =
     return spark.read.option("header", True).csv(path)
 
 
-def _rnn_scored(spark: SparkSession, data_dir: str, cfg: StudyConfig):
-    samples, vocab, result = models.fit_recurrent(spark, data_dir, cfg)
+def _rnn_scored(spark: SparkSession, data_dir: str, cfg: StudyConfig, sequences: DataFrame | None = None):
+    samples, vocab, result = models.fit_recurrent(spark, data_dir, cfg, sequences=sequences)
     test = samples.where(F.col("split") == "test")
     scored = training.score(test, result.vec, result.shape, cfg.threshold, keep=("sample_id", "pa_id", "label", "active"))
     return scored, vocab, result
@@ -41,10 +41,13 @@ def outcome_study_end_to_end(spark: SparkSession, data_dir: str, cfg: StudyConfi
     """Run the whole study: sequences, encoding, balancing and split, training, scoring and reports.
 
     Every artifact is written under the storage root; the result lists them with their
-    row counts. Scored test rows are checkpointed once and every report reads them.
+    row counts. Sequences are made once, for their table and for the classifier; scored
+    test rows are checkpointed once and every report reads them.
     """
-    seq_rows = spark.read.parquet(_written_sequences(spark, data_dir, cfg)).count()
-    scored, vocab, result = _rnn_scored(spark, data_dir, cfg)
+    sequences = saved(common.sequences(spark, data_dir, cfg, fail_on_conflict=True), "sequences")
+    path = write_version(sequences.select(*SEQUENCE_COLUMNS, "game_year"), "sequences", partition_by=("game_year",))
+    seq_rows = spark.read.parquet(path).count()
+    scored, vocab, result = _rnn_scored(spark, data_dir, cfg, sequences)
     model_path = models.save_model(spark, result, vocab, table_of("rnn_model", data_dir))
     scored = (
         scored.withColumn("tokens", enc.decode("active", vocab))
@@ -73,8 +76,3 @@ def outcome_study_end_to_end(spark: SparkSession, data_dir: str, cfg: StudyConfi
     path = write_version(report_for_csv(report), "study_rate_report", fmt="csv", options=REPORT_CSV_OPTIONS)
     rows.append(("rate_report_csv", spark.read.option("header", True).csv(path).count(), path))
     return spark.createDataFrame(rows, "artifact string, rows bigint, path string")
-
-
-def _written_sequences(spark: SparkSession, data_dir: str, cfg: StudyConfig) -> str:
-    seqs = common.sequences(spark, data_dir, cfg, fail_on_conflict=True)
-    return write_version(seqs.select(*SEQUENCE_COLUMNS, "game_year"), "sequences", partition_by=("game_year",))

@@ -11,7 +11,7 @@ from pitchweave.config import StudyConfig
 from pitchweave.models import recurrent as rnn
 from pitchweave.models import training
 from pitchweave.operators.encoding import Vocabulary
-from pitchweave.plans import models, outputs
+from pitchweave.plans import common, models, outputs
 from pitchweave.sources.tables import latest_version, table_of
 
 
@@ -93,6 +93,13 @@ def test_large_tables_train_in_more_shards(spark, monkeypatch):
     assert found == [11, 4]
 
 
+def test_whole_study_makes_its_sequences_once(spark, sf001, monkeypatch):
+    made, sequences = [], common.sequences
+    monkeypatch.setattr(common, "sequences", lambda *args, **more: made.append(1) or sequences(*args, **more))
+    outputs.outcome_study_end_to_end(spark, sf001)
+    assert len(made) == 1
+
+
 def test_whole_study_lists_its_artifacts(spark, sf001):
     found = {r["artifact"]: r["rows"] for r in outputs.outcome_study_end_to_end(spark, sf001).collect()}
     assert found["model"] == 1 and found["scores"] == 1 and found["confusion_matrix"] == 4
