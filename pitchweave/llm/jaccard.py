@@ -37,13 +37,16 @@ from pitchweave.operators.joins import join_small
 # Counters of the frequency table, and how many of them travel in one row.
 FREQUENCY_BITS = 20
 PART_BITS = 14
-# Hash ranges of the suffix filter, bits of its first pass, and hubs that the members of a
-# posting list meet first.
+# Hash ranges of the suffix filter, and hubs that the members of a posting list meet first.
 RANGES = 64
-BITS = 256
 HUBS = 3
 
 
+def _bits(percent: int) -> int:
+    """Bits of the suffix filter's first pass: sets that may differ in more n-grams need more to be told apart."""
+    return 256 if percent >= 90 else 1024
+
+
 def _row_key() -> Column:
     """Tells rows apart that differ in id or text, null or not."""
     return F.xxhash64("doc_id", "text").alias("row_key")
@@ -98,6 +101,7 @@ def gram_frequencies(docs: DataFrame, n: int) -> np.ndarray:
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """Per document: set size, set digest, prefix n-grams rarest first, and set size by hash range."""
     frequency = docs.sparkSession.sparkContext.broadcast(gram_frequencies(docs, n))
+    bits = _bits(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequency.value
@@ -108,7 +112,7 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 size = len(grams)
                 prefix = grams[order[: size - -(-size * percent // 100) + 1]].view(np.int64)
                 ranges = np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=RANGES)
-                odd = np.bincount((grams & np.uint64(BITS - 1)).astype(np.int64), minlength=BITS) & 1
+                odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
                 odd = np.packbits(odd.astype(np.uint8)).view(np.int64)
                 rows.append((size, digest(grams), prefix, np.minimum(ranges, 32767).astype(np.int16), odd))
             size, sums, prefix, ranges, odd = zip(*rows, strict=True)
@@ -233,7 +237,7 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     short = F.expr(f"x.at <= x.size - ceil(2 * {percent} * x.size / {100 + percent})")
     ordered = F.expr("x.gram = y.gram AND x.root <> y.root AND (x.size, x.class) < (y.size, y.class)")
     # Each n-gram that only one of two sets has flips one bit of the other's odd counts.
-    apart = sum((F.bit_count(F.col("x.odd")[k].bitwiseXOR(F.col("y.odd")[k])) for k in range(BITS // 64)), F.lit(0))
+    apart = sum((F.bit_count(F.col("x.odd")[k].bitwiseXOR(F.col("y.odd")[k])) for k in range(_bits(percent) // 64)), F.lit(0))
     sizes = F.col("x.size") + F.col("y.size")
     bits = _similar(F.floor((sizes - apart) / 2), F.col("x.size"), F.col("y.size"), percent)
     places = _may_match(F.struct("x.size", "x.at"), F.struct("y.size", "y.at"), percent)

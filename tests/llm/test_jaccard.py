@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from corpus import frame, words
 
+from pitchweave.llm import jaccard
 from pitchweave.llm.jaccard import one_of_each, similar_groups
 
 
@@ -66,3 +68,14 @@ def test_near_copy_without_an_id_links_documents(spark):
 def test_no_documents(no_docs):
     assert similar_groups(no_docs).collect() == []
     assert one_of_each(no_docs).collect() == []
+
+
+def test_long_documents_that_share_a_passage_are_told_apart_before_their_sets_are_compared(spark, monkeypatch):
+    shared = [f"s{k}" for k in range(150)]
+    rows = [(doc, " ".join([*shared, *(f"{doc}-{k}" for k in range(850))]), None, None, None, None, None) for doc in range(2)]
+    candidates, verified = [], jaccard._verified
+    monkeypatch.setattr(jaccard, "gram_frequencies", lambda docs, n: np.zeros(1 << jaccard.FREQUENCY_BITS, np.int64))
+    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *more: candidates.append(pairs.count()) or verified(pairs, *more))
+    found = similar_groups(frame(spark, rows), n=5, percent=80).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(0, 0), (1, 1)}
+    assert candidates[0] > 0 and candidates[1] == 0
