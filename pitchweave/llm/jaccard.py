@@ -10,14 +10,16 @@ linked documents form groups. The join is exact and avoids comparing everything:
    sets must share an n-gram among the first few of this order, the prefix, so classes
    are joined on prefix n-grams only.
 3. Candidates pass filters on set size (length), on the places of the shared n-gram
-   (positional) and on how both sets spread over hash ranges (suffix): first by one bit
-   for each range, odd or even, then by counts. Each surviving pair is verified once, on
-   the whole sets.
+   (positional) and on how both sets spread over hash ranges (suffix), by one bit for each
+   range, odd or even. The last filter has as many bits as the sets have n-grams, so it
+   tells long documents apart as well as short ones. Each surviving pair is verified once,
+   on the whole sets, which are by far the largest rows of the join.
 
 A large group of near copies would still give a candidate for every two members. So the
 classes that share a prefix n-gram are first compared with a few hubs among them only;
-after that, only classes not yet in the same group are compared. No link between groups
-is lost, and members of one group need no further links.
+after that, only classes not yet in the same group are compared, and only where the hubs
+left out a pair. No link between groups is lost, and members of one group need no further
+links.
 """
 
 from __future__ import annotations
@@ -37,8 +39,7 @@ from pitchweave.operators.joins import join_small
 # Counters of the frequency table, and how many of them travel in one row.
 FREQUENCY_BITS = 20
 PART_BITS = 14
-# Hash ranges of the suffix filter, and hubs that the members of a posting list meet first.
-RANGES = 64
+# Hubs that the members of a posting list meet first.
 HUBS = 3
 
 
@@ -64,6 +65,27 @@ def gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
             yield span_hashes(hashes[a:b], np.zeros(min(1, b - a), int), np.full(min(1, b - a), b - a))
 
 
+def parities(grams: np.ndarray, bits: int | None = None) -> bytes:
+    """One bit for each hash range: whether it holds an odd number of the n-grams.
+
+    ``bits`` is a power of two, by default the first one that is not below the number of n-grams.
+    """
+    bits = bits or max(64, 1 << (len(grams) - 1).bit_length())
+    odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def least_apart(a: bytes, b: bytes) -> int:
+    """In how many n-grams two sets differ at least, by their ``parities``."""
+    if len(a) < len(b):
+        a, b = b, a
+    x, bits = int.from_bytes(a, "little"), 8 * len(a)
+    while bits > 8 * len(b):  # two ranges of the finer one make one of the other
+        bits //= 2
+        x = x >> bits ^ x & (1 << bits) - 1
+    return (x ^ int.from_bytes(b, "little")).bit_count()
+
+
 def gram_frequencies(docs: DataFrame, n: int) -> np.ndarray:
     """How often the n-grams of each of ``2**FREQUENCY_BITS`` hash ranges occur in all documents.
 
@@ -99,7 +121,7 @@ def gram_frequencies(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per document: set size, set digest, prefix n-grams rarest first, and set size by hash range."""
+    """Per document: set size, set digest, prefix n-grams rarest first, and parities of hash ranges, fine and coarse."""
     frequency = docs.sparkSession.sparkContext.broadcast(gram_frequencies(docs, n))
     bits = _bits(percent)
 
@@ -111,20 +133,17 @@ def _signatures(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 order = np.argsort(often[(grams >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)], kind="stable")
                 size = len(grams)
                 prefix = grams[order[: size - -(-size * percent // 100) + 1]].view(np.int64)
-                ranges = np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=RANGES)
-                odd = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-                odd = np.packbits(odd.astype(np.uint8)).view(np.int64)
-                rows.append((size, digest(grams), prefix, np.minimum(ranges, 32767).astype(np.int16), odd))
-            size, sums, prefix, ranges, odd = zip(*rows, strict=True)
+                rows.append((size, digest(grams), prefix, parities(grams), np.frombuffer(parities(grams, bits), np.int64)))
+            size, sums, prefix, fine, odd = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("row_key"), batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(sums, pa.binary()),
-                    pa.array(prefix, pa.list_(pa.int64())), pa.array(ranges, pa.list_(pa.int16())), pa.array(odd, pa.list_(pa.int64())),
+                    pa.array(prefix, pa.list_(pa.int64())), pa.array(fine, pa.binary()), pa.array(odd, pa.list_(pa.int64())),
                 ],
-                names=["row_key", "doc_id", "n_shingles", "digest", "prefix", "ranges", "odd"],
+                names=["row_key", "doc_id", "n_shingles", "digest", "prefix", "parities", "odd"],
             )
 
-    schema = "row_key long, doc_id long, n_shingles long, digest binary, prefix array<long>, ranges array<short>, odd array<long>"
+    schema = "row_key long, doc_id long, n_shingles long, digest binary, prefix array<long>, parities binary, odd array<long>"
     return docs.select(_row_key(), "doc_id", "text").mapInArrow(sign, schema)
 
 
@@ -162,21 +181,21 @@ def _may_match(a: Column, b: Column, percent: int) -> Column:
 
 def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of classes whose whole sets are similar enough."""
-    side = lambda x, *cols: classes.select(F.col("class").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in cols))
-    # Suffix filter: sets that differ by d over hash ranges share (sizes - d) / 2 n-grams at most.
-    gaps = F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x.cast("int") - y.cast("int")))
-    sizes = F.col("size_a") + F.col("size_b")
-    most = F.floor((sizes - F.aggregate(gaps, F.lit(0), lambda total, x: total + x)) / 2)
-    kept = (
-        pairs.distinct()
-        .join(side("a", "ranges", "size"), "a")
-        .join(side("b", "ranges", "size"), "b")
-        .where(_similar(most, F.col("size_a"), F.col("size_b"), percent))
-        .select("a", "b")
-    )
-    kept = saved(kept, "candidates")
+    side = lambda x: classes.select(F.col("class").alias(x), F.col("size").alias(f"size_{x}"), F.col("parities").alias(f"parities_{x}"))
+
+    def may_be_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart = map(least_apart, batch.column("parities_a").to_pylist(), batch.column("parities_b").to_pylist())
+            sizes = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            # Sets that differ in d n-grams share (sizes - d) / 2.
+            most = (sizes - np.fromiter(apart, np.int64, batch.num_rows)) // 2
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * most >= percent * sizes))
+
+    kept = pairs.distinct().join(side("a"), "a").join(side("b"), "b").select("a", "b", "size_a", "size_b", "parities_a", "parities_b")
+    kept = saved(kept.mapInArrow(may_be_similar, "a long, b long"), "candidates")
     needed = kept.select(F.col("a").alias("class")).union(kept.select("b")).distinct()
     needed = saved(classes.join(needed, "class", "left_semi").select("class", "digest", "first_key"), "candidates")
+    n_needed = needed.count()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -188,8 +207,9 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, n: int, per
 
     # One row of each class is read again, by a key that rows without an id have too.
     keys = needed.select(F.col("first_key").alias("row_key"))
-    texts = join_small(docs.select(_row_key(), "text"), keys.distinct(), "row_key", "left_semi", bound_rows=needed.count())
-    grams = texts.select("text").mapInArrow(sets, "digest binary, grams array<long>").join(needed.drop("first_key"), "digest")
+    texts = join_small(docs.select(_row_key(), "text"), keys.distinct(), "row_key", "left_semi", bound_rows=n_needed)
+    grams = texts.select("text").mapInArrow(sets, "digest binary, grams array<long>")
+    grams = join_small(grams, needed.drop("first_key"), "digest", bound_rows=n_needed)
     grams = saved(grams.select("class", "grams").dropDuplicates(["class"]), "candidates")
     both = kept.join(grams.withColumnsRenamed({"class": "a", "grams": "grams_a"}), "a").join(
         grams.withColumnsRenamed({"class": "b", "grams": "grams_b"}), "b"
@@ -208,7 +228,7 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
             F.min("doc_id").alias("doc_id"),
             F.min(_id_order("row_key")).getField("row_key").alias("first_key"),
             F.first("n_shingles").alias("size"),
-            *(F.first(c).alias(c) for c in ("prefix", "ranges", "odd")),
+            *(F.first(c).alias(c) for c in ("prefix", "parities", "odd")),
         )
         .withColumn("class", F.monotonically_increasing_id())
     )
@@ -220,14 +240,16 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     postings = postings.select("gram", entry.alias("entry"), F.array(*hubs).alias("hubs"), F.count("*").over(same).alias("n"))
     other = lambda hub: (hub["class"] != F.col("entry.class")) & _may_match(hub, F.col("entry"), percent)
     hubs = F.transform(F.filter("hubs", other), lambda hub: hub["class"])
-    postings = saved(postings.where("n > 1").select("gram", "entry", hubs.alias("hubs")), "postings")
+    # With one member at most that is no hub, every two members meet at the hubs.
+    unmet = F.size(F.array_distinct(F.transform("hubs", lambda hub: hub["class"]))) + 1 < F.col("n")
+    postings = saved(postings.where("n > 1").select("gram", "entry", hubs.alias("hubs"), unmet.alias("unmet")), "postings")
     near = postings.select("entry.class", F.explode("hubs").alias("hub"))
     near = near.select(F.greatest("class", "hub").alias("a"), F.least("class", "hub").alias("b"))
     links = _verified(near, classes, docs, n, percent)
     groups = saved(components(links), "groups")
 
     # What is left: classes of different groups that share a prefix n-gram.
-    entries = postings.select("gram", "entry.*").join(groups.withColumnRenamed("node", "class"), "class", "left")
+    entries = postings.where("unmet").select("gram", "entry.*").join(groups.withColumnRenamed("node", "class"), "class", "left")
     entries = entries.withColumn("root", F.coalesce("root", "class"))
     mixed = entries.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     entries = entries.join(mixed.select("gram"), "gram", "left_semi").join(classes.select("class", "odd"), "class")

@@ -17,6 +17,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitchweave.llm.store import received, saved, shared
-from pitchweave.llm.text import batch_words, small_batches
+from pitchweave.llm.text import batch_words, release_memory, small_batches
 from pitchweave.operators.ranking import bucket_bits, numbered
 
 END = 0
@@ -169,9 +170,14 @@ class WordEncoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.definition = definition
         self._forget()
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """Made where texts are encoded: it takes much memory, which whoever only sends the encoder can do without."""
+        return Tokenizer.from_str(self.definition)
+
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
         self.begins, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
@@ -251,6 +257,7 @@ def pack(docs: DataFrame, *, capacity: int = 2048, tokenizer: str | None = None)
         counts[r["length"]] = r["count"]
     total, counts[capacity] = int(counts.sum()), 0  # full pieces need no company
     sent = shared(docs.sparkSession, Places.of(configurations(counts, capacity), capacity))
+    release_memory()  # the plan's configurations, which would otherwise stay with the Spark driver
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = received(sent)

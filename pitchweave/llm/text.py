@@ -120,7 +120,7 @@ def windows(words: np.ndarray, n: int) -> np.ndarray:
 
 
 def release_memory() -> None:
-    """Give what a finished task no longer needs back to the system, as its worker process stays for later tasks."""
+    """Give memory that is no longer needed back to the system, as a worker or driver process stays for later work."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
     if trim:

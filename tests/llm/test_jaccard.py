@@ -79,3 +79,35 @@ def test_long_documents_that_share_a_passage_are_told_apart_before_their_sets_ar
     found = similar_groups(frame(spark, rows), n=5, percent=80).collect()
     assert {(r.doc_id, r.component_id) for r in found} == {(0, 0), (1, 1)}
     assert candidates[0] > 0 and candidates[1] == 0
+
+
+def test_whole_sets_of_unlike_long_documents_are_not_compared(spark, monkeypatch):
+    shared = [f"s{k}" for k in range(600)]
+    rows = [(doc, " ".join([*shared, *(f"{doc}-{k}" for k in range(3400 + 400 * doc))]), None, None, None, None, None) for doc in range(2)]
+    candidates, saved = [], jaccard.saved
+    monkeypatch.setattr(jaccard, "gram_frequencies", lambda docs, n: np.zeros(1 << jaccard.FREQUENCY_BITS, np.int64))
+    monkeypatch.setattr(jaccard, "saved", lambda df, purpose: candidates.append((df.columns, out := saved(df, purpose))) or out)
+    found = similar_groups(frame(spark, rows), n=5, percent=80).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(0, 0), (1, 1)}
+    assert [out.count() for columns, out in candidates if columns == ["class", "grams"]] == [0, 0]
+
+
+def test_two_documents_meet_once(spark, monkeypatch):
+    rows = [(doc, " ".join([*(f"s{k}" for k in range(150)), *(f"{doc}-{k}" for k in range(100))]), None, None, None, None, None) for doc in range(2)]
+    met, verified = [], jaccard._verified
+    monkeypatch.setattr(jaccard, "_bits", lambda percent: 64)
+    monkeypatch.setattr(jaccard, "gram_frequencies", lambda docs, n: np.zeros(1 << jaccard.FREQUENCY_BITS, np.int64))
+    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *more: met.append(pairs.count()) or verified(pairs, *more))
+    assert {r.component_id for r in similar_groups(frame(spark, rows), n=5, percent=80).collect()} == {0, 1}
+    assert met[0] > 0 and met[1] == 0
+
+
+def test_parities_never_tell_more_difference_than_there_is():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 64, 65, 700, 5000):
+        for other in (0, 1, 60, 900, 5000):
+            both = np.unique(rng.integers(1 << 63, size=size + other, dtype=np.uint64))
+            a, b = both[:size], both[size // 2 :]
+            apart = jaccard.least_apart(jaccard.parities(a), jaccard.parities(b))
+            assert apart <= len(np.setxor1d(a, b)) and (apart - len(a) - len(b)) % 2 == 0
+            assert apart == jaccard.least_apart(jaccard.parities(b), jaccard.parities(a))

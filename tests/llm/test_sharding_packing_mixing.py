@@ -149,3 +149,11 @@ def test_an_encoder_forgets_words_before_they_take_much_memory():
     for k in range(6):
         encoder.encode(pa.array([" ".join(map(str, range(k * 60_000, (k + 1) * 60_000)))]))
         assert len(encoder.known) <= 320_000
+
+
+def test_an_encoder_loads_its_tokenizer_where_it_encodes():
+    with open(default_tokenizer(), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    assert not any(isinstance(value, Tokenizer) for value in vars(encoder).values())
+    ids, _ = encoder.encode(pa.array(["two words"]))
+    assert ids.tolist() == [*Tokenizer.from_file(default_tokenizer()).encode("two words", add_special_tokens=False).ids, 0]
